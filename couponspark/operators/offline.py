@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from couponspark.functions import sql_text as q
 from couponspark.functions.columns import (
     day_of_week,
     month_period,
@@ -231,3 +232,91 @@ def cross_channel_users(online: DataFrame, offline: DataFrame) -> DataFrame:
     return on.join(off, "user_id", "inner").select(
         "user_id", "online_records", "offline_records", "online_positive", "offline_redeemed"
     )
+
+
+# DuckDB statements restating the reports above over the raw `offline_log` view.
+
+_LABEL = q.label()
+
+NORMALIZE_OFFLINE_LOG_SQL = f"""WITH {q.OFFLINE} SELECT * FROM offline"""
+
+LABELLED_RECEIPTS_SQL = f"""WITH {q.OFFLINE}, {q.RECEIPTS}
+SELECT user_id, merchant_id, coupon_id, discount_rate, distance, date_received, date_used, label FROM receipts"""
+
+COUPON_TIME_DISTRIBUTION_SQL = f"""WITH {q.OFFLINE}, used AS (
+  SELECT coupon_id, dayofmonth(date_used) AS d FROM offline
+  WHERE coupon_id IS NOT NULL AND date_used IS NOT NULL), c AS (
+  SELECT coupon_id, {q.cnt('d <= 10')} AS e, {q.cnt('d > 10 AND d <= 20')} AS m, {q.cnt('d > 20')} AS l,
+         CAST(count(*) AS BIGINT) AS n FROM used GROUP BY coupon_id)
+SELECT coupon_id, {q.half_up('e', 'n')} AS early_prob, {q.half_up('m', 'n')} AS mid_prob,
+       {q.half_up('l', 'n')} AS late_prob FROM c"""
+
+OFFLINE_MERCHANT_PROFILE_SQL = f"""WITH {q.OFFLINE}, p AS (
+  SELECT merchant_id, {q.cnt('coupon_id IS NOT NULL')} AS receipts,
+         {q.cnt('coupon_id IS NOT NULL AND date_used IS NOT NULL')} AS redemptions,
+         {q.cnt(f'coupon_id IS NOT NULL AND {_LABEL} = 1')} AS redeemed_15d,
+         {q.cnt('coupon_id IS NULL AND date_used IS NOT NULL')} AS plain_purchases,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS distinct_users
+  FROM offline GROUP BY merchant_id)
+SELECT *, {q.ratio('redeemed_15d', 'receipts')} AS rate FROM p"""
+
+COUPON_PROFILE_SQL = f"""WITH {q.OFFLINE}, p AS (
+  SELECT coupon_id, CAST(count(*) AS BIGINT) AS receipts,
+         {q.cnt('date_used IS NOT NULL')} AS redemptions,
+         {q.cnt(f'{_LABEL} = 1')} AS redeemed_15d,
+         min(date_received) AS first_received, max(date_received) AS last_received,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS distinct_users
+  FROM offline WHERE coupon_id IS NOT NULL GROUP BY coupon_id)
+SELECT *, {q.ratio('redeemed_15d', 'receipts')} AS rate FROM p"""
+
+USER_REDEMPTION_PROFILE_SQL = f"""WITH {q.OFFLINE}, p AS (
+  SELECT user_id, {q.cnt('coupon_id IS NOT NULL')} AS receipts,
+         {q.cnt(f'coupon_id IS NOT NULL AND {_LABEL} = 1')} AS redeemed_15d,
+         {q.cnt('coupon_id IS NULL AND date_used IS NOT NULL')} AS plain_purchases,
+         CAST(count(DISTINCT merchant_id) AS BIGINT) AS distinct_merchants
+  FROM offline GROUP BY user_id)
+SELECT *, {q.ratio('redeemed_15d', 'receipts')} AS rate FROM p"""
+
+REDEMPTION_DELAY_HISTOGRAM_SQL = f"""WITH {q.OFFLINE}, h AS (
+  SELECT CAST(date_used - date_received AS INTEGER) AS delay_days, CAST(count(*) AS BIGINT) AS redemptions
+  FROM offline WHERE coupon_id IS NOT NULL AND date_received IS NOT NULL AND date_used IS NOT NULL
+  GROUP BY 1)
+SELECT delay_days, redemptions,
+       CAST(sum(redemptions) OVER (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / sum(redemptions) OVER () AS cumulative_share
+FROM h"""
+
+DAILY_OFFLINE_ACTIVITY_SQL = f"""WITH {q.OFFLINE}, e AS (
+  SELECT date_received AS day, 'received' AS kind FROM offline WHERE coupon_id IS NOT NULL AND date_received IS NOT NULL
+  UNION ALL
+  SELECT date_used, CASE WHEN coupon_id IS NOT NULL THEN 'used' ELSE 'plain' END FROM offline WHERE date_used IS NOT NULL)
+SELECT day, {q.cnt("kind = 'received'")} AS received, {q.cnt("kind = 'used'")} AS used,
+       {q.cnt("kind = 'plain'")} AS plain_purchases
+FROM e GROUP BY day"""
+
+
+def _rate_by_sql(key: str, name: str) -> str:
+    return f"""WITH {q.OFFLINE}, {q.RECEIPTS}, g AS (
+  SELECT {key} AS {name}, CAST(count(*) AS BIGINT) AS receipts, CAST(sum(label) AS BIGINT) AS redeemed_15d
+  FROM receipts GROUP BY 1)
+SELECT *, {q.ratio('redeemed_15d', 'receipts')} AS rate FROM g"""
+
+
+DISCOUNT_TERM_REDEMPTION_SQL = _rate_by_sql("discount_rate", "discount_rate")
+DISTANCE_REDEMPTION_SQL = _rate_by_sql("distance", "distance")
+WEEKDAY_REDEMPTION_SQL = _rate_by_sql("CAST(dayofweek(date_received) + 1 AS INTEGER)", "day_of_week")
+
+MERCHANT_MONTHLY_TREND_SQL = f"""WITH {q.OFFLINE}, {q.RECEIPTS}, g AS (
+  SELECT merchant_id, CAST(date_trunc('month', date_received) AS DATE) AS month,
+         CAST(count(*) AS BIGINT) AS receipts, CAST(sum(label) AS BIGINT) AS redeemed_15d
+  FROM receipts WHERE date_received IS NOT NULL GROUP BY 1, 2)
+SELECT *, {q.ratio('redeemed_15d', 'receipts')} AS rate FROM g"""
+
+CROSS_CHANNEL_USERS_SQL = f"""WITH {q.ONLINE}, {q.OFFLINE}, a AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS online_records,
+         {q.cnt('coupon_id IS NOT NULL AND date_used IS NOT NULL')} AS online_positive
+  FROM online GROUP BY user_id), b AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS offline_records,
+         {q.cnt('coupon_id IS NOT NULL AND date_used IS NOT NULL')} AS offline_redeemed
+  FROM offline GROUP BY user_id)
+SELECT user_id, online_records, offline_records, online_positive, offline_redeemed FROM a JOIN b USING (user_id)"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from couponspark.functions import sql_text as q
 from couponspark.functions.columns import FIXED_DEAL, ratio_half_up
 from couponspark.operators.ordering import global_rank, top_k, top_k_per_group
 
@@ -144,3 +145,61 @@ def approx_distinct_users_per_merchant(online: DataFrame, relative_sd: float = 0
     return online.groupBy("merchant_id").agg(
         F.approx_count_distinct("user_id", rsd=relative_sd).cast("double").alias("users_estimate")
     )
+
+
+# DuckDB statements restating the reports above over the raw `online_log` view.
+
+CONSUMPTION_FLAGS_SQL = f"""WITH {q.ONLINE}
+SELECT user_id, merchant_id, coupon_id, date_used,
+       CAST(coupon_id IS NOT NULL AND date_used IS NULL AS INTEGER) AS neg,
+       CAST(coupon_id IS NULL AND date_used IS NOT NULL AS INTEGER) AS norm,
+       CAST(coupon_id IS NOT NULL AND date_used IS NOT NULL AS INTEGER) AS pos
+FROM online"""
+
+MERCHANT_CONSUMPTION_SQL = f"""WITH {q.ONLINE}, {q.MERCHANT_COUNTS}
+SELECT * FROM merchant_counts"""
+
+COUPON_USE_COUNTS_SQL = f"""WITH {q.ONLINE}
+SELECT coupon_id, CAST(count(*) AS BIGINT) AS use_count FROM online
+WHERE coupon_id IS NOT NULL AND coupon_id <> 'fixed' AND date_used IS NOT NULL
+GROUP BY coupon_id"""
+
+TOP_COUPONS_SQL = f"""WITH counts AS ({COUPON_USE_COUNTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY use_count DESC, coupon_id) AS INTEGER) AS rank, coupon_id, use_count
+FROM counts ORDER BY use_count DESC, coupon_id LIMIT 10"""
+
+MERCHANTS_BY_ID_SQL = f"""WITH {q.ONLINE}, {q.MERCHANT_COUNTS}
+SELECT CAST(row_number() OVER (ORDER BY CAST(merchant_id AS VARCHAR)) AS INTEGER) AS rank,
+       merchant_id, neg_count, norm_count, pos_count
+FROM merchant_counts ORDER BY CAST(merchant_id AS VARCHAR) LIMIT 10"""
+
+MERCHANT_POSITIVE_RATIO_SQL = f"""WITH {q.ONLINE}, {q.MERCHANT_COUNTS}, {q.RATIOS}
+SELECT * FROM ratios"""
+
+TOP_MERCHANTS_SQL = f"""WITH {q.ONLINE}, {q.MERCHANT_COUNTS}, {q.RATIOS}
+SELECT CAST(row_number() OVER (ORDER BY pos_ratio DESC, merchant_id) AS INTEGER) AS rank, *
+FROM ratios ORDER BY pos_ratio DESC, merchant_id LIMIT 10"""
+
+MERCHANT_RANKING_SQL = f"""WITH {q.ONLINE}, {q.MERCHANT_COUNTS}, {q.RATIOS}
+SELECT CAST(row_number() OVER (ORDER BY pos_ratio DESC, merchant_id) AS INTEGER) AS rank, *
+FROM ratios"""
+
+MONTHLY_TOP_COUPONS_SQL = f"""WITH {q.ONLINE}, per_month AS (
+  SELECT CAST(date_trunc('month', date_used) AS DATE) AS month, coupon_id, CAST(count(*) AS BIGINT) AS use_count
+  FROM online WHERE coupon_id IS NOT NULL AND coupon_id <> 'fixed' AND date_used IS NOT NULL
+  GROUP BY 1, 2), ranked AS (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY use_count DESC, coupon_id) AS INTEGER) AS rank,
+         coupon_id, use_count FROM per_month)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+FIXED_DEAL_USAGE_SQL = f"""WITH {q.ONLINE}, pos AS (
+  SELECT merchant_id, {q.cnt("coupon_id = 'fixed'")} AS fixed_uses, {q.cnt("coupon_id <> 'fixed'")} AS coupon_uses
+  FROM online WHERE coupon_id IS NOT NULL AND date_used IS NOT NULL GROUP BY merchant_id)
+SELECT *, {q.half_up('fixed_uses', 'fixed_uses + coupon_uses')} AS fixed_share FROM pos"""
+
+USER_ONLINE_ACTION_COUNTS_SQL = f"""SELECT user_id, CAST(count(*) AS BIGINT) AS records,
+  {q.cnt('action = 0')} AS action_0, {q.cnt('action = 1')} AS action_1, {q.cnt('action = 2')} AS action_2,
+  {q.cnt('action IS NULL OR action NOT IN (0, 1, 2)')} AS other_action
+FROM online_log GROUP BY user_id"""
+
+NORMALIZE_ONLINE_LOG_SQL = f"""WITH {q.ONLINE} SELECT * FROM online"""
