@@ -51,7 +51,8 @@ def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
     return _PREPARED[key]
 
 
-def _model(spark: SparkSession, tables_dir: str, name: str) -> PipelineModel:
+def fitted(spark: SparkSession, tables_dir: str, name: str) -> PipelineModel:
+    """The named model fitted on the training feature table, once per session and folder."""
     prep = prepared(spark, tables_dir)
     if name not in prep.models:
         if name == "weighted_random_forest":
@@ -79,7 +80,7 @@ AUC_SCHEMA = T.StructType([
 
 def _auc_row(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, int, float]:
     prep = prepared(spark, tables_dir)
-    auc = md.roc_auc(_model(spark, tables_dir, name), prep.validation)
+    auc = md.roc_auc(fitted(spark, tables_dir, name), prep.validation)
     log.info("validation AUC of %s: %.4f", name, auc)
     return name, prep.validation_count, auc
 
@@ -183,7 +184,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = md.feature_importances(_model(spark, tables_dir, "random_forest"))
+    rows = md.feature_importances(fitted(spark, tables_dir, "random_forest"))
     schema = T.StructType([
         T.StructField("feature", T.StringType()),
         T.StructField("position", T.IntegerType()),
@@ -194,7 +195,7 @@ def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFram
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = prepared(spark, tables_dir)
-    scored = md.predict(_model(spark, tables_dir, "random_forest"), prep.validation)
+    scored = md.predict(fitted(spark, tables_dir, "random_forest"), prep.validation)
     return scored.select(
         "user_id", "merchant_id", "coupon_id", "date_received", "label",
         F.col("prediction").cast("int").alias("prediction"), "prob_1",
@@ -202,7 +203,7 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir, "random_forest")
+    model = fitted(spark, tables_dir, "random_forest")
     scored = md.predict(model, scoring_feature_table(spark, tables_dir))
     return scored.select("user_id", "coupon_id", "date_received", "probability", "prob_1")
 
