@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couponspark.functions import sql_text as q
 from couponspark.functions.columns import day_of_week, day_text, weekend_flag
 from couponspark.functions.discount import discount_columns
 from couponspark.operators.offline import receipts
@@ -203,3 +204,63 @@ def cold_start_coverage(scoring: DataFrame, history: History) -> DataFrame:
         F.count_if(F.col("_m").isNotNull()).alias("known_merchant_rows"),
         F.count_if(F.col("_p").isNotNull()).alias("known_pair_rows"),
     )
+
+
+# DuckDB statements restating the feature queries above over the raw views.
+
+_BASE = f"WITH {q.OFFLINE}, {q.RECEIPTS}, {q.SPLIT}"
+
+SPLIT_RECEIPTS_SQL = f"""{_BASE}
+SELECT user_id, merchant_id, coupon_id, date_received, label, split FROM split"""
+
+USER_HISTORY_SQL = f"{_BASE}, {q.HISTORY} SELECT * FROM users"
+MERCHANT_HISTORY_SQL = f"{_BASE}, {q.HISTORY} SELECT * FROM merchants"
+USER_MERCHANT_HISTORY_SQL = f"{_BASE}, {q.HISTORY} SELECT * FROM pairs"
+
+TRAINING_FEATURE_TABLE_SQL = f"""{_BASE}, {q.HISTORY}, picked AS (SELECT * FROM split WHERE split = 'train')
+{q.feature_select('picked')}"""
+
+VALIDATION_FEATURE_TABLE_SQL = f"""{_BASE}, {q.HISTORY}, picked AS (SELECT * FROM split WHERE split = 'validation')
+{q.feature_select('picked')}"""
+
+SCORING_FEATURE_TABLE_SQL = f"""{_BASE}, {q.HISTORY}, {q.SCORING}
+{q.feature_select('scoring', with_label=False)}"""
+
+FEATURE_VECTORS_SQL = f"""WITH t AS ({TRAINING_FEATURE_TABLE_SQL})
+SELECT [{', '.join(f"coalesce(CAST({c} AS DOUBLE), 'NaN'::DOUBLE)" for c in FEATURES)}] AS features, label FROM t"""
+
+CLASS_WEIGHTS_SQL = f"""{_BASE}, t AS (SELECT * FROM split WHERE split = 'train'),
+c AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM t)
+SELECT user_id, merchant_id, coupon_id, date_received, label,
+       CASE WHEN label = 1 THEN CAST(c.n AS DOUBLE) / c.p ELSE 1.0 END AS weight
+FROM t, c"""
+
+LABEL_BALANCE_SQL = f"""{_BASE}
+SELECT split, CAST(count(*) AS BIGINT) AS receipts, {q.cnt('label = 1')} AS positives,
+       CAST(count(*) FILTER (WHERE label = 1) AS DOUBLE) / count(*) AS positive_share
+FROM split GROUP BY split"""
+
+COLD_START_COVERAGE_SQL = f"""{_BASE}, {q.HISTORY}
+SELECT CAST(count(*) AS BIGINT) AS scoring_rows,
+       {q.cnt('u.user_id IS NOT NULL')} AS known_user_rows,
+       {q.cnt('m.merchant_id IS NOT NULL')} AS known_merchant_rows,
+       {q.cnt('p.user_id IS NOT NULL')} AS known_pair_rows
+FROM scoring_receipts s
+LEFT JOIN users u ON s.user_id = u.user_id
+LEFT JOIN merchants m ON s.merchant_id = m.merchant_id
+LEFT JOIN pairs p ON s.user_id = p.user_id AND s.merchant_id = p.merchant_id"""
+
+_D = q.discount("discount_rate")
+
+DISCOUNT_FEATURES_SQL = f"""WITH {q.OFFLINE}, {q.SCORING}, terms AS (
+  SELECT discount_rate FROM offline UNION SELECT discount_rate FROM scoring)
+SELECT discount_rate, {_D['rate']} AS rate, {_D['is_manjian']} AS is_manjian,
+       {_D['threshold']} AS threshold, {_D['discount_amt']} AS discount_amt
+FROM terms"""
+
+CALENDAR_FEATURES_SQL = f"""WITH {q.OFFLINE}, {q.SCORING}, days AS (
+  SELECT date_received FROM offline WHERE coupon_id IS NOT NULL
+  UNION SELECT date_received FROM scoring)
+SELECT date_received, CAST(dayofweek(date_received) + 1 AS INTEGER) AS day_of_week,
+       CAST(CASE WHEN dayofweek(date_received) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+FROM days WHERE date_received IS NOT NULL"""

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from couponspark.functions import sql_text as q
 from couponspark.operators.online import merchant_consumption
-from couponspark.sources.landing import bad_lines, classify_lines, parse_good
+from couponspark.sources.landing import GOOD_RECORDS_SQL, LINE_KINDS_SQL, bad_lines, classify_lines, parse_good
 
 COUNT_COLUMNS = ("merchant_id", "neg_count", "norm_count", "pos_count")
 
@@ -151,3 +152,20 @@ class LoadStore:
     def quarantine(self) -> DataFrame | None:
         table = self._committed("quarantine")
         return None if table is None else table.drop("run")
+
+
+# DuckDB statements restating the merged state: online log plus the good delivered records.
+MERGED_RECORDS_SQL = f"""{q.ONLINE}, {LINE_KINDS_SQL}, {GOOD_RECORDS_SQL},
+merged AS (SELECT merchant_id, coupon_id, date_used FROM online
+           UNION ALL SELECT merchant_id, coupon_id, date_used FROM good),
+merchant_counts AS (
+  SELECT merchant_id,
+         {q.cnt('coupon_id IS NOT NULL AND date_used IS NULL')} AS neg_count,
+         {q.cnt('coupon_id IS NULL AND date_used IS NOT NULL')} AS norm_count,
+         {q.cnt('coupon_id IS NOT NULL AND date_used IS NOT NULL')} AS pos_count
+  FROM merged GROUP BY merchant_id)"""
+
+MERCHANT_CONSUMPTION_UPSERT_SQL = f"WITH {MERGED_RECORDS_SQL} SELECT * FROM merchant_counts"
+
+INCREMENTAL_MERCHANT_REPORT_SQL = f"""WITH {MERGED_RECORDS_SQL}, {q.RATIOS}
+SELECT CAST(row_number() OVER (ORDER BY pos_ratio DESC, merchant_id) AS INTEGER) AS rank, * FROM ratios"""

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couponspark.functions import sql_text as q
 from couponspark.functions.columns import FIXED_DEAL, MISSING_MARKER, is_missing, parse_day, parse_int
 
 # Columns checked per table, in report order.
@@ -144,3 +145,75 @@ def event_lag(raw: DataFrame, table_name: str) -> DataFrame:
 def ingestion_lag_histogram(tables: dict[str, DataFrame]) -> DataFrame:
     lags = reduce(DataFrame.unionByName, [event_lag(df, name) for name, df in tables.items()])
     return lags.groupBy("table_name", "lag_days").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# DuckDB statements restating the checks above over the raw views.
+
+
+def _invalid_sql(column: str) -> str:
+    c = column
+    if c.startswith("date_"):
+        return f"{q.day(c)} IS NULL"
+    if c == "coupon_id":
+        return f"NOT (regexp_full_match({c}, '[0-9]+') OR {c} = 'fixed')"
+    if c == "discount_rate":
+        return (f"NOT ({c} = 'fixed' OR regexp_full_match({c}, '([0-9]+[.]?[0-9]*|[.][0-9]+)') "
+                f"OR regexp_full_match({c}, '[0-9]+:[0-9]+'))")
+    return f"coalesce(NOT ({q.integer(c)} BETWEEN 0 AND 10), TRUE)"
+
+
+LOG_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+       {q.cnt(f"{c} = 'null'")} AS null_text, {q.cnt(f"{c} = ''")} AS empty, {q.cnt(f"{c} IS NULL")} AS true_null,
+       {q.cnt(f"NOT {q.missing(c)} AND {_invalid_sql(c)}")} AS invalid
+FROM {table}"""
+    for table, cols in CHECKED_COLUMNS.items()
+    for c in cols
+)
+
+DUPLICATE_RECORD_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
+       {q.cnt('n > 1')} AS repeated_groups, CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS extra_copies,
+       CAST(coalesce(max(n), 1) AS BIGINT) AS max_copies
+FROM (SELECT count(*) AS n FROM {table} GROUP BY ALL_COLUMNS_{table})"""
+    for table in CHECKED_COLUMNS
+)
+
+_ALL_COLUMNS = {
+    "online_log": "user_id, merchant_id, action, coupon_id, discount_rate, date_received, date_used, ingested_at",
+    "offline_log": "user_id, merchant_id, coupon_id, discount_rate, distance, date_received, date_used, ingested_at",
+    "scoring_receipts": "user_id, merchant_id, coupon_id, discount_rate, distance, date_received",
+}
+for _t, _cols in _ALL_COLUMNS.items():
+    DUPLICATE_RECORD_COUNTS_SQL = DUPLICATE_RECORD_COUNTS_SQL.replace(f"ALL_COLUMNS_{_t}", _cols)
+
+_P = q.present
+QUARANTINE_OFFLINE_ROWS_SQL = f"""WITH t AS (
+  SELECT user_id, merchant_id, coupon_id, discount_rate, distance, date_received, date_used,
+    CASE
+      WHEN {_P('coupon_id')} AND {q.day('date_received')} IS NULL THEN 'receipt_date'
+      WHEN {q.missing('coupon_id')} AND {_P('date_received')} THEN 'stray_receipt_date'
+      WHEN {_P('date_used')} AND {q.day('date_used')} IS NULL THEN 'use_date'
+      WHEN {_P('distance')} AND coalesce(NOT ({q.integer('distance')} BETWEEN 0 AND 10), TRUE) THEN 'distance'
+      WHEN {_P('coupon_id')} AND NOT coalesce(
+             (regexp_full_match(discount_rate, '[0-9]+:[0-9]+')
+              AND TRY_CAST(split_part(discount_rate, ':', 2) AS BIGINT) > 0
+              AND TRY_CAST(split_part(discount_rate, ':', 2) AS BIGINT) < TRY_CAST(split_part(discount_rate, ':', 1) AS BIGINT))
+             OR ({q.decimal('discount_rate')} > 0 AND {q.decimal('discount_rate')} < 1), FALSE) THEN 'discount'
+      WHEN {q.missing('coupon_id')} AND {q.missing('date_used')} THEN 'no_event'
+    END AS reason
+  FROM offline_log)
+SELECT * FROM t WHERE reason IS NOT NULL"""
+
+
+def _lag_sql(table: str) -> str:
+    day = f"coalesce({q.day('date_used')}, {q.day('date_received')})"
+    return f"""SELECT '{table}' AS table_name,
+       CAST(floor((epoch_us(ingested_at) - epoch_us(CAST({day} AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS lag_days
+FROM {table} WHERE {day} IS NOT NULL"""
+
+
+INGESTION_LAG_HISTOGRAM_SQL = f"""SELECT table_name, lag_days, CAST(count(*) AS BIGINT) AS rows FROM (
+{_lag_sql('online_log')}
+UNION ALL
+{_lag_sql('offline_log')}) GROUP BY table_name, lag_days"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couponspark.functions import sql_text as q
 from couponspark.functions.columns import clean_text, parse_day
 from couponspark.sources.schemas import ONLINE_CSV_HEADER
 
@@ -99,3 +100,39 @@ def landing_file_summary(lines: DataFrame) -> DataFrame:
         F.count_if(kind == "good").alias("good_lines"),
         F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
     )
+
+
+# DuckDB statements restating the line classification over the raw `online_lines` view.
+LINE_KINDS_SQL = f"""lines AS (
+  SELECT file_name, line_no, any_value(line) AS line FROM online_lines GROUP BY file_name, line_no),
+texts AS (
+  SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t FROM lines),
+parts AS (
+  SELECT *, list_transform(string_split(t, ','),
+              lambda f: trim(regexp_replace(trim(f), '^"(.*)"$', '\\1'))) AS fields FROM texts),
+kinds AS (
+  SELECT *, CASE
+    WHEN t = '' THEN 'blank'
+    WHEN t = '{ONLINE_CSV_HEADER}' THEN 'header'
+    WHEN len(fields) = 7
+         AND regexp_full_match(fields[1], '[+-]?[0-9]+') AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(fields[2], '[+-]?[0-9]+') AND TRY_CAST(fields[2] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(fields[3], '[+-]?[0-9]+') AND TRY_CAST(fields[3] AS INTEGER) IS NOT NULL
+      THEN 'good'
+    ELSE 'bad' END AS kind
+  FROM parts)"""
+
+GOOD_RECORDS_SQL = f"""good AS (
+  SELECT file_name, line_no, CAST(fields[1] AS BIGINT) AS user_id, CAST(fields[2] AS BIGINT) AS merchant_id,
+         CAST(fields[3] AS INTEGER) AS action, {q.clean('fields[4]')} AS coupon_id,
+         {q.clean('fields[5]')} AS discount_rate, {q.day('fields[6]')} AS date_received,
+         {q.day('fields[7]')} AS date_used
+  FROM kinds WHERE kind = 'good')"""
+
+INGEST_ONLINE_LINES_SQL = f"WITH {LINE_KINDS_SQL}, {GOOD_RECORDS_SQL} SELECT * FROM good"
+
+LANDING_FILE_SUMMARY_SQL = f"""WITH {LINE_KINDS_SQL}
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines, {q.cnt("kind = 'header'")} AS header_lines,
+       {q.cnt("kind = 'blank'")} AS blank_lines, {q.cnt("kind = 'bad'")} AS bad_lines,
+       {q.cnt("kind = 'good'")} AS good_lines, bool_and(suffix(line, chr(13))) AS crlf
+FROM kinds GROUP BY file_name"""
