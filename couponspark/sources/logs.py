@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couponspark.functions import sql_text as q
 from couponspark.functions.columns import clean_text, parse_day, parse_int
 from couponspark.sources import schemas
 
@@ -74,3 +75,7 @@ def offline_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_scoring(read_table(spark, tables_dir, "scoring_receipts"))
+
+
+# DuckDB statement restating the typed scoring receipts over the raw `scoring_receipts` view.
+NORMALIZE_SCORING_SET_SQL = f"WITH {q.SCORING} SELECT * FROM scoring"
