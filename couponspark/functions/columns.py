@@ -1,7 +1,10 @@
 """Column expressions shared by every job.
 
-All of them are built-in Spark SQL expressions, so they run inside
-whole-stage code generation and never leave the JVM.
+Each helper takes the SQL text of a column (a name such as `date_used` or
+an expression such as `fields[5]`) and returns Spark SQL text, or a Column
+parsed from it with one call. Everything is built-in Spark SQL, so it runs
+inside whole-stage code generation and never leaves the JVM; building a
+whole projection from text also keeps plan construction on the driver cheap.
 """
 
 from __future__ import annotations
@@ -18,90 +21,133 @@ FIXED_DEAL = "fixed"
 # A redemption counts for the label when it happens at most this many days after receipt.
 LABEL_HORIZON_DAYS = 15
 
+DAY_PATTERN = "^[0-9]{8}$"
+INTEGER_PATTERN = "^[+-]?[0-9]+$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+# SQL text
 
-def is_missing(c: Column | str) -> Column:
+
+def missing_sql(c: str) -> str:
     """True for the text `null`, an empty string or a SQL NULL."""
-    c = _col(c)
-    return c.isNull() | c.isin(MISSING_MARKER, "")
+    return f"({c} IS NULL OR {c} IN ('{MISSING_MARKER}', ''))"
 
 
-def is_present(c: Column | str) -> Column:
-    return ~is_missing(c)
+def present_sql(c: str) -> str:
+    return f"(NOT {missing_sql(c)})"
 
 
-def clean_text(c: Column | str) -> Column:
+def clean_sql(c: str) -> str:
     """The text itself, or NULL when it is a missing marker. Nothing is trimmed."""
-    c = _col(c)
-    return F.when(is_present(c), c)
+    return f"(CASE WHEN {present_sql(c)} THEN {c} END)"
 
 
-def parse_day(c: Column | str) -> Column:
+def day_sql(c: str) -> str:
     """A `yyyyMMdd` text as a date; anything but 8 digits naming a real day is NULL."""
-    c = _col(c)
-    well_formed = (F.length(c) == 8) & c.rlike("^[0-9]{8}$")
-    return F.when(well_formed, F.try_to_date(c, "yyyyMMdd"))
+    return f"(CASE WHEN length({c}) = 8 AND {c} RLIKE '{DAY_PATTERN}' THEN try_to_date({c}, 'yyyyMMdd') END)"
 
 
-def parse_int(c: Column | str) -> Column:
+def int_sql(c: str) -> str:
     """Base-ten integer text as an int, else NULL (no trimming, no decimals)."""
-    c = _col(c)
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("int"))
+    return f"(CASE WHEN {c} RLIKE '{INTEGER_PATTERN}' THEN try_cast({c} AS INT) END)"
 
 
-def parse_decimal(c: Column | str) -> Column:
+def decimal_sql(c: str) -> str:
     """Plain decimal text (digits with at most one point) as a double, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike("^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), c.try_cast("double"))
-
+    return f"(CASE WHEN {c} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({c} AS DOUBLE) END)"
 
-def day_text(c: Column | str) -> Column:
-    """A date back as `yyyyMMdd` text."""
-    return F.date_format(_col(c), "yyyyMMdd")
 
-
-def ratio_half_up(numerator: Column | str, denominator: Column | str, places: int = 4) -> Column:
-    """numerator / denominator rounded half up to `places` decimals, in exact integer arithmetic.
+def half_up_sql(n: str, d: str, places: int = 4) -> str:
+    """n / d rounded half up to `places` decimals, in exact integer arithmetic.
 
     Both inputs are non-negative counts. Integer division avoids the binary
     representation error of rounding a double, so a share such as 57/800
     rounds up to 0.0713 exactly.
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
     scale = 10**places
-    # floor((2 * scale * n + d) / (2 * d)) with an exact integer quotient.
-    top = n * (2 * scale) + d
-    bottom = d * 2
-    units = (top - F.pmod(top, bottom)) / bottom
-    return F.when(d > 0, units / F.lit(float(scale)))
+    top, bottom = f"(CAST({n} AS BIGINT) * {2 * scale} + CAST({d} AS BIGINT))", f"(CAST({d} AS BIGINT) * 2)"
+    return f"(CASE WHEN {d} > 0 THEN CAST({top} DIV {bottom} AS DOUBLE) / {float(scale)} END)"
+
+
+def ratio_sql(n: str, d: str) -> str:
+    """n / d as a double, NULL when d is 0."""
+    return f"try_divide(CAST({n} AS DOUBLE), CAST({d} AS DOUBLE))"
+
+
+def label_sql(received: str = "date_received", used: str = "date_used", days: int = LABEL_HORIZON_DAYS) -> str:
+    """1 when both dates are known and use falls at most `days` after receipt (earlier counts), else 0."""
+    return f"(CASE WHEN datediff({used}, {received}) <= {days} THEN 1 ELSE 0 END)"
+
+
+def weekend_sql(dow: str) -> str:
+    """1 for Sunday (1) and Saturday (7), else 0 (also 0 when the day is unknown)."""
+    return f"(CASE WHEN {dow} IN (1, 7) THEN 1 ELSE 0 END)"
+
+
+def period_sql(day_of_month: str) -> str:
+    """early for days 1-10, mid for 11-20, late from 21."""
+    d = day_of_month
+    return f"(CASE WHEN {d} <= 10 THEN 'early' WHEN {d} <= 20 THEN 'mid' WHEN {d} IS NOT NULL THEN 'late' END)"
+
+
+# Columns
+
+
+def is_missing(c: str) -> Column:
+    return F.expr(missing_sql(c))
+
 
+def is_present(c: str) -> Column:
+    return F.expr(present_sql(c))
 
-def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """numerator / denominator as a double, NULL when the denominator is 0."""
-    return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
+def clean_text(c: str) -> Column:
+    return F.expr(clean_sql(c))
 
-def day_of_week(c: Column | str) -> Column:
+
+def parse_day(c: str) -> Column:
+    return F.expr(day_sql(c))
+
+
+def parse_int(c: str) -> Column:
+    return F.expr(int_sql(c))
+
+
+def parse_decimal(c: str) -> Column:
+    return F.expr(decimal_sql(c))
+
+
+def day_text(c: str) -> Column:
+    """A date back as `yyyyMMdd` text."""
+    return F.expr(f"date_format({c}, 'yyyyMMdd')")
+
+
+def ratio_half_up(numerator: str, denominator: str, places: int = 4) -> Column:
+    return F.expr(half_up_sql(numerator, denominator, places))
+
+
+def safe_ratio(numerator: str, denominator: str) -> Column:
+    return F.expr(ratio_sql(numerator, denominator))
+
+
+def day_of_week(c: str) -> Column:
     """Sunday = 1 to Saturday = 7."""
-    return F.dayofweek(_col(c))
+    return F.expr(f"dayofweek({c})")
 
 
-def weekend_flag(dow: Column | str) -> Column:
-    """1 for Sunday and Saturday, else 0 (also 0 when the day is unknown)."""
-    return F.when(_col(dow).isin(1, 7), 1).otherwise(0)
+def weekend_flag(dow: str) -> Column:
+    return F.expr(weekend_sql(dow))
 
 
-def redeemed_within(received: Column | str, used: Column | str, days: int = LABEL_HORIZON_DAYS) -> Column:
-    """1 when both dates are known and use falls at most `days` after receipt (earlier counts)."""
-    received, used = _col(received), _col(used)
-    return F.when(F.datediff(used, received) <= days, 1).otherwise(0)
+def redeemed_within(received: str, used: str, days: int = LABEL_HORIZON_DAYS) -> Column:
+    return F.expr(label_sql(received, used, days))
 
 
-def month_period(day_of_month: Column | str) -> Column:
-    """early for days 1-10, mid for 11-20, late from 21."""
-    d = _col(day_of_month)
-    return F.when(d <= 10, "early").when(d <= 20, "mid").when(d.isNotNull(), "late")
+def month_period(day_of_month: str) -> Column:
+    return F.expr(period_sql(day_of_month))
+
+
+def exprs(**named: str) -> list[Column]:
+    """`name=sql` pairs as aliased columns."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in named.items()]

@@ -8,38 +8,37 @@ expression: no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from couponspark.functions.columns import is_missing, parse_decimal
+from couponspark.functions.columns import decimal_sql, exprs, missing_sql
 
 DISCOUNT_FEATURES = ("rate", "is_manjian", "threshold", "discount_amt")
 
 
-def discount_columns(term: Column | str) -> dict[str, Column]:
-    """rate (share of the price paid), is_manjian, threshold and discount_amt of a term.
+def discount_sql(term: str) -> dict[str, str]:
+    """rate (share of the price paid), is_manjian, threshold and discount_amt of a term, as SQL.
 
     Missing terms give (1.0, 0, 0.0, 0.0). For `X:Y` each number is NULL when
     it cannot be read, and rate is NULL also when X is 0. Any other text is
     read as a multiplier, NULL when it is not a plain number.
     """
-    t = F.col(term) if isinstance(term, str) else term
-    missing = is_missing(t)
-    has_colon = t.contains(":")
-    parts = F.split(t, ":")
-    spend = parse_decimal(F.get(parts, 0))
-    save = parse_decimal(F.get(parts, 1))
-    manjian_rate = F.when(spend != 0, F.lit(1.0) - save / spend)
+    t = term
+    spend = decimal_sql(f"get(split({t}, ':'), 0)")
+    save = decimal_sql(f"get(split({t}, ':'), 1)")
+    manjian = f"(NOT {missing_sql(t)} AND contains({t}, ':'))"
     return {
-        "rate": F.when(missing, F.lit(1.0))
-        .when(has_colon, manjian_rate)
-        .otherwise(parse_decimal(t)),
-        "is_manjian": F.when(~missing & has_colon, 1).otherwise(0),
-        "threshold": F.when(~missing & has_colon, spend).otherwise(F.lit(0.0)),
-        "discount_amt": F.when(~missing & has_colon, save).otherwise(F.lit(0.0)),
+        "rate": f"(CASE WHEN {missing_sql(t)} THEN 1.0D WHEN contains({t}, ':') "
+                f"THEN (CASE WHEN {spend} != 0 THEN 1.0D - {save} / {spend} END) ELSE {decimal_sql(t)} END)",
+        "is_manjian": f"(CASE WHEN {manjian} THEN 1 ELSE 0 END)",
+        "threshold": f"(CASE WHEN {manjian} THEN {spend} ELSE 0.0D END)",
+        "discount_amt": f"(CASE WHEN {manjian} THEN {save} ELSE 0.0D END)",
     }
 
 
+def discount_columns(term: str):
+    return exprs(**discount_sql(term))
+
+
 def with_discount_features(df: DataFrame, term: str = "discount_rate") -> DataFrame:
     """Adds the four discount columns, computed from `term`."""
-    return df.withColumns(discount_columns(term))
+    return df.select("*", *discount_columns(term))

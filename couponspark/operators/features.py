@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponspark.functions import sql_text as q
-from couponspark.functions.columns import day_of_week, day_text, weekend_flag
+from couponspark.functions.columns import exprs, weekend_sql
 from couponspark.functions.discount import discount_columns
 from couponspark.operators.offline import receipts
 from couponspark.session import keep
@@ -38,27 +38,27 @@ TRAIN_BUCKETS = 80
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def split_key(seed: str = SPLIT_SEED) -> Column:
-    """`seed|user_id|coupon_id|yyyyMMdd`, a missing part dropped with its bar."""
-    return F.concat_ws(
-        "|", F.lit(seed), F.col("user_id").cast("string"), F.col("coupon_id"), day_text("date_received")
-    )
+def split_key(seed: str = SPLIT_SEED) -> str:
+    """`seed|user_id|coupon_id|yyyyMMdd` as SQL, a missing part dropped with its bar."""
+    return (f"concat_ws('|', '{seed}', CAST(user_id AS STRING), coupon_id, "
+            f"date_format(date_received, 'yyyyMMdd'))")
 
 
-def hash_bucket(key: Column, buckets: int = 100) -> Column:
-    """First 8 hex digits of the MD5 of `key`, as an unsigned number, modulo `buckets`."""
-    return F.pmod(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long"), F.lit(buckets))
+def hash_bucket(key: str, buckets: int = 100) -> str:
+    """First 8 hex digits of the MD5 of `key`, as an unsigned number, modulo `buckets` (SQL)."""
+    return f"pmod(CAST(conv(substring(md5({key}), 1, 8), 16, 10) AS BIGINT), {buckets})"
 
 
 def with_split(labelled: DataFrame, train_buckets: int = TRAIN_BUCKETS, seed: str = SPLIT_SEED) -> DataFrame:
     """Adds `split`: `train` for hash buckets below `train_buckets`, else `validation`."""
     bucket = hash_bucket(split_key(seed))
-    return labelled.withColumn("split", F.when(bucket < train_buckets, "train").otherwise("validation"))
+    return labelled.selectExpr("*", f"CASE WHEN {bucket} < {train_buckets} THEN 'train' ELSE 'validation' END AS split")
 
 
 def with_fold(rows: DataFrame, folds: int, seed: str = SPLIT_SEED) -> DataFrame:
     """Adds `fold` in 0..folds-1 from a second hash of the split key."""
-    return rows.withColumn("fold", hash_bucket(F.concat_ws("|", F.lit("fold"), split_key(seed)), folds))
+    fold_key = f"concat_ws('|', 'fold', {split_key(seed)})"
+    return rows.selectExpr("*", f"{hash_bucket(fold_key, folds)} AS fold")
 
 
 def split_receipts(offline: DataFrame) -> DataFrame:
@@ -80,19 +80,17 @@ class History:
 
 
 def user_history(train: DataFrame) -> DataFrame:
-    return train.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_receive_count"), F.avg("label").alias("user_verify_rate")
-    )
+    return train.groupBy("user_id").agg(*exprs(user_receive_count="count(1)", user_verify_rate="avg(label)"))
 
 
 def merchant_history(train: DataFrame) -> DataFrame:
     return train.groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("merchant_issue_count"), F.avg("label").alias("merchant_verify_rate")
+        *exprs(merchant_issue_count="count(1)", merchant_verify_rate="avg(label)")
     )
 
 
 def user_merchant_history(train: DataFrame) -> DataFrame:
-    return train.groupBy("user_id", "merchant_id").agg(F.avg("label").alias("um_verify_rate"))
+    return train.groupBy("user_id", "merchant_id").agg(*exprs(um_verify_rate="avg(label)"))
 
 
 def fit_history(train: DataFrame) -> History:
@@ -122,13 +120,14 @@ def attach_history(df: DataFrame, history: History) -> DataFrame:
 
 def with_row_features(df: DataFrame) -> DataFrame:
     """Discount, distance and calendar features of each receipt."""
-    dow = day_of_week("date_received")
-    return df.withColumns(discount_columns("discount_rate")).withColumns(
-        {
-            "distance_val": F.coalesce(F.col("distance"), F.lit(-1)),
-            "day_of_week": dow,
-            "is_weekend": weekend_flag(dow),
-        }
+    return df.select(
+        "*",
+        *discount_columns("discount_rate"),
+        *exprs(
+            distance_val="coalesce(distance, -1)",
+            day_of_week="dayofweek(date_received)",
+            is_weekend=weekend_sql("dayofweek(date_received)"),
+        ),
     )
 
 
@@ -148,61 +147,64 @@ def feature_table(rows: DataFrame, history: History, with_label: bool = True) ->
 
 def feature_array(df: DataFrame, name: str = "features") -> DataFrame:
     """Packs the ten features into one array<double> in model order; NULL becomes NaN."""
-    nan = F.lit(float("nan"))
-    packed = F.array(*[F.coalesce(F.col(c).cast("double"), nan) for c in FEATURES])
-    return df.withColumn(name, packed)
+    packed = ", ".join(f"coalesce(CAST({c} AS DOUBLE), double('NaN'))" for c in FEATURES)
+    return df.selectExpr("*", f"array({packed}) AS {name}")
 
 
 def discount_features(offline: DataFrame, scoring: DataFrame) -> DataFrame:
     """One row per distinct discount text of both tables with its four numbers."""
     terms = offline.select("discount_rate").unionByName(scoring.select("discount_rate")).distinct()
-    return terms.withColumns(discount_columns("discount_rate"))
+    return terms.select("discount_rate", *discount_columns("discount_rate"))
 
 
 def calendar_features(offline: DataFrame, scoring: DataFrame) -> DataFrame:
     """Weekday and weekend flag of every distinct receipt day (coupon rows and scoring rows)."""
     days = (
-        offline.filter(F.col("coupon_id").isNotNull()).select("date_received")
+        offline.filter("coupon_id IS NOT NULL").select("date_received")
         .unionByName(scoring.select("date_received"))
-        .filter(F.col("date_received").isNotNull())
+        .filter("date_received IS NOT NULL")
         .distinct()
     )
-    dow = day_of_week("date_received")
-    return days.select("date_received", dow.alias("day_of_week"), weekend_flag(dow).alias("is_weekend"))
+    return days.selectExpr(
+        "date_received", "dayofweek(date_received) AS day_of_week",
+        f"{weekend_sql('dayofweek(date_received)')} AS is_weekend",
+    )
 
 
 def class_counts(train: DataFrame) -> tuple[int, int]:
     """(positives, negatives) of a training set, from one aggregate."""
-    row = train.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
+    row = train.agg(*exprs(p="count_if(label = 1)", n="count_if(label = 0)")).first()
     return int(row["p"]), int(row["n"])
 
 
 def with_class_weights(train: DataFrame, counts: tuple[int, int] | None = None) -> DataFrame:
     """Adds `weight`: negatives / positives for label 1 and 1.0 for label 0, balancing the classes."""
     p, n = counts if counts is not None else class_counts(train)
-    positive_weight = F.lit(n / p) if p else F.lit(None).cast("double")
-    return train.withColumn("weight", F.when(F.col("label") == 1, positive_weight).otherwise(F.lit(1.0)))
+    positive_weight = f"CAST({n / p!r} AS DOUBLE)" if p else "CAST(NULL AS DOUBLE)"
+    return train.selectExpr("*", f"CASE WHEN label = 1 THEN {positive_weight} ELSE 1.0D END AS weight")
 
 
 def label_balance(split_rows: DataFrame) -> DataFrame:
     return split_rows.groupBy("split").agg(
-        F.count(F.lit(1)).alias("receipts"), F.count_if(F.col("label") == 1).alias("positives")
-    ).withColumn("positive_share", F.col("positives") / F.col("receipts"))
+        *exprs(receipts="count(1)", positives="count_if(label = 1)")
+    ).selectExpr("*", "positives / receipts AS positive_share")
 
 
 def cold_start_coverage(scoring: DataFrame, history: History) -> DataFrame:
     """Scoring rows, and how many of them have a user, merchant or pair seen in training."""
-    users = history.users.select("user_id", F.lit(True).alias("_u"))
-    merchants = history.merchants.select("merchant_id", F.lit(True).alias("_m"))
-    pairs = history.pairs.select("user_id", "merchant_id", F.lit(True).alias("_p"))
+    users = history.users.selectExpr("user_id", "true AS _u")
+    merchants = history.merchants.selectExpr("merchant_id", "true AS _m")
+    pairs = history.pairs.selectExpr("user_id", "merchant_id", "true AS _p")
     flagged = join_sized(scoring.select("user_id", "merchant_id"), users, ["user_id"])
     flagged = join_sized(flagged, merchants, ["merchant_id"])
     flagged = join_sized(flagged, pairs, ["user_id", "merchant_id"])
     return flagged.agg(
-        F.count(F.lit(1)).alias("scoring_rows"),
-        F.count_if(F.col("_u").isNotNull()).alias("known_user_rows"),
-        F.count_if(F.col("_m").isNotNull()).alias("known_merchant_rows"),
-        F.count_if(F.col("_p").isNotNull()).alias("known_pair_rows"),
+        *exprs(
+            scoring_rows="count(1)",
+            known_user_rows="count_if(_u IS NOT NULL)",
+            known_merchant_rows="count_if(_m IS NOT NULL)",
+            known_pair_rows="count_if(_p IS NOT NULL)",
+        )
     )
 
 

@@ -7,128 +7,110 @@ counts too). That rule is the model's label and the basis of every rate here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from couponspark.functions import sql_text as q
-from couponspark.functions.columns import (
-    day_of_week,
-    month_period,
-    ratio_half_up,
-    redeemed_within,
-    safe_ratio,
-)
+from couponspark.functions.columns import exprs, half_up_sql, label_sql, period_sql, ratio_sql
 
 
-def _coupon():
-    return F.col("coupon_id").isNotNull()
-
-
-def _used():
-    return F.col("date_used").isNotNull()
+COUPON = "coupon_id IS NOT NULL"
+USED = "date_used IS NOT NULL"
+LABEL = label_sql()
 
 
 def with_label(offline: DataFrame) -> DataFrame:
     """Adds `label`: 1 when redeemed within 15 days of receipt, else 0 (never NULL)."""
-    return offline.withColumn("label", redeemed_within("date_received", "date_used"))
+    return offline.selectExpr("*", f"{LABEL} AS label")
 
 
 def receipts(offline: DataFrame) -> DataFrame:
     """Coupon receipts (used or not) with their label: the modelling population."""
-    return with_label(offline.filter(_coupon()))
+    return with_label(offline.filter(COUPON))
 
 
 def labelled_receipts(offline: DataFrame) -> DataFrame:
-    return receipts(offline).select(
+    return receipts(offline).selectExpr(
         "user_id", "merchant_id", "coupon_id", "discount_rate", "distance",
-        "date_received", "date_used", F.col("label").cast("int").alias("label"),
+        "date_received", "date_used", "CAST(label AS INT) AS label",
     )
 
 
 def redemptions(offline: DataFrame) -> DataFrame:
     """Coupon rows with a known use date (no special case for fixed-price deals)."""
-    return offline.filter(_coupon() & _used())
+    return offline.filter(f"{COUPON} AND {USED}")
 
 
 def coupon_time_distribution(offline: DataFrame) -> DataFrame:
     """Per coupon, share of its redemptions in the early, mid and late part of a month."""
-    period = month_period(F.dayofmonth("date_used"))
-    n = F.count(F.lit(1))
+    period = period_sql("dayofmonth(date_used)")
     return (
         redemptions(offline)
         .groupBy("coupon_id")
-        .agg(
-            F.count_if(period == "early").alias("_early"),
-            F.count_if(period == "mid").alias("_mid"),
-            F.count_if(period == "late").alias("_late"),
-            n.alias("_n"),
-        )
-        .select(
+        .agg(*exprs(
+            _early=f"count_if({period} = 'early')",
+            _mid=f"count_if({period} = 'mid')",
+            _late=f"count_if({period} = 'late')",
+            _n="count(1)",
+        ))
+        .selectExpr(
             "coupon_id",
-            ratio_half_up("_early", "_n").alias("early_prob"),
-            ratio_half_up("_mid", "_n").alias("mid_prob"),
-            ratio_half_up("_late", "_n").alias("late_prob"),
+            f"{half_up_sql('_early', '_n')} AS early_prob",
+            f"{half_up_sql('_mid', '_n')} AS mid_prob",
+            f"{half_up_sql('_late', '_n')} AS late_prob",
         )
     )
 
 
-def _label_col():
-    return redeemed_within("date_received", "date_used") == 1
-
-
 def offline_merchant_profile(offline: DataFrame) -> DataFrame:
     """Per merchant: receipts, redemptions, 15-day redemptions, plain purchases, distinct users, rate."""
-    coupon = _coupon()
     return (
         offline.groupBy("merchant_id")
-        .agg(
-            F.count_if(coupon).alias("receipts"),
-            F.count_if(coupon & _used()).alias("redemptions"),
-            F.count_if(coupon & _label_col()).alias("redeemed_15d"),
-            F.count_if(~coupon & _used()).alias("plain_purchases"),
-            F.countDistinct("user_id").alias("distinct_users"),
-        )
-        .withColumn("rate", safe_ratio("redeemed_15d", "receipts"))
+        .agg(*exprs(
+            receipts=f"count_if({COUPON})",
+            redemptions=f"count_if({COUPON} AND {USED})",
+            redeemed_15d=f"count_if({COUPON} AND {LABEL} = 1)",
+            plain_purchases=f"count_if(NOT {COUPON} AND {USED})",
+            distinct_users="count(DISTINCT user_id)",
+        ))
+        .selectExpr("*", f"{ratio_sql('redeemed_15d', 'receipts')} AS rate")
     )
 
 
 def coupon_profile(offline: DataFrame) -> DataFrame:
     """Per coupon: receipts, redemptions, 15-day redemptions, receiving span, distinct receivers, rate."""
     return (
-        offline.filter(_coupon())
+        offline.filter(COUPON)
         .groupBy("coupon_id")
-        .agg(
-            F.count(F.lit(1)).alias("receipts"),
-            F.count_if(_used()).alias("redemptions"),
-            F.count_if(_label_col()).alias("redeemed_15d"),
-            F.min("date_received").alias("first_received"),
-            F.max("date_received").alias("last_received"),
-            F.countDistinct("user_id").alias("distinct_users"),
-        )
-        .withColumn("rate", safe_ratio("redeemed_15d", "receipts"))
+        .agg(*exprs(
+            receipts="count(1)",
+            redemptions=f"count_if({USED})",
+            redeemed_15d=f"count_if({LABEL} = 1)",
+            first_received="min(date_received)",
+            last_received="max(date_received)",
+            distinct_users="count(DISTINCT user_id)",
+        ))
+        .selectExpr("*", f"{ratio_sql('redeemed_15d', 'receipts')} AS rate")
     )
 
 
 def user_redemption_profile(offline: DataFrame) -> DataFrame:
     """Per user: receipts, 15-day redemptions, plain purchases, distinct merchants, rate."""
-    coupon = _coupon()
     return (
         offline.groupBy("user_id")
-        .agg(
-            F.count_if(coupon).alias("receipts"),
-            F.count_if(coupon & _label_col()).alias("redeemed_15d"),
-            F.count_if(~coupon & _used()).alias("plain_purchases"),
-            F.countDistinct("merchant_id").alias("distinct_merchants"),
-        )
-        .withColumn("rate", safe_ratio("redeemed_15d", "receipts"))
+        .agg(*exprs(
+            receipts=f"count_if({COUPON})",
+            redeemed_15d=f"count_if({COUPON} AND {LABEL} = 1)",
+            plain_purchases=f"count_if(NOT {COUPON} AND {USED})",
+            distinct_merchants="count(DISTINCT merchant_id)",
+        ))
+        .selectExpr("*", f"{ratio_sql('redeemed_15d', 'receipts')} AS rate")
     )
 
 
 def redemption_delays(offline: DataFrame) -> DataFrame:
     """delay_days (use minus receipt, may be negative) of coupon rows with both dates known."""
-    return (
-        offline.filter(_coupon() & F.col("date_received").isNotNull() & _used())
-        .select(F.datediff("date_used", "date_received").alias("delay_days"))
+    return offline.filter(f"{COUPON} AND date_received IS NOT NULL AND {USED}").selectExpr(
+        "datediff(date_used, date_received) AS delay_days"
     )
 
 
@@ -139,79 +121,78 @@ def redemption_delay_histogram(offline: DataFrame) -> DataFrame:
     delay, which the calendar span of the log bounds; the rows themselves
     are only counted, in parallel.
     """
-    hist = redemption_delays(offline).groupBy("delay_days").agg(F.count(F.lit(1)).alias("redemptions"))
-    upto = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    return hist.select(
+    hist = redemption_delays(offline).groupBy("delay_days").agg(*exprs(redemptions="count(1)"))
+    return hist.selectExpr(
         "delay_days",
         "redemptions",
-        (F.sum("redemptions").over(upto) / F.sum("redemptions").over(everything)).alias("cumulative_share"),
+        "sum(redemptions) OVER (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        " / sum(redemptions) OVER () AS cumulative_share",
     )
 
 
 def approx_redemption_delay_quantiles(offline: DataFrame, quantiles=(0.5, 0.9, 0.99),
                                       accuracy: int = 10000) -> DataFrame:
     """Approximate delay quantiles from mergeable sketches (relative rank error 1/accuracy)."""
-    qs = list(quantiles)
-    est = redemption_delays(offline).agg(
-        F.percentile_approx("delay_days", qs, accuracy).alias("_q")
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("quantile"), F.col("_q").alias("delay_days"))
-    return est.select(F.explode(pairs).alias("p")).select(
-        F.col("p.quantile").alias("quantile"), F.col("p.delay_days").cast("int").alias("delay_days")
+    qs = ", ".join(f"{float(q)}D" for q in quantiles)
+    est = redemption_delays(offline).agg(*exprs(_q=f"percentile_approx(delay_days, array({qs}), {accuracy})"))
+    return est.selectExpr(f"inline(arrays_zip(array({qs}), _q))").toDF("quantile", "delay_days").selectExpr(
+        "quantile", "CAST(delay_days AS INT) AS delay_days"
     )
 
 
 def daily_offline_activity(offline: DataFrame) -> DataFrame:
     """Per day: coupons received, coupons used and purchases without coupon (one scan)."""
-    coupon = _coupon()
-    events = F.array(
-        F.struct(F.col("date_received").alias("day"), F.when(coupon, "received").alias("kind")),
-        F.struct(F.col("date_used").alias("day"), F.when(coupon, "used").otherwise("plain").alias("kind")),
+    events = (
+        "inline(array("
+        f"named_struct('day', date_received, 'kind', CASE WHEN {COUPON} THEN 'received' END), "
+        f"named_struct('day', date_used, 'kind', CASE WHEN {COUPON} THEN 'used' ELSE 'plain' END)))"
     )
-    exploded = offline.select(F.explode(events).alias("e")).select("e.day", "e.kind")
     return (
-        exploded.filter(F.col("day").isNotNull() & F.col("kind").isNotNull())
+        offline.selectExpr(events)
+        .filter("day IS NOT NULL AND kind IS NOT NULL")
         .groupBy("day")
-        .agg(
-            F.count_if(F.col("kind") == "received").alias("received"),
-            F.count_if(F.col("kind") == "used").alias("used"),
-            F.count_if(F.col("kind") == "plain").alias("plain_purchases"),
-        )
+        .agg(*exprs(
+            received="count_if(kind = 'received')",
+            used="count_if(kind = 'used')",
+            plain_purchases="count_if(kind = 'plain')",
+        ))
     )
 
 
-def _rate_by(offline: DataFrame, key) -> DataFrame:
+def _rate_by(offline: DataFrame, key_sql: str, name: str) -> DataFrame:
     return (
         receipts(offline)
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("label").cast("long").alias("redeemed_15d"))
-        .withColumn("rate", safe_ratio("redeemed_15d", "receipts"))
+        .selectExpr(f"{key_sql} AS {name}", "label")
+        .groupBy(name)
+        .agg(*exprs(receipts="count(1)", redeemed_15d="CAST(sum(label) AS BIGINT)"))
+        .selectExpr("*", f"{ratio_sql('redeemed_15d', 'receipts')} AS rate")
     )
 
 
 def discount_term_redemption(offline: DataFrame) -> DataFrame:
     """15-day redemption rate per exact discount text (missing terms form one NULL group)."""
-    return _rate_by(offline, F.col("discount_rate"))
+    return _rate_by(offline, "discount_rate", "discount_rate")
 
 
 def distance_redemption(offline: DataFrame) -> DataFrame:
     """15-day redemption rate per distance index (missing distance forms one NULL group)."""
-    return _rate_by(offline, F.col("distance"))
+    return _rate_by(offline, "distance", "distance")
 
 
 def weekday_redemption(offline: DataFrame) -> DataFrame:
     """15-day redemption rate per weekday of receipt, Sunday = 1 (missing date: NULL group)."""
-    return _rate_by(offline, day_of_week("date_received").alias("day_of_week"))
+    return _rate_by(offline, "dayofweek(date_received)", "day_of_week")
 
 
 def merchant_monthly_trend(offline: DataFrame) -> DataFrame:
     """Per merchant and month of receipt: receipts, 15-day redemptions and rate."""
-    dated = receipts(offline).filter(F.col("date_received").isNotNull())
     return (
-        dated.groupBy("merchant_id", F.trunc("date_received", "month").cast("date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("label").cast("long").alias("redeemed_15d"))
-        .withColumn("rate", safe_ratio("redeemed_15d", "receipts"))
+        receipts(offline)
+        .filter("date_received IS NOT NULL")
+        .selectExpr("merchant_id", "CAST(trunc(date_received, 'month') AS DATE) AS month", "label")
+        .groupBy("merchant_id", "month")
+        .agg(*exprs(receipts="count(1)", redeemed_15d="CAST(sum(label) AS BIGINT)"))
+        .selectExpr("*", f"{ratio_sql('redeemed_15d', 'receipts')} AS rate")
     )
 
 
@@ -221,14 +202,9 @@ def cross_channel_users(online: DataFrame, offline: DataFrame) -> DataFrame:
     Both sides are aggregated to one row per user before the join, so the
     join moves user summaries, not log rows.
     """
-    on = online.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("online_records"),
-        F.count_if(_coupon() & _used()).alias("online_positive"),
-    )
-    off = offline.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("offline_records"),
-        F.count_if(_coupon() & _used()).alias("offline_redeemed"),
-    )
+    positive = f"count_if({COUPON} AND {USED})"
+    on = online.groupBy("user_id").agg(*exprs(online_records="count(1)", online_positive=positive))
+    off = offline.groupBy("user_id").agg(*exprs(offline_records="count(1)", offline_redeemed=positive))
     return on.join(off, "user_id", "inner").select(
         "user_id", "online_records", "offline_records", "online_positive", "offline_redeemed"
     )

@@ -13,51 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponspark.functions import sql_text as q
-from couponspark.functions.columns import FIXED_DEAL, ratio_half_up
+from couponspark.functions.columns import FIXED_DEAL, exprs, half_up_sql
 from couponspark.operators.ordering import global_rank, top_k, top_k_per_group
 
 
-def _has_coupon():
-    return F.col("coupon_id").isNotNull()
-
-
-def _used():
-    return F.col("date_used").isNotNull()
+NEG = "coupon_id IS NOT NULL AND date_used IS NULL"
+NORM = "coupon_id IS NULL AND date_used IS NOT NULL"
+POS = "coupon_id IS NOT NULL AND date_used IS NOT NULL"
+USE = f"coupon_id IS NOT NULL AND coupon_id != '{FIXED_DEAL}' AND date_used IS NOT NULL"
 
 
 def consumption_flags(online: DataFrame) -> DataFrame:
     """Three 0/1 flags per record: neg, norm, pos (all 0 for a record in no class)."""
-    return online.select(
-        "user_id",
-        "merchant_id",
-        "coupon_id",
-        "date_used",
-        (_has_coupon() & ~_used()).cast("int").alias("neg"),
-        (~_has_coupon() & _used()).cast("int").alias("norm"),
-        (_has_coupon() & _used()).cast("int").alias("pos"),
+    return online.selectExpr(
+        "user_id", "merchant_id", "coupon_id", "date_used",
+        f"CAST({NEG} AS INT) AS neg", f"CAST({NORM} AS INT) AS norm", f"CAST({POS} AS INT) AS pos",
     )
 
 
 def merchant_consumption(online: DataFrame) -> DataFrame:
     """Per merchant: negative, normal and positive record counts (every merchant appears)."""
-    return (
-        online.groupBy("merchant_id")
-        .agg(
-            F.count_if(_has_coupon() & ~_used()).alias("neg_count"),
-            F.count_if(~_has_coupon() & _used()).alias("norm_count"),
-            F.count_if(_has_coupon() & _used()).alias("pos_count"),
-        )
+    return online.groupBy("merchant_id").agg(
+        *exprs(neg_count=f"count_if({NEG})", norm_count=f"count_if({NORM})", pos_count=f"count_if({POS})")
     )
 
 
 def coupon_uses(online: DataFrame) -> DataFrame:
     """Redemptions of real coupons: coupon present and not a fixed-price deal, use date known."""
-    return online.filter(_has_coupon() & (F.col("coupon_id") != FIXED_DEAL) & _used())
+    return online.filter(USE)
 
 
 def coupon_use_counts(online: DataFrame) -> DataFrame:
     """Uses per coupon id; coupons never used do not appear."""
-    return coupon_uses(online).groupBy("coupon_id").agg(F.count(F.lit(1)).alias("use_count"))
+    return coupon_uses(online).groupBy("coupon_id").agg(*exprs(use_count="count(1)"))
 
 
 def top_coupons(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -67,26 +55,15 @@ def top_coupons(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def merchants_by_id(consumption: DataFrame, k: int = 10) -> DataFrame:
     """The first k merchants when ids sort as text (so 10 comes before 9)."""
-    ranked = top_k(
-        consumption.withColumn("_id_text", F.col("merchant_id").cast("string")),
-        [F.col("_id_text").asc()],
-        k,
-    )
+    ranked = top_k(consumption.selectExpr("*", "CAST(merchant_id AS STRING) AS _id_text"), [F.col("_id_text").asc()], k)
     return ranked.drop("_id_text")
 
 
 def merchant_positive_ratio(consumption: DataFrame) -> DataFrame:
     """Share of positives among a merchant's classified records, rounded half up to 4 places."""
-    total = F.col("neg_count") + F.col("norm_count") + F.col("pos_count")
-    return (
-        consumption.withColumn("total_count", total)
-        .filter(F.col("total_count") > 0)
-        .select(
-            "merchant_id",
-            ratio_half_up("pos_count", "total_count").alias("pos_ratio"),
-            "pos_count",
-            "total_count",
-        )
+    total = "(neg_count + norm_count + pos_count)"
+    return consumption.filter(f"{total} > 0").selectExpr(
+        "merchant_id", f"{half_up_sql('pos_count', total)} AS pos_ratio", "pos_count", f"{total} AS total_count"
     )
 
 
@@ -109,41 +86,42 @@ def monthly_top_coupons(online: DataFrame, k: int = 5) -> DataFrame:
     """Per month of use, the k most used coupons (ties by coupon id as text)."""
     per_month = (
         coupon_uses(online)
-        .withColumn("month", F.trunc("date_used", "month").cast("date"))
+        .selectExpr("CAST(trunc(date_used, 'month') AS DATE) AS month", "coupon_id")
         .groupBy("month", "coupon_id")
-        .agg(F.count(F.lit(1)).alias("use_count"))
+        .agg(*exprs(use_count="count(1)"))
     )
     best = top_k_per_group(per_month, ["month"], [F.col("use_count").desc(), F.col("coupon_id").asc()], k)
-    return best.select("month", F.col("rank").cast("int").alias("rank"), "coupon_id", "use_count")
+    return best.selectExpr("month", "CAST(rank AS INT) AS rank", "coupon_id", "use_count")
 
 
 def fixed_deal_usage(online: DataFrame) -> DataFrame:
     """Per merchant with redemptions: fixed-price uses, coupon uses and the fixed share."""
-    positive = online.filter(_has_coupon() & _used())
-    fixed = F.col("coupon_id") == FIXED_DEAL
+    fixed = f"coupon_id = '{FIXED_DEAL}'"
     return (
-        positive.groupBy("merchant_id")
-        .agg(F.count_if(fixed).alias("fixed_uses"), F.count_if(~fixed).alias("coupon_uses"))
-        .withColumn("fixed_share", ratio_half_up("fixed_uses", F.col("fixed_uses") + F.col("coupon_uses")))
+        online.filter(POS)
+        .groupBy("merchant_id")
+        .agg(*exprs(fixed_uses=f"count_if({fixed})", coupon_uses=f"count_if(NOT {fixed})"))
+        .selectExpr("*", f"{half_up_sql('fixed_uses', 'fixed_uses + coupon_uses')} AS fixed_share")
     )
 
 
 def user_online_action_counts(online: DataFrame) -> DataFrame:
     """Per user: all records and the records of each action code 0, 1, 2 and any other."""
-    a = F.col("action")
     return online.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(a == 0).alias("action_0"),
-        F.count_if(a == 1).alias("action_1"),
-        F.count_if(a == 2).alias("action_2"),
-        F.count_if(a.isNull() | ~a.isin(0, 1, 2)).alias("other_action"),
+        *exprs(
+            records="count(1)",
+            action_0="count_if(action = 0)",
+            action_1="count_if(action = 1)",
+            action_2="count_if(action = 2)",
+            other_action="count_if(action IS NULL OR action NOT IN (0, 1, 2))",
+        )
     )
 
 
 def approx_distinct_users_per_merchant(online: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per merchant; mergeable sketches, one pass."""
     return online.groupBy("merchant_id").agg(
-        F.approx_count_distinct("user_id", rsd=relative_sd).cast("double").alias("users_estimate")
+        *exprs(users_estimate=f"CAST(approx_count_distinct(user_id, {relative_sd}) AS DOUBLE)")
     )
 
 

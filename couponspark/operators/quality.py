@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from couponspark.functions import sql_text as q
-from couponspark.functions.columns import FIXED_DEAL, MISSING_MARKER, is_missing, parse_day, parse_int
+from couponspark.functions.columns import FIXED_DEAL, MISSING_MARKER, day_sql, exprs, int_sql, missing_sql, present_sql
 
 # Columns checked per table, in report order.
 CHECKED_COLUMNS = {
@@ -22,44 +21,40 @@ CHECKED_COLUMNS = {
 }
 
 
-def is_valid_form(column: str, c: Column) -> Column:
-    """Whether a present value has the form its column expects."""
-    if column.startswith("date_"):
-        return parse_day(c).isNotNull()
-    if column == "coupon_id":
-        return c.rlike("^[0-9]+$") | (c == FIXED_DEAL)
-    if column == "discount_rate":
-        return (c == FIXED_DEAL) | c.rlike("^([0-9]+[.]?[0-9]*|[.][0-9]+)$") | c.rlike("^[0-9]+:[0-9]+$")
-    if column == "distance":
-        d = parse_int(c)
-        return d.isNotNull() & d.between(0, 10)
+def invalid_sql(column: str) -> str:
+    """SQL that is true when a present value breaks the form its column expects."""
+    c = column
+    if c.startswith("date_"):
+        return f"{day_sql(c)} IS NULL"
+    if c == "coupon_id":
+        return f"NOT ({c} RLIKE '^[0-9]+$' OR {c} = '{FIXED_DEAL}')"
+    if c == "discount_rate":
+        return f"NOT ({c} = '{FIXED_DEAL}' OR {c} RLIKE '{DECIMAL_FORM}' OR {c} RLIKE '^[0-9]+:[0-9]+$')"
+    if c == "distance":
+        return f"coalesce(NOT ({int_sql(c)} BETWEEN 0 AND 10), true)"
     raise ValueError(column)
 
 
+# Unsigned decimal text: digits with at most one point.
+DECIMAL_FORM = "^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+
+
 def column_quality(raw: DataFrame, table_name: str, columns) -> DataFrame:
     """One row per column: rows, `null` markers, empty strings, true NULLs and malformed values."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for name in columns:
-        c = F.col(name)
-        aggs += [
-            F.count_if(c == MISSING_MARKER).alias(f"{name}__null_text"),
-            F.count_if(c == "").alias(f"{name}__empty"),
-            F.count_if(c.isNull()).alias(f"{name}__true_null"),
-            F.count_if(~is_missing(c) & ~is_valid_form(name, c)).alias(f"{name}__invalid"),
-        ]
-    wide = raw.agg(*aggs)
-    per_column = F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"{name}__null_text").alias("null_text"),
-            F.col(f"{name}__empty").alias("empty"),
-            F.col(f"{name}__true_null").alias("true_null"),
-            F.col(f"{name}__invalid").alias("invalid"),
-        )
-        for name in columns
-    ])
-    return wide.select(F.lit(table_name).alias("table_name"), "rows", F.explode(per_column).alias("q")).select(
-        "table_name", "q.column_name", "rows", "q.null_text", "q.empty", "q.true_null", "q.invalid"
+    named = {"rows": "count(1)"}
+    for c in columns:
+        named[f"{c}__null_text"] = f"count_if({c} = '{MISSING_MARKER}')"
+        named[f"{c}__empty"] = f"count_if({c} = '')"
+        named[f"{c}__true_null"] = f"count_if({c} IS NULL)"
+        named[f"{c}__invalid"] = f"count_if(NOT {missing_sql(c)} AND {invalid_sql(c)})"
+    wide = raw.agg(*exprs(**named))
+    per_column = ", ".join(
+        f"named_struct('column_name', '{c}', 'null_text', {c}__null_text, 'empty', {c}__empty, "
+        f"'true_null', {c}__true_null, 'invalid', {c}__invalid)"
+        for c in columns
+    )
+    return wide.selectExpr(f"'{table_name}' AS table_name", "rows", f"inline(array({per_column}))").select(
+        "table_name", "column_name", "rows", "null_text", "empty", "true_null", "invalid"
     )
 
 
@@ -75,19 +70,15 @@ def duplicate_counts(raw: DataFrame, table_name: str) -> DataFrame:
     Grouping by every column combines copies inside each task first, so even
     a row repeated a very large number of times is one partial count per task.
     """
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.agg(
-        F.sum("_copies").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("_copies") > 1).alias("repeated_groups"),
-        F.max("_copies").alias("max_copies"),
-    ).select(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce("rows", F.lit(0)).alias("rows"),
-        "distinct_rows",
-        "repeated_groups",
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("extra_copies"),
-        F.coalesce("max_copies", F.lit(1)).alias("max_copies"),
+    groups = raw.groupBy(*raw.columns).agg(*exprs(_copies="count(1)"))
+    return groups.agg(*exprs(
+        rows="coalesce(CAST(sum(_copies) AS BIGINT), 0)",
+        distinct_rows="count(1)",
+        repeated_groups="count_if(_copies > 1)",
+        max_copies="coalesce(max(_copies), 1)",
+    )).selectExpr(
+        f"'{table_name}' AS table_name", "rows", "distinct_rows", "repeated_groups",
+        "rows - distinct_rows AS extra_copies", "max_copies",
     )
 
 
@@ -95,27 +86,25 @@ def duplicate_record_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [duplicate_counts(df, name) for name, df in tables.items()])
 
 
-def offline_rule_breach(raw: DataFrame) -> Column:
-    """The first rule an offline row breaks, or NULL when it keeps them all."""
-    coupon_present = ~is_missing("coupon_id")
-    received = F.col("date_received")
-    used = F.col("date_used")
-    distance = F.col("distance")
-    rate = F.col("discount_rate")
-    parts = F.split(rate, ":")
-    spend = F.get(parts, 0).try_cast("long")
-    save = F.get(parts, 1).try_cast("long")
-    manjian_ok = rate.rlike("^[0-9]+:[0-9]+$") & (save > 0) & (save < spend)
-    multiplier = F.when(rate.rlike("^([0-9]+[.]?[0-9]*|[.][0-9]+)$"), rate.try_cast("double"))
-    multiplier_ok = (multiplier > 0) & (multiplier < 1)
-    dist = parse_int(distance)
+def offline_rule_breach_sql() -> str:
+    """SQL for the first rule an offline row breaks, or NULL when it keeps them all."""
+    coupon = present_sql("coupon_id")
+    no_coupon = missing_sql("coupon_id")
+    spend = "try_cast(get(split(discount_rate, ':'), 0) AS BIGINT)"
+    save = "try_cast(get(split(discount_rate, ':'), 1) AS BIGINT)"
+    manjian_ok = f"(discount_rate RLIKE '^[0-9]+:[0-9]+$' AND {save} > 0 AND {save} < {spend})"
+    multiplier = f"(CASE WHEN discount_rate RLIKE '{DECIMAL_FORM}' THEN try_cast(discount_rate AS DOUBLE) END)"
+    multiplier_ok = f"({multiplier} > 0 AND {multiplier} < 1)"
+    distance_ok = f"coalesce({int_sql('distance')} BETWEEN 0 AND 10, false)"
     return (
-        F.when(coupon_present & parse_day(received).isNull(), "receipt_date")
-        .when(~coupon_present & ~is_missing(received), "stray_receipt_date")
-        .when(~is_missing(used) & parse_day(used).isNull(), "use_date")
-        .when(~is_missing(distance) & ~(dist.isNotNull() & dist.between(0, 10)), "distance")
-        .when(coupon_present & ~F.coalesce(manjian_ok | multiplier_ok, F.lit(False)), "discount")
-        .when(~coupon_present & is_missing(used), "no_event")
+        "CASE "
+        f"WHEN {coupon} AND {day_sql('date_received')} IS NULL THEN 'receipt_date' "
+        f"WHEN {no_coupon} AND {present_sql('date_received')} THEN 'stray_receipt_date' "
+        f"WHEN {present_sql('date_used')} AND {day_sql('date_used')} IS NULL THEN 'use_date' "
+        f"WHEN {present_sql('distance')} AND NOT {distance_ok} THEN 'distance' "
+        f"WHEN {coupon} AND NOT coalesce({manjian_ok} OR {multiplier_ok}, false) THEN 'discount' "
+        f"WHEN {no_coupon} AND {missing_sql('date_used')} THEN 'no_event' "
+        "END"
     )
 
 
@@ -124,27 +113,25 @@ QUARANTINE_COLUMNS = ("user_id", "merchant_id", "coupon_id", "discount_rate", "d
 
 def tag_offline_rows(raw: DataFrame) -> DataFrame:
     """Raw offline rows with `reason`, NULL for rows that keep every rule."""
-    return raw.withColumn("reason", offline_rule_breach(raw))
+    return raw.selectExpr("*", f"{offline_rule_breach_sql()} AS reason")
 
 
 def quarantine_offline_rows(raw: DataFrame) -> DataFrame:
-    return tag_offline_rows(raw).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "reason")
+    return tag_offline_rows(raw).filter("reason IS NOT NULL").select(*QUARANTINE_COLUMNS, "reason")
 
 
 def event_lag(raw: DataFrame, table_name: str) -> DataFrame:
     """Whole days from 00:00 UTC of the event day (use, else receipt) to arrival, per row."""
-    event_day = F.coalesce(parse_day("date_used"), parse_day("date_received"))
-    day_micros = F.lit(86_400_000_000)
-    since = F.unix_micros("ingested_at") - F.unix_date(event_day).cast("long") * day_micros
-    whole_days = ((since - F.pmod(since, day_micros)) / day_micros).cast("int")
-    return raw.select(F.lit(table_name).alias("table_name"), whole_days.alias("lag_days")).filter(
-        F.col("lag_days").isNotNull()
-    )
+    day_micros = 86_400_000_000
+    since = (f"(unix_micros(ingested_at) - CAST(unix_date(coalesce({day_sql('date_used')}, "
+             f"{day_sql('date_received')})) AS BIGINT) * {day_micros})")
+    whole_days = f"CAST(({since} - pmod({since}, {day_micros})) DIV {day_micros} AS INT)"
+    return raw.selectExpr(f"'{table_name}' AS table_name", f"{whole_days} AS lag_days").filter("lag_days IS NOT NULL")
 
 
 def ingestion_lag_histogram(tables: dict[str, DataFrame]) -> DataFrame:
     lags = reduce(DataFrame.unionByName, [event_lag(df, name) for name, df in tables.items()])
-    return lags.groupBy("table_name", "lag_days").agg(F.count(F.lit(1)).alias("rows"))
+    return lags.groupBy("table_name", "lag_days").agg(*exprs(rows="count(1)"))
 
 
 # DuckDB statements restating the checks above over the raw views.

@@ -32,8 +32,8 @@ class Prepared:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.tables_dir = tables_dir
         split = fe.split_receipts(logs.offline_log(spark, tables_dir))
-        self.train_rows = split.filter(F.col("split") == "train")
-        self.validation_rows = split.filter(F.col("split") == "validation")
+        self.train_rows = split.filter("split = 'train'")
+        self.validation_rows = split.filter("split = 'validation'")
         self.history = fe.fit_history(self.train_rows)
         self.train = cut_lineage(fe.feature_table(self.train_rows, self.history))
         self.validation = cut_lineage(fe.feature_table(self.validation_rows, self.history))
@@ -97,7 +97,7 @@ def split_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fe.split_receipts(logs.offline_log(spark, tables_dir)).filter(F.col("split") == "train")
+    return fe.split_receipts(logs.offline_log(spark, tables_dir)).filter("split = 'train'")
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:

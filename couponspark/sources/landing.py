@@ -8,11 +8,10 @@ and string expressions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from couponspark.functions import sql_text as q
-from couponspark.functions.columns import clean_text, parse_day
+from couponspark.functions.columns import clean_sql, day_sql, exprs
 from couponspark.sources.schemas import ONLINE_CSV_HEADER
 
 FIELD_COUNT = 7
@@ -23,83 +22,73 @@ PARSED_COLUMNS = (
 )
 
 
-def strip_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+def strip_carriage_return_sql(line: str) -> str:
+    return f"(CASE WHEN endswith({line}, '\\r') THEN substr({line}, 1, length({line}) - 1) ELSE {line} END)"
 
 
-def _integer_text(c: Column) -> Column:
-    return c.rlike("^[+-]?[0-9]+$")
+def _integer_sql(c: str, sql_type: str) -> str:
+    return f"({c} RLIKE '^[+-]?[0-9]+$' AND try_cast({c} AS {sql_type}) IS NOT NULL)"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds `kind` (header, blank, bad, good), the seven cleaned `fields` and `reason` for bad lines.
+    """Adds `kind` (header, blank, bad, good), the cleaned `fields` and `reason` for bad lines.
 
     Repeated recordings of one (file_name, line_no) are the same line; they
     are reduced to one first.
     """
     unique = lines.dropDuplicates(["file_name", "line_no"])
-    text = strip_carriage_return(F.col("line"))
-    fields = F.transform(
-        F.split(text, ",", -1),
-        lambda f: F.trim(F.regexp_replace(F.trim(f), '^"(.*)"$', "$1")),
-    )
-    with_fields = unique.withColumn("_text", text).withColumn("fields", fields)
-    f = F.col("fields")
-    ids_ok = (
-        _integer_text(f[0]) & f[0].try_cast("long").isNotNull()
-        & _integer_text(f[1]) & f[1].try_cast("long").isNotNull()
-        & _integer_text(f[2]) & f[2].try_cast("int").isNotNull()
-    )
+    text = strip_carriage_return_sql("line")
+    fields = f"transform(split({text}, ',', -1), f -> trim(regexp_replace(trim(f), '^\"(.*)\"$', '$1')))"
+    with_fields = unique.selectExpr("*", f"{text} AS _text", f"{fields} AS fields")
+    ids_ok = " AND ".join([
+        _integer_sql("fields[0]", "BIGINT"), _integer_sql("fields[1]", "BIGINT"), _integer_sql("fields[2]", "INT"),
+    ])
     kind = (
-        F.when(F.col("_text") == "", "blank")
-        .when(F.col("_text") == ONLINE_CSV_HEADER, "header")
-        .when((F.size(f) == FIELD_COUNT) & ids_ok, "good")
-        .otherwise("bad")
+        "CASE WHEN _text = '' THEN 'blank' "
+        f"WHEN _text = '{ONLINE_CSV_HEADER}' THEN 'header' "
+        f"WHEN size(fields) = {FIELD_COUNT} AND {ids_ok} THEN 'good' ELSE 'bad' END"
     )
     reason = (
-        F.when(F.size(f) != FIELD_COUNT, F.concat(F.lit("expected 7 fields, found "), F.size(f).cast("string")))
-        .otherwise(F.lit("user, merchant or action is not an integer"))
+        f"CASE WHEN size(fields) != {FIELD_COUNT} THEN concat('expected 7 fields, found ', CAST(size(fields) AS STRING)) "
+        "ELSE 'user, merchant or action is not an integer' END"
     )
     return (
-        with_fields.withColumn("kind", kind)
-        .withColumn("reason", F.when(F.col("kind") == "bad", reason))
+        with_fields.selectExpr("*", f"{kind} AS kind")
+        .selectExpr("*", f"CASE WHEN kind = 'bad' THEN {reason} END AS reason")
         .drop("_text")
     )
 
 
 def parse_good(classified: DataFrame) -> DataFrame:
     """Good lines as typed online records keyed by file_name and line_no."""
-    f = F.col("fields")
-    return classified.filter(F.col("kind") == "good").select(
+    return classified.filter("kind = 'good'").selectExpr(
         "file_name",
         "line_no",
-        f[0].try_cast("long").alias("user_id"),
-        f[1].try_cast("long").alias("merchant_id"),
-        f[2].try_cast("int").alias("action"),
-        clean_text(f[3]).alias("coupon_id"),
-        clean_text(f[4]).alias("discount_rate"),
-        parse_day(f[5]).alias("date_received"),
-        parse_day(f[6]).alias("date_used"),
+        "CAST(fields[0] AS BIGINT) AS user_id",
+        "CAST(fields[1] AS BIGINT) AS merchant_id",
+        "CAST(fields[2] AS INT) AS action",
+        f"{clean_sql('fields[3]')} AS coupon_id",
+        f"{clean_sql('fields[4]')} AS discount_rate",
+        f"{day_sql('fields[5]')} AS date_received",
+        f"{day_sql('fields[6]')} AS date_used",
     )
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:
     """Bad lines with file name, line number, raw text and reason."""
-    return classified.filter(F.col("kind") == "bad").select("file_name", "line_no", "line", "reason")
+    return classified.filter("kind = 'bad'").select("file_name", "line_no", "line", "reason")
 
 
 def landing_file_summary(lines: DataFrame) -> DataFrame:
     """Per delivered file: line counts by kind and whether every line ended with a carriage return."""
-    classified = classify_lines(lines)
-    kind = F.col("kind")
-    return classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(kind == "header").alias("header_lines"),
-        F.count_if(kind == "blank").alias("blank_lines"),
-        F.count_if(kind == "bad").alias("bad_lines"),
-        F.count_if(kind == "good").alias("good_lines"),
-        F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
-    )
+    return classify_lines(lines).groupBy("file_name").agg(*exprs(
+        lines="count(1)",
+        header_lines="count_if(kind = 'header')",
+        blank_lines="count_if(kind = 'blank')",
+        bad_lines="count_if(kind = 'bad')",
+        good_lines="count_if(kind = 'good')",
+        crlf="bool_and(endswith(line, '\\r'))",
+    ))
 
 
 # DuckDB statements restating the line classification over the raw `online_lines` view.

@@ -9,10 +9,9 @@ dates once, at the source; every downstream job relies on them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from couponspark.functions import sql_text as q
-from couponspark.functions.columns import clean_text, parse_day, parse_int
+from couponspark.functions.columns import clean_sql, day_sql, int_sql
 from couponspark.sources import schemas
 
 
@@ -27,41 +26,41 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def normalize_online(raw: DataFrame) -> DataFrame:
     """Typed online log: missing text becomes NULL, day text becomes dates."""
-    return raw.select(
+    return raw.selectExpr(
         "user_id",
         "merchant_id",
-        F.col("action").cast("int").alias("action"),
-        clean_text("coupon_id").alias("coupon_id"),
-        clean_text("discount_rate").alias("discount_rate"),
-        parse_day("date_received").alias("date_received"),
-        parse_day("date_used").alias("date_used"),
+        "CAST(action AS INT) AS action",
+        f"{clean_sql('coupon_id')} AS coupon_id",
+        f"{clean_sql('discount_rate')} AS discount_rate",
+        f"{day_sql('date_received')} AS date_received",
+        f"{day_sql('date_used')} AS date_used",
         "ingested_at",
     )
 
 
 def normalize_offline(raw: DataFrame) -> DataFrame:
     """Typed offline log; distance becomes an int when it is integer text."""
-    return raw.select(
+    return raw.selectExpr(
         "user_id",
         "merchant_id",
-        clean_text("coupon_id").alias("coupon_id"),
-        clean_text("discount_rate").alias("discount_rate"),
-        parse_int("distance").alias("distance"),
-        parse_day("date_received").alias("date_received"),
-        parse_day("date_used").alias("date_used"),
+        f"{clean_sql('coupon_id')} AS coupon_id",
+        f"{clean_sql('discount_rate')} AS discount_rate",
+        f"{int_sql('distance')} AS distance",
+        f"{day_sql('date_received')} AS date_received",
+        f"{day_sql('date_used')} AS date_used",
         "ingested_at",
     )
 
 
 def normalize_scoring(raw: DataFrame) -> DataFrame:
     """Typed scoring receipts."""
-    return raw.select(
+    return raw.selectExpr(
         "user_id",
         "merchant_id",
-        clean_text("coupon_id").alias("coupon_id"),
-        clean_text("discount_rate").alias("discount_rate"),
-        parse_int("distance").alias("distance"),
-        parse_day("date_received").alias("date_received"),
+        f"{clean_sql('coupon_id')} AS coupon_id",
+        f"{clean_sql('discount_rate')} AS discount_rate",
+        f"{int_sql('distance')} AS distance",
+        f"{day_sql('date_received')} AS date_received",
     )
 
 
