@@ -28,8 +28,9 @@ from couponspark.sources.landing import GOOD_RECORDS_SQL, LINE_KINDS_SQL, bad_li
 
 COUNT_COLUMNS = ("merchant_id", "neg_count", "norm_count", "pos_count")
 
-# Number of merchant hash buckets; a merge rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+# Number of merchant hash buckets; a merge rewrites only the buckets it touches. Size it so
+# one bucket file stays near the block size of the store (16 suits tables of a few GB).
+DEFAULT_BUCKETS = 16
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),

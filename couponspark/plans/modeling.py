@@ -19,7 +19,7 @@ from couponspark.operators import features as fe
 from couponspark.operators import models as md
 from couponspark.operators.tuning import cross_validate_forest
 from couponspark.sources import logs
-from couponspark.session import cut_lineage
+from couponspark.session import cut_lineage, spread
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,8 @@ class Prepared:
         self.train_rows = split.filter("split = 'train'")
         self.validation_rows = split.filter("split = 'validation'")
         self.history = fe.fit_history(self.train_rows)
-        self.train = cut_lineage(fe.feature_table(self.train_rows, self.history))
-        self.validation = cut_lineage(fe.feature_table(self.validation_rows, self.history))
+        self.train = cut_lineage(spread(fe.feature_table(self.train_rows, self.history)))
+        self.validation = cut_lineage(spread(fe.feature_table(self.validation_rows, self.history)))
         self.validation_count = self.validation.count()
         self.models: dict[str, PipelineModel] = {}
 
