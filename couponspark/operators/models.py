@@ -76,12 +76,20 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(model: PipelineModel, validation: DataFrame) -> float:
-    """Exact area under the ROC curve of the class-1 probability (tied scores count one half)."""
+def roc_auc_of(scored: DataFrame, score: str = "probability", label: str = "label") -> float:
+    """Exact area under the ROC curve of `score` (a double, or a vector whose element 1 is used).
+
+    Tied scores count one half; no down-sampling of the curve.
+    """
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
+        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
     )
-    return float(evaluator.evaluate(model.transform(validation)))
+    return float(evaluator.evaluate(scored))
+
+
+def roc_auc(model: PipelineModel, validation: DataFrame) -> float:
+    """Validation AUC of a fitted model, from its class-1 probability."""
+    return roc_auc_of(model.transform(validation))
 
 
 def feature_importances(model: PipelineModel, features=FEATURES) -> list[tuple[str, int, float]]:
