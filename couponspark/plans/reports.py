@@ -54,6 +54,11 @@ def top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return on.top_merchants(merchant_positive_ratio(spark, tables_dir))
 
 
+def merchant_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every online merchant with classified records, ranked by redemption share then id."""
+    return on.merchant_ranking(merchant_positive_ratio(spark, tables_dir))
+
+
 def monthly_top_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return on.monthly_top_coupons(logs.online_log(spark, tables_dir))
 

@@ -17,6 +17,7 @@ CASES = [
     (R.merchants_by_id, on.MERCHANTS_BY_ID_SQL),
     (R.merchant_positive_ratio, on.MERCHANT_POSITIVE_RATIO_SQL),
     (R.top_merchants, on.TOP_MERCHANTS_SQL),
+    (R.merchant_ranking, on.MERCHANT_RANKING_SQL),
     (R.monthly_top_coupons, on.MONTHLY_TOP_COUPONS_SQL),
     (R.fixed_deal_usage, on.FIXED_DEAL_USAGE_SQL),
     (R.user_online_action_counts, on.USER_ONLINE_ACTION_COUNTS_SQL),
