@@ -35,7 +35,7 @@ TRAIN_BUCKETS = 80
 
 # A history table with at most this many rows is broadcast to the join; a larger one is
 # shuffle-joined, with adaptive execution splitting skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def split_key(seed: str = SPLIT_SEED) -> str:

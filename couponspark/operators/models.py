@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,28 @@ from couponspark.operators.features import FEATURES
 
 SEED = 42
 
+# Decimal places of a reported AUC.
+AUC_PLACES = 12
+
+
+# Value a missing feature takes inside the models (tree learners reject NaN); the same
+# sentinel the features already use for a missing distance.
+MISSING_FEATURE = -1.0
+
+MODEL_SUFFIX = "_model_input"
+
+
+def model_inputs(features=FEATURES) -> SQLTransformer:
+    """Copies each feature as a double, a missing value becoming MISSING_FEATURE."""
+    cols = ", ".join(
+        f"coalesce(CAST({c} AS DOUBLE), {MISSING_FEATURE}D) AS {c}{MODEL_SUFFIX}" for c in features
+    )
+    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
+
 
 def assembler(features=FEATURES) -> VectorAssembler:
-    """Packs the features unscaled; a NULL feature passes on as NaN."""
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    """Packs the model inputs unscaled, in feature order."""
+    return VectorAssembler(inputCols=[f"{c}{MODEL_SUFFIX}" for c in features], outputCol="features")
 
 
 def random_forest(num_trees: int = 150, max_depth: int = 5, weight_col: str | None = None) -> RandomForestClassifier:
@@ -57,7 +75,7 @@ def boosted_trees(max_iter: int = 20, max_depth: int = 5) -> GBTClassifier:
 
 def fit(estimator, train: DataFrame, features=FEATURES) -> PipelineModel:
     """Fits assembler + classifier on a training feature table."""
-    return Pipeline(stages=[assembler(features), estimator]).fit(train)
+    return Pipeline(stages=[model_inputs(features), assembler(features), estimator]).fit(train)
 
 
 def class1_probability(probability: Column | str = "probability") -> Column:
@@ -72,19 +90,21 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return (
         scored.withColumn("probability", class1_probability("probability"))
         .withColumn("prob_1", F.round("probability", 4))
-        .drop("features", "rawPrediction")
+        .drop("features", "rawPrediction", *[c for c in scored.columns if c.endswith(MODEL_SUFFIX)])
     )
 
 
 def roc_auc_of(scored: DataFrame, score: str = "probability", label: str = "label") -> float:
     """Exact area under the ROC curve of `score` (a double, or a vector whose element 1 is used).
 
-    Tied scores count one half; no down-sampling of the curve.
+    Tied scores count one half; no down-sampling of the curve. Partial areas
+    are summed in task completion order, so the value is rounded to 12 places
+    to make repeated evaluations of one model bit-identical.
     """
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
     )
-    return float(evaluator.evaluate(scored))
+    return round(float(evaluator.evaluate(scored)), AUC_PLACES)
 
 
 def roc_auc(model: PipelineModel, validation: DataFrame) -> float:
