@@ -61,9 +61,22 @@ def with_fold(rows: DataFrame, folds: int, seed: str = SPLIT_SEED) -> DataFrame:
     return rows.selectExpr("*", f"{hash_bucket(fold_key, folds)} AS fold")
 
 
-def split_receipts(offline: DataFrame) -> DataFrame:
-    """Labelled receipts with their split; all receipt columns kept."""
-    return with_split(receipts(offline))
+def split_receipts(offline: DataFrame, method: str = "hash", train_share: float = 0.8,
+                   seed: int = 42) -> DataFrame:
+    """Labelled receipts with their split; all receipt columns kept.
+
+    `hash` (the default) is repeatable anywhere. `random` is Spark's seeded
+    row sampling, which also depends on how the input is partitioned.
+    """
+    labelled = receipts(offline)
+    if method == "hash":
+        return with_split(labelled, train_buckets=round(train_share * 100), seed=str(seed))
+    if method == "random":
+        train, validation = labelled.randomSplit([train_share, 1 - train_share], seed=seed)
+        return train.selectExpr("*", "'train' AS split").unionByName(
+            validation.selectExpr("*", "'validation' AS split")
+        )
+    raise ValueError(f"unknown split method {method!r}")
 
 
 @dataclass

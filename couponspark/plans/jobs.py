@@ -23,6 +23,7 @@ from couponspark.plans import modeling
 from couponspark.session import new_run_dir
 from couponspark.sources import csv_files, logs
 from couponspark.sources.landing import landing_file_summary as summarize_files
+from couponspark.sources.views import sql_over_views
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +74,8 @@ def run_sql_reports(spark: SparkSession, offline_raw: DataFrame, merchant_counts
     distribution = off.coupon_time_distribution(logs.normalize_offline(offline_raw))
     csv_files.write_report_csv(distribution, f"{out_dir}/coupon_time_distribution")
 
-    csv_files.read_merchant_counts(spark, merchant_counts_path).createOrReplaceTempView("online_table")
-    totals = spark.sql(MERCHANT_RATIO_SQL)
+    counts = csv_files.read_merchant_counts(spark, merchant_counts_path)
+    totals = sql_over_views(spark, MERCHANT_RATIO_SQL, online_table=counts)
     ratios = totals.select(
         "merchant_id",
         ratio_half_up("pos_count", "total_count").alias("pos_ratio"),

@@ -93,6 +93,7 @@ def _auc_frame(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def split_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled receipts with their repeatable train/validation split."""
     return fe.split_receipts(logs.offline_log(spark, tables_dir)).select(*SPLIT_COLUMNS)
 
 
@@ -101,35 +102,43 @@ def _train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, receipts and mean label over the training receipts only."""
     return fe.user_history(_train_rows(spark, tables_dir))
 
 
 def merchant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant, receipts and mean label over the training receipts only."""
     return fe.merchant_history(_train_rows(spark, tables_dir))
 
 
 def user_merchant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and merchant pair, mean label over the training receipts only."""
     return fe.user_merchant_history(_train_rows(spark, tables_dir))
 
 
 def training_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training receipts with the ten features (stored copy, shared by the model jobs)."""
     return prepared(spark, tables_dir).train
 
 
 def validation_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation receipts with the ten features, history from training receipts."""
     return prepared(spark, tables_dir).validation
 
 
 def scoring_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring receipts with the ten features, history from training receipts."""
     prep = prepared(spark, tables_dir)
     return fe.feature_table(logs.scoring_receipts(spark, tables_dir), prep.history, with_label=False)
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten training features packed as one array per receipt, NULL as NaN."""
     return fe.feature_array(prepared(spark, tables_dir).train).select("features", "label")
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training receipts weighted so both labels carry equal total weight."""
     train = _train_rows(spark, tables_dir)
     return fe.with_class_weights(train).select(
         "user_id", "merchant_id", "coupon_id", "date_received", "label", "weight"
@@ -137,18 +146,22 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts and positive share per split."""
     return fe.label_balance(fe.split_receipts(logs.offline_log(spark, tables_dir)))
 
 
 def cold_start_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring receipts whose user, merchant or pair has training history."""
     return fe.cold_start_coverage(logs.scoring_receipts(spark, tables_dir), prepared(spark, tables_dir).history)
 
 
 def discount_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four discount numbers of every distinct discount text."""
     return fe.discount_features(logs.offline_log(spark, tables_dir), logs.scoring_receipts(spark, tables_dir))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday and weekend flag of every distinct receipt day."""
     return fe.calendar_features(logs.offline_log(spark, tables_dir), logs.scoring_receipts(spark, tables_dir))
 
 
@@ -156,22 +169,27 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_validation_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation AUC of the 150-tree forest."""
     return _auc_frame(spark, tables_dir, "random_forest")
 
 
 def logistic_regression_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation AUC of the unregularised logistic regression."""
     return _auc_frame(spark, tables_dir, "logistic_regression")
 
 
 def decision_tree_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation AUC of a single depth-10 tree."""
     return _auc_frame(spark, tables_dir, "decision_tree")
 
 
 def weighted_forest_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation AUC of the forest trained with class-balancing weights."""
     return _auc_frame(spark, tables_dir, "weighted_random_forest")
 
 
 def boosted_trees_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation AUC of 20 rounds of gradient-boosted trees."""
     return _auc_frame(spark, tables_dir, "gradient_boosted_trees")
 
 
@@ -184,6 +202,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impurity importance of each of the ten features in the forest."""
     rows = md.feature_importances(fitted(spark, tables_dir, "random_forest"))
     schema = T.StructType([
         T.StructField("feature", T.StringType()),
@@ -194,6 +213,7 @@ def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each validation receipt with its label, predicted class and rounded probability."""
     prep = prepared(spark, tables_dir)
     scored = md.predict(fitted(spark, tables_dir, "random_forest"), prep.validation)
     return scored.select(
@@ -203,12 +223,14 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-1 probability of every scoring receipt from the forest."""
     model = fitted(spark, tables_dir, "random_forest")
     scored = md.predict(model, scoring_feature_table(spark, tables_dir))
     return scored.select("user_id", "coupon_id", "date_received", "probability", "prob_1")
 
 
 def tune_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree count and depth chosen by 3-fold cross-validated AUC with per-fold history."""
     prep = prepared(spark, tables_dir)
     result = cross_validate_forest(prep.train_rows, prep.validation_rows)
     return result.grid

@@ -187,3 +187,16 @@ def test_probability_and_auc(spark):
     assert [r[0] for r in df.select(class1_probability()).collect()] == [0.75, 0.0]
     scored = spark.createDataFrame([(0.1, 0.0), (0.4, 0.0), (0.4, 1.0), (0.8, 1.0)], "score double, label double")
     assert roc_auc_of(scored, "score") == pytest.approx(0.875)
+
+
+def test_split_methods(spark, offline):
+    from couponspark.operators.features import split_receipts
+
+    hashed = split_receipts(offline).collect()
+    again = split_receipts(offline.repartition(3)).collect()
+    key = lambda r: (r.user_id, r.coupon_id, r.date_received, r.split)
+    assert sorted(map(key, hashed)) == sorted(map(key, again))
+    randomly = split_receipts(offline, method="random").collect()
+    assert len(randomly) == len(hashed) == 6
+    with pytest.raises(ValueError):
+        split_receipts(offline, method="other")
