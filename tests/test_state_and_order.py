@@ -97,3 +97,41 @@ def test_count_stream_survives_a_restart(spark, scratch, sf0001):
     so.run_to_end(so.start_counting(so.online_stream(spark, stream_dir), table, so.coupon_use_partials, checkpoint))
     batch = on.coupon_use_counts(logs.normalize_online(raw))
     assert sorted(tuple(r) for r in table.current().collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_line_stream_restart_loads_each_file_once(spark, scratch, odd):
+    from couponspark.sources.landing import classify_lines, parse_good
+    from couponspark.streaming import landing as sl
+
+    lines = logs.read_table(spark, odd, "online_lines")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    landing = os.path.join(scratch, "lines")
+    first = lines.filter(F.col("file_name").isin(names[: len(names) // 2]))
+    rest = lines.filter(~F.col("file_name").isin(names[: len(names) // 2]))
+    first.repartition(2, "file_name").write.parquet(landing)
+    store = LoadStore(spark, os.path.join(scratch, "store"), buckets=4)
+    checkpoint = os.path.join(scratch, "checkpoint")
+    so.run_to_end(sl.start_line_loading(sl.lines_stream(spark, landing), store, checkpoint))
+    rest.repartition(2, "file_name").write.mode("append").parquet(landing)
+    # The same files land again under a new name: the ledger must skip them.
+    first.repartition(1, "file_name").write.mode("append").parquet(landing)
+    so.run_to_end(sl.start_line_loading(sl.lines_stream(spark, landing), store, checkpoint))
+    want = sorted(tuple(r) for r in parse_good(classify_lines(lines)).collect())
+    assert sorted(tuple(r) for r in store.records().collect()) == want
+
+
+def test_scoring_stream_restart_scores_each_receipt_once(spark, scratch, odd):
+    from couponspark.plans import modeling
+    from couponspark.streaming import landing as sl
+
+    model = modeling.fitted(spark, odd, "decision_tree")
+    history = modeling.prepared(spark, odd).history
+    raw = logs.read_table(spark, odd, "scoring_receipts")
+    landing = os.path.join(scratch, "receipts")
+    a, b = raw.randomSplit([0.5, 0.5], seed=3)
+    a.write.parquet(landing)
+    out, checkpoint = os.path.join(scratch, "scores"), os.path.join(scratch, "checkpoint")
+    so.run_to_end(sl.start_scoring(sl.scoring_stream(spark, landing), model, history, out, checkpoint))
+    b.write.mode("append").parquet(landing)
+    so.run_to_end(sl.start_scoring(sl.scoring_stream(spark, landing), model, history, out, checkpoint))
+    assert sl.scored_rows(spark, out).count() == raw.count()
