@@ -59,11 +59,16 @@ def merchants_by_id(consumption: DataFrame, k: int = 10) -> DataFrame:
     return ranked.drop("_id_text")
 
 
+def active_merchants(consumption: DataFrame) -> DataFrame:
+    """Merchant counts with `total_count`, keeping merchants with at least one classified record."""
+    total = "(neg_count + norm_count + pos_count)"
+    return consumption.filter(f"{total} > 0").selectExpr("*", f"{total} AS total_count")
+
+
 def merchant_positive_ratio(consumption: DataFrame) -> DataFrame:
     """Share of positives among a merchant's classified records, rounded half up to 4 places."""
-    total = "(neg_count + norm_count + pos_count)"
-    return consumption.filter(f"{total} > 0").selectExpr(
-        "merchant_id", f"{half_up_sql('pos_count', total)} AS pos_ratio", "pos_count", f"{total} AS total_count"
+    return active_merchants(consumption).selectExpr(
+        "merchant_id", f"{half_up_sql('pos_count', 'total_count')} AS pos_ratio", "pos_count", "total_count"
     )
 
 
