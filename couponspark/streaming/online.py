@@ -16,11 +16,10 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from couponspark.functions.columns import FIXED_DEAL
+from couponspark.functions.columns import FIXED_DEAL, exprs
 from couponspark.sources import schemas
 from couponspark.sources.logs import normalize_online
 
@@ -35,32 +34,25 @@ def online_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return normalize_online(raw)
 
 
-def _has_coupon():
-    return F.col("coupon_id").isNotNull()
-
-
-def _used():
-    return F.col("date_used").isNotNull()
+POSITIVE = "coupon_id IS NOT NULL AND date_used IS NOT NULL"
 
 
 def coupon_use_partials(batch: DataFrame) -> DataFrame:
-    uses = batch.filter(_has_coupon() & (F.col("coupon_id") != FIXED_DEAL) & _used())
-    return uses.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("use_count"))
+    uses = batch.filter(f"{POSITIVE} AND coupon_id != '{FIXED_DEAL}'")
+    return uses.groupBy("coupon_id").agg(*exprs(use_count="count(1)"))
 
 
 def merchant_class_partials(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("merchant_id").agg(
-        F.count_if(_has_coupon() & ~_used()).alias("neg_count"),
-        F.count_if(~_has_coupon() & _used()).alias("norm_count"),
-        F.count_if(_has_coupon() & _used()).alias("pos_count"),
-    )
+    return batch.groupBy("merchant_id").agg(*exprs(
+        neg_count="count_if(coupon_id IS NOT NULL AND date_used IS NULL)",
+        norm_count="count_if(coupon_id IS NULL AND date_used IS NOT NULL)",
+        pos_count=f"count_if({POSITIVE})",
+    ))
 
 
 def hourly_arrival_partials(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(F.window("ingested_at", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(_has_coupon() & _used()).alias("positives"),
-    )
+    hours = batch.selectExpr("window(ingested_at, '1 hour').start AS window_start", f"{POSITIVE} AS positive")
+    return hours.groupBy("window_start").agg(*exprs(records="count(1)", positives="count_if(positive)"))
 
 
 class CountTable:
@@ -81,7 +73,7 @@ class CountTable:
     def current(self) -> DataFrame:
         """Totals over every batch written so far."""
         stored = self.spark.read.parquet(self.path)
-        return stored.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values])
+        return stored.groupBy(*self.keys).agg(*exprs(**{v: f"CAST(sum({v}) AS BIGINT)" for v in self.values}))
 
 
 def start_counting(stream: DataFrame, table: CountTable, partials: Callable[[DataFrame], DataFrame],
@@ -153,9 +145,7 @@ def daily_redemptions_with_watermark(stream: DataFrame, allowance_days: int = 7,
     day that arrive later are dropped. State holds one small row per event
     day, so it is bounded by the calendar, not by the data.
     """
-    redemptions = stream.filter(_has_coupon() & _used()).select(
-        F.col("date_used").alias("event_day"), "ingested_at"
-    )
+    redemptions = stream.filter(POSITIVE).selectExpr("date_used AS event_day", "ingested_at")
     return (
         redemptions.withWatermark("ingested_at", arrival_jitter)
         .groupBy("event_day")
