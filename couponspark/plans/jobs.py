@@ -190,7 +190,7 @@ def quarantine_offline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.filter(F.col("reason") != "ok").select(*quality.QUARANTINE_COLUMNS, "reason")
 
 
-def clean_offline_rows(stored_dir: str, spark: SparkSession) -> DataFrame:
+def clean_offline_rows(spark: SparkSession, stored_dir: str) -> DataFrame:
     """The rows a quarantine run kept for downstream jobs."""
     return spark.read.parquet(stored_dir).filter(F.col("reason") == "ok").drop("reason")
 

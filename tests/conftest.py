@@ -34,10 +34,7 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     # A small copy of the tables with NULLs, repeated rows and repeated keys.
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if not os.path.isdir(path):
-        path = os.path.join(data_root, "odd")
-    return path
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture(scope="session")
