@@ -179,20 +179,34 @@ def duplicate_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_record_counts(_raw_logs(spark, tables_dir))
 
 
+def run_offline_quarantine(offline_raw: DataFrame, out_dir: str) -> str:
+    """Writes raw offline rows once, partitioned by the first rule they break (`ok` for none).
+
+    One scan and one write give both outputs: the quarantine table is every
+    partition but `ok`, and downstream jobs read the `ok` partition only.
+    """
+    tagged = quality.tag_offline_rows(offline_raw)
+    tagged.selectExpr("*", "coalesce(reason, 'ok') AS rule").drop("reason").withColumnRenamed(
+        "rule", "reason"
+    ).write.mode("errorifexists").partitionBy("reason").parquet(out_dir)
+    return out_dir
+
+
+def quarantined_rows(spark: SparkSession, stored_dir: str) -> DataFrame:
+    """The rows a quarantine run set aside, with their reason."""
+    stored = spark.read.parquet(stored_dir)
+    return stored.filter("reason != 'ok'").select(*quality.QUARANTINE_COLUMNS, "reason")
+
+
 def quarantine_offline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes offline rows tagged with the first rule they break, one pass, split by reason;
-    returns the quarantined rows read back."""
-    out = new_run_dir(spark, "offline-quarantine")
-    tagged = quality.tag_offline_rows(logs.read_table(spark, tables_dir, "offline_log"))
-    (tagged.withColumn("reason", F.coalesce("reason", F.lit("ok")))
-     .write.partitionBy("reason").parquet(out))
-    stored = spark.read.parquet(out)
-    return stored.filter(F.col("reason") != "ok").select(*quality.QUARANTINE_COLUMNS, "reason")
+    """Tags offline rows with the first rule they break, stores both sides, returns the quarantine."""
+    out = run_offline_quarantine(logs.read_table(spark, tables_dir, "offline_log"), new_run_dir(spark, "offline-quarantine"))
+    return quarantined_rows(spark, out)
 
 
 def clean_offline_rows(spark: SparkSession, stored_dir: str) -> DataFrame:
     """The rows a quarantine run kept for downstream jobs."""
-    return spark.read.parquet(stored_dir).filter(F.col("reason") == "ok").drop("reason")
+    return spark.read.parquet(stored_dir).filter("reason = 'ok'").drop("reason")
 
 
 def ingestion_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,3 +58,14 @@ def test_csv_sources_type_like_the_tables(spark, scratch, sf0001):
     from_csv = csv_files.read_offline_csv(spark, path).drop("ingested_at")
     from_table = logs.offline_log(spark, sf0001).drop("ingested_at")
     assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
+
+
+def test_quarantine_split_keeps_every_row(spark, scratch, odd):
+    raw = logs.read_table(spark, odd, "offline_log")
+    out = jobs.run_offline_quarantine(raw, os.path.join(scratch, "quarantine"))
+    kept = jobs.clean_offline_rows(spark, out)
+    held = jobs.quarantined_rows(spark, out)
+    assert kept.count() + held.count() == raw.count()
+    assert held.filter("reason IS NULL").count() == 0
+    with pytest.raises(Exception):
+        jobs.run_offline_quarantine(raw, out)
