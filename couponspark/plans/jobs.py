@@ -186,9 +186,9 @@ def run_offline_quarantine(offline_raw: DataFrame, out_dir: str) -> str:
     partition but `ok`, and downstream jobs read the `ok` partition only.
     """
     tagged = quality.tag_offline_rows(offline_raw)
-    tagged.selectExpr("*", "coalesce(reason, 'ok') AS rule").drop("reason").withColumnRenamed(
-        "rule", "reason"
-    ).write.mode("errorifexists").partitionBy("reason").parquet(out_dir)
+    columns = [c for c in tagged.columns if c != "reason"]
+    (tagged.selectExpr(*columns, "coalesce(reason, 'ok') AS reason")
+     .write.mode("errorifexists").partitionBy("reason").parquet(out_dir))
     return out_dir
 
 
