@@ -44,7 +44,12 @@ def new_run_id() -> str:
 
 
 class LoadStore:
-    """The stored online tables of one folder."""
+    """The stored online tables of one folder.
+
+    One writer at a time: runs are serialised by whoever schedules them (a
+    batch job or a single streaming query); readers may run at any time and
+    see only committed runs.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
@@ -151,6 +156,7 @@ class LoadStore:
         return None if table is None else table.drop("run")
 
     def quarantine(self) -> DataFrame | None:
+        """Bad lines of every committed run, with their reason."""
         table = self._committed("quarantine")
         return None if table is None else table.drop("run")
 

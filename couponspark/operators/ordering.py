@@ -41,7 +41,12 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Numbers all rows 1..N in a total `order`, distributed (no single-partition window)."""
+    """Numbers all rows 1..N in a total `order`, distributed (no single-partition window).
+
+    The positioned rows are cached because the offset table and the final
+    join both read them. `order` must be total (end with a unique key): then
+    a recomputed partition, after a lost executor, sorts to the same positions.
+    """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     positioned = keep(
