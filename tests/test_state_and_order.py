@@ -135,3 +135,17 @@ def test_scoring_stream_restart_scores_each_receipt_once(spark, scratch, odd):
     b.write.mode("append").parquet(landing)
     so.run_to_end(sl.start_scoring(sl.scoring_stream(spark, landing), model, history, out, checkpoint))
     assert sl.scored_rows(spark, out).count() == raw.count()
+
+
+def test_stream_job_resumes_from_its_folder(spark, scratch, sf0001):
+    from couponspark.plans import streams
+
+    raw = logs.read_table(spark, sf0001, "online_log")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    early, late = raw.randomSplit([0.6, 0.4], seed=5)
+    early.write.parquet(landing)
+    streams.merchant_consumption_stream(spark, landing, out)
+    late.write.mode("append").parquet(landing)
+    table = streams.merchant_consumption_stream(spark, landing, out)
+    batch = on.merchant_consumption(logs.normalize_online(raw))
+    assert sorted(map(tuple, table.current().collect())) == sorted(map(tuple, batch.collect()))
