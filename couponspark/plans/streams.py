@@ -54,7 +54,7 @@ def daily_redemption_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     query = so.start_appending(daily, f"{out_dir}/result", f"{out_dir}/checkpoint", available_now)
     if available_now:
         so.run_to_end(query)
-    return spark.read.schema(so.DAILY_OUTPUT).parquet(f"{out_dir}/result")
+    return so.daily_totals(spark.read.schema(so.DAILY_PARTIAL).parquet(f"{out_dir}/result"))
 
 
 def line_loading_stream(spark: SparkSession, landing_dir: str, out_dir: str,

@@ -107,53 +107,78 @@ def run_to_end(query: StreamingQuery) -> None:
 
 DAY_MS = 86_400_000
 
-DAILY_OUTPUT = "event_day date, redemptions long, closed_at timestamp"
-DAILY_STATE = "redemptions long, closed boolean"
+DAILY_PARTIAL = "event_day date, salt int, redemptions long, closed_at timestamp"
+DAILY_STATE = "redemptions long"
 
 
 def _close_days(allowance_ms: int):
     def update(key, batches, state: GroupState):
-        (day,) = key
-        if state.hasTimedOut:
-            redemptions, _ = state.get
-            state.update((redemptions, True))
-            closed_at = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-            yield pd.DataFrame({"event_day": [day], "redemptions": [redemptions], "closed_at": [closed_at]})
-            return
-        current, closed = state.get if state.exists else (0, False)
-        if closed:
-            # The day has already been reported; later arrivals are dropped.
+        day, salt = key
+        close_ms = int(pd.Timestamp(day).value // 1_000_000) + DAY_MS + allowance_ms
+        watermark_ms = state.getCurrentWatermarkMs()
+        if state.hasTimedOut or watermark_ms > close_ms:
+            # The day has closed: rows arriving now are dropped, and a count not
+            # yet reported is reported and forgotten.
             for _ in batches:
                 pass
+            if state.exists:
+                (redemptions,) = state.get
+                state.remove()
+                yield pd.DataFrame({"event_day": [day], "salt": [salt], "redemptions": [redemptions],
+                                    "closed_at": [pd.Timestamp(watermark_ms, unit="ms")]})
             return
+        current = state.get[0] if state.exists else 0
+        clock = pd.Timestamp(watermark_ms, unit="ms")
         for pdf in batches:
-            current += len(pdf)
-        state.update((current, False))
-        day_end_ms = int(pd.Timestamp(day).value // 1_000_000) + DAY_MS
-        state.setTimeoutTimestamp(max(day_end_ms + allowance_ms, state.getCurrentWatermarkMs() + 1))
+            arrived = pdf["ingested_at"]
+            if arrived.dt.tz is not None:
+                arrived = arrived.dt.tz_convert("UTC").dt.tz_localize(None)
+            current += int((arrived > clock).sum())
+        state.update((current,))
+        state.setTimeoutTimestamp(max(close_ms, watermark_ms + 1))
 
     return update
 
 
 def daily_redemptions_with_watermark(stream: DataFrame, allowance_days: int = 7,
-                                     arrival_jitter: str = "1 hour") -> DataFrame:
+                                     arrival_jitter: str = "1 hour", salts: int = 32) -> DataFrame:
     """Per event day (use date), online redemptions, emitted once when the day closes.
 
-    The watermark follows arrival time (`ingested_at`, less a small jitter for
-    files landing slightly out of order). A day closes once the watermark
-    passes the end of the day plus `allowance_days`; redemptions of a closed
-    day that arrive later are dropped. State holds one small row per event
-    day, so it is bounded by the calendar, not by the data.
+    The watermark follows the arrival time of every record (`ingested_at`,
+    less a small jitter for files landing slightly out of order); records
+    whose arrival stamp is at or behind the watermark (or missing) are
+    dropped. A day closes once the watermark passes the end of the day plus
+    `allowance_days`; its redemptions are then reported and any that arrive
+    later are dropped.
+
+    The state key is (event day, salt), the salt a hash of the record, so one
+    busy day is counted by `salts` groups in parallel instead of one task.
+    Each group reports its own partial count when the day closes; `daily_totals`
+    adds them up. State holds one small row per open (day, salt) and is removed
+    when the day closes.
     """
-    redemptions = stream.filter(POSITIVE).selectExpr("date_used AS event_day", "ingested_at")
-    return (
-        redemptions.withWatermark("ingested_at", arrival_jitter)
-        .groupBy("event_day")
-        .applyInPandasWithState(
-            _close_days(allowance_days * DAY_MS), DAILY_OUTPUT, DAILY_STATE, "append",
-            GroupStateTimeout.EventTimeTimeout,
+    redemptions = (
+        stream.withWatermark("ingested_at", arrival_jitter)
+        # One predicate that names the arrival column stays above the watermark,
+        # so every arriving record moves the clock, not only redemptions.
+        .filter(f"if(ingested_at IS NULL, false, {POSITIVE})")
+        .selectExpr(
+            "date_used AS event_day",
+            f"CAST(pmod(xxhash64(user_id, merchant_id, coupon_id, date_used, ingested_at), {salts}) AS INT) AS salt",
+            "ingested_at",
         )
     )
+    return redemptions.groupBy("event_day", "salt").applyInPandasWithState(
+        _close_days(allowance_days * DAY_MS), DAILY_PARTIAL, DAILY_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def daily_totals(partials: DataFrame) -> DataFrame:
+    """One row per closed day from the per-salt partial counts."""
+    return partials.groupBy("event_day").agg(*exprs(
+        redemptions="CAST(sum(redemptions) AS BIGINT)", closed_at="max(closed_at)",
+    ))
 
 
 def start_appending(frame: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

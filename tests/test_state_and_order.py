@@ -149,3 +149,79 @@ def test_stream_job_resumes_from_its_folder(spark, scratch, sf0001):
     table = streams.merchant_consumption_stream(spark, landing, out)
     batch = on.merchant_consumption(logs.normalize_online(raw))
     assert sorted(map(tuple, table.current().collect())) == sorted(map(tuple, batch.collect()))
+
+
+def _closed_days_by_rule(files, jitter_ms, allowance_ms):
+    """The watermark rule applied file by file in plain Python."""
+    day_ms = 86_400_000
+    watermark, counts, reported = 0, {}, {}
+    for rows in files:
+        for day in sorted(counts):
+            if watermark > day + day_ms + allowance_ms:
+                reported[day] = (counts.pop(day), watermark)
+        for day, arrived in rows:
+            if day is None or arrived <= watermark or watermark > day + day_ms + allowance_ms:
+                continue
+            counts[day] = counts.get(day, 0) + 1
+        watermark = max(watermark, max(a for _, a in rows) - jitter_ms)
+    return reported
+
+
+def test_watermarked_days_follow_the_rule(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from couponspark.plans import streams
+    from couponspark.sources import schemas
+
+    def at(day, hour=0):
+        return dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day - 1, hours=hour)
+
+    # Made-up online records, one list per landed file: (use day or None, arrival).
+    files = [
+        [("20160101", at(1, 10)), ("20160101", at(1, 10)), (None, at(1, 10)), ("20160105", at(1, 10))],
+        [("20160101", at(8, 12)), ("20160110", at(8, 12))],
+        [(None, at(12))],
+        # Late for a closed day, a day never seen but long closed, and an arrival behind the clock.
+        [("20160101", at(12, 1)), ("20151220", at(12, 1)), ("20160110", at(11, 22))],
+        [(None, at(25))],
+        [(None, at(25, 1))],
+    ]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    arrow_schema = pa.schema([
+        ("user_id", pa.int64()), ("merchant_id", pa.int64()), ("action", pa.int32()), ("coupon_id", pa.string()),
+        ("discount_rate", pa.string()), ("date_received", pa.string()), ("date_used", pa.string()),
+        ("ingested_at", pa.timestamp("us", tz="UTC")),
+    ])
+    for i, rows in enumerate(files):
+        records = [(7, 3, 1, "c1" if used else "null", "null", "20160101", used or "null", arrived)
+                   for used, arrived in rows]
+        path = os.path.join(landing, f"file{i}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in records], arrow_schema), path)
+        # Landing order is modification order.
+        os.utime(path, (1_500_000_000 + i, 1_500_000_000 + i))
+    assert spark.read.schema(schemas.RAW_ONLINE).parquet(landing).count() == sum(map(len, files))
+
+    def ms(t):
+        return int(t.timestamp() * 1000)
+
+    def day_ms(text):
+        return ms(dt.datetime.strptime(text, "%Y%m%d").replace(tzinfo=dt.timezone.utc))
+
+    by_rule = _closed_days_by_rule(
+        [[(None if d is None else day_ms(d), ms(a)) for d, a in rows] for rows in files],
+        3_600_000, 7 * 86_400_000,
+    )
+    daily = streams.daily_redemption_stream(spark, landing, os.path.join(scratch, "job"))
+    got = {
+        day_ms(r.event_day.strftime("%Y%m%d")): (r.redemptions, ms(r.closed_at.replace(tzinfo=dt.timezone.utc)))
+        for r in daily.collect()
+    }
+    assert {d: c for d, (c, _) in by_rule.items()} == {
+        day_ms("20160101"): 3, day_ms("20160105"): 1, day_ms("20160110"): 1,
+    }
+    assert {d: c for d, (c, _) in got.items()} == {d: c for d, (c, _) in by_rule.items()}
+    assert got == by_rule
