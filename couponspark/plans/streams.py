@@ -3,7 +3,9 @@
 With `available_now=True` a job reads everything that has landed, in
 batches, and stops; with `False` it keeps running and picks up new files.
 Each job keeps its progress under `<out_dir>/checkpoint`, so starting it
-again with the same `out_dir` resumes where it stopped.
+again with the same `out_dir` resumes where it stopped. Counting jobs run
+with `available_now=True` fold their finished batches into a snapshot at the
+end, so later reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ def _count(spark, landing_dir, out_dir, table_of, partials, files_per_batch, ava
     )
     if available_now:
         so.run_to_end(query)
+        table.compact()
     return table
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -56,7 +58,15 @@ def hourly_arrival_partials(batch: DataFrame) -> DataFrame:
 
 
 class CountTable:
-    """A count table kept as per-batch partial counts under one folder."""
+    """A count table kept as per-batch partial counts under one folder.
+
+    `compact` folds every finished batch into a snapshot beside the table
+    (`<path>.compacted/through=<batch id>`); readers then take the latest
+    snapshot plus the batches after it, so reads stay short on a stream that
+    has run for many batches. The newest batch is never folded in, because a
+    restart may still replay it. Nothing is deleted: older batch folders stay
+    and are simply skipped.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], values: list[str]):
         self.spark = spark
@@ -70,10 +80,42 @@ class CountTable:
 
         return write_batch
 
+    def _snapshot(self) -> tuple[DataFrame | None, int]:
+        try:
+            snapshots = self.spark.read.parquet(f"{self.path}.compacted")
+        except AnalysisException:
+            return None, -1
+        through = snapshots.agg(F.max("through")).first()[0]
+        if through is None:
+            return None, -1
+        return snapshots.filter(F.col("through") == through).drop("through"), through
+
+    def _totals(self, through: int | None = None) -> DataFrame:
+        base, base_through = self._snapshot()
+        batches = self.spark.read.parquet(self.path).filter(F.col("batch_id") > base_through)
+        if through is not None:
+            batches = batches.filter(F.col("batch_id") <= through)
+        stored = batches.drop("batch_id")
+        if base is not None:
+            stored = stored.unionByName(base)
+        return stored.groupBy(*self.keys).agg(*exprs(**{v: f"CAST(sum({v}) AS BIGINT)" for v in self.values}))
+
     def current(self) -> DataFrame:
         """Totals over every batch written so far."""
-        stored = self.spark.read.parquet(self.path)
-        return stored.groupBy(*self.keys).agg(*exprs(**{v: f"CAST(sum({v}) AS BIGINT)" for v in self.values}))
+        return self._totals()
+
+    def compact(self) -> int | None:
+        """Folds all batches but the newest into a new snapshot; returns its last batch id."""
+        try:
+            newest = self.spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
+        except AnalysisException:
+            return None
+        _, base_through = self._snapshot()
+        if newest is None or newest - 1 <= base_through:
+            return None
+        through = newest - 1
+        self._totals(through).write.mode("overwrite").parquet(f"{self.path}.compacted/through={through}")
+        return through
 
 
 def start_counting(stream: DataFrame, table: CountTable, partials: Callable[[DataFrame], DataFrame],

@@ -225,3 +225,25 @@ def test_watermarked_days_follow_the_rule(spark, scratch):
     }
     assert {d: c for d, (c, _) in got.items()} == {d: c for d, (c, _) in by_rule.items()}
     assert got == by_rule
+
+
+def test_compacted_count_table_keeps_the_same_totals(spark, scratch, sf0001):
+    raw = logs.read_table(spark, sf0001, "online_log")
+    landing = os.path.join(scratch, "landing")
+    parts = raw.randomSplit([0.3, 0.3, 0.4], seed=11)
+    table = so.merchant_class_table(spark, os.path.join(scratch, "result"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    want = sorted(map(tuple, on.merchant_consumption(logs.normalize_online(raw)).collect()))
+    # Nothing has been written yet.
+    assert table.compact() is None
+    for i, part in enumerate(parts):
+        part.repartition(3).write.mode("append").parquet(landing)
+        so.run_to_end(so.start_counting(so.online_stream(spark, landing), table, so.merchant_class_partials,
+                                        checkpoint))
+        through = table.compact()
+        assert through is not None
+        if i < len(parts) - 1:
+            # A second compaction with no new batch has nothing to fold.
+            assert table.compact() is None
+    assert os.path.isdir(os.path.join(scratch, "result.compacted", f"through={through}"))
+    assert sorted(map(tuple, table.current().collect())) == want
