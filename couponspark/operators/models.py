@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couponspark.functions.columns import exprs
 from couponspark.operators.features import FEATURES
 
 SEED = 42
@@ -112,6 +113,27 @@ def roc_auc(model: PipelineModel, validation: DataFrame) -> float:
     return roc_auc_of(model.transform(validation))
 
 
+def calibration_bins(scored: DataFrame, bins: int = 10, score: str = "probability",
+                     label: str = "label") -> DataFrame:
+    """Scored rows in `bins` equal-width probability bins, with the observed positive share.
+
+    A well calibrated model has `mean_probability` close to `observed_rate` in
+    every bin. Bin b holds scores in [b/bins, (b+1)/bins); a score of 1.0 falls
+    in the last bin. Only bins that hold rows are listed. At most `bins` groups
+    exist, so the aggregate is combined inside each task before its shuffle.
+    """
+    binned = scored.selectExpr(
+        f"least(CAST(floor({score} * {bins}) AS INT), {bins - 1}) AS bin", f"{score} AS score", f"{label} AS label",
+    )
+    return binned.groupBy("bin").agg(*exprs(
+        lower=f"CAST(bin AS DOUBLE) / {bins}",
+        upper=f"CAST(bin + 1 AS DOUBLE) / {bins}",
+        receipts="count(1)",
+        mean_probability="avg(score)",
+        observed_rate="avg(CAST(label AS DOUBLE))",
+    ))
+
+
 def feature_importances(model: PipelineModel, features=FEATURES) -> list[tuple[str, int, float]]:
     """(feature, position, importance) of the fitted tree ensemble."""
     weights = model.stages[-1].featureImportances.toArray()

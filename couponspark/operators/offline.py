@@ -107,6 +107,32 @@ def user_redemption_profile(offline: DataFrame) -> DataFrame:
     )
 
 
+def user_coupon_reuse(offline: DataFrame) -> DataFrame:
+    """Per user: coupons received, those received more than once, and how often they were used.
+
+    Receipts are first counted per (user, coupon), then per user, so a busy
+    user's coupons are spread over the first shuffle and the second one sees a
+    single row per (user, coupon). `repeated_rate` is the share of receipts of
+    repeated coupons that were used; `single_rate` the same for coupons
+    received once (NULL when the user has none of that kind).
+    """
+    per_coupon = offline.filter(COUPON).groupBy("user_id", "coupon_id").agg(*exprs(
+        receipts="count(1)", used=f"count_if({USED})",
+    ))
+    per_user = per_coupon.groupBy("user_id").agg(*exprs(
+        coupons="count(1)",
+        repeated_coupons="count_if(receipts > 1)",
+        repeated_receipts="CAST(coalesce(sum(CASE WHEN receipts > 1 THEN receipts END), 0) AS BIGINT)",
+        repeated_used="CAST(coalesce(sum(CASE WHEN receipts > 1 THEN used END), 0) AS BIGINT)",
+        single_used="count_if(receipts = 1 AND used = 1)",
+    ))
+    return per_user.selectExpr(
+        "*",
+        f"{ratio_sql('repeated_used', 'repeated_receipts')} AS repeated_rate",
+        f"{ratio_sql('single_used', 'coupons - repeated_coupons')} AS single_rate",
+    )
+
+
 def redemption_delays(offline: DataFrame) -> DataFrame:
     """delay_days (use minus receipt, may be negative) of coupon rows with both dates known."""
     return offline.filter(f"{COUPON} AND date_received IS NOT NULL AND {USED}").selectExpr(
@@ -253,6 +279,18 @@ USER_REDEMPTION_PROFILE_SQL = f"""WITH {q.OFFLINE}, p AS (
   FROM offline GROUP BY user_id)
 SELECT *, {q.ratio('redeemed_15d', 'receipts')} AS rate FROM p"""
 
+USER_COUPON_REUSE_SQL = f"""WITH {q.OFFLINE}, c AS (
+  SELECT user_id, coupon_id, count(*) AS receipts, {q.cnt('date_used IS NOT NULL')} AS used
+  FROM offline WHERE coupon_id IS NOT NULL GROUP BY user_id, coupon_id),
+u AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS coupons, {q.cnt('receipts > 1')} AS repeated_coupons,
+         CAST(coalesce(sum(receipts) FILTER (WHERE receipts > 1), 0) AS BIGINT) AS repeated_receipts,
+         CAST(coalesce(sum(used) FILTER (WHERE receipts > 1), 0) AS BIGINT) AS repeated_used,
+         {q.cnt('receipts = 1 AND used = 1')} AS single_used
+  FROM c GROUP BY user_id)
+SELECT *, {q.ratio('repeated_used', 'repeated_receipts')} AS repeated_rate,
+       {q.ratio('single_used', 'coupons - repeated_coupons')} AS single_rate FROM u"""
+
 REDEMPTION_DELAY_HISTOGRAM_SQL = f"""WITH {q.OFFLINE}, h AS (
   SELECT CAST(date_used - date_received AS INTEGER) AS delay_days, CAST(count(*) AS BIGINT) AS redemptions
   FROM offline WHERE coupon_id IS NOT NULL AND date_received IS NOT NULL AND date_used IS NOT NULL

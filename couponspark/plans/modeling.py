@@ -222,6 +222,13 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation receipts in ten probability bins: mean forest probability against observed redemption share."""
+    prep = prepared(spark, tables_dir)
+    scored = md.predict(fitted(spark, tables_dir, "random_forest"), prep.validation)
+    return md.calibration_bins(scored)
+
+
 def score_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability of every scoring receipt from the forest."""
     model = fitted(spark, tables_dir, "random_forest")

@@ -109,6 +109,11 @@ def user_redemption_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return off.user_redemption_profile(logs.offline_log(spark, tables_dir))
 
 
+def user_coupon_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: coupons received, coupons received more than once, and use rates of each kind."""
+    return off.user_coupon_reuse(logs.offline_log(spark, tables_dir))
+
+
 def redemption_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline redemptions per delay in days, with the cumulative share."""
     return off.redemption_delay_histogram(logs.offline_log(spark, tables_dir))

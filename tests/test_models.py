@@ -67,3 +67,32 @@ def test_separable_data_is_learned(spark):
     df = spark.createDataFrame(rows, "a double, b double, label int")
     model = md.fit(md.logistic_regression(), df, features=("a", "b"))
     assert md.roc_auc_of(model.transform(df)) == pytest.approx(1.0)
+
+
+def test_calibration_bins_match_brute_force(spark):
+    import math
+
+    # Made-up scores, including both ends of the range and bin edges.
+    rows = [(0.0, 0), (0.05, 1), (0.1, 0), (0.1, 1), (0.3, 1), (0.35, 0), (0.5, 1), (0.5, 1),
+            (0.999, 1), (1.0, 1), (1.0, 0), (0.7, 0)]
+    scored = spark.createDataFrame(rows, "probability double, label int")
+    want = {}
+    for p, y in rows:
+        b = min(math.floor(p * 10), 9)
+        want.setdefault(b, []).append((p, y))
+    got = {r.bin: r for r in md.calibration_bins(scored).collect()}
+    assert set(got) == set(want)
+    for b, members in want.items():
+        r = got[b]
+        assert (r.lower, r.upper, r.receipts) == (b / 10, (b + 1) / 10, len(members))
+        assert r.mean_probability == pytest.approx(sum(p for p, _ in members) / len(members))
+        assert r.observed_rate == pytest.approx(sum(y for _, y in members) / len(members))
+
+
+def test_model_calibration_covers_every_validation_receipt(spark, odd):
+    bins = M.model_calibration(spark, odd).collect()
+    report = M.validation_report(spark, odd)
+    assert sum(r.receipts for r in bins) == report.count()
+    positives = report.filter("label = 1").count()
+    assert sum(r.observed_rate * r.receipts for r in bins) == pytest.approx(positives)
+    assert all(r.lower <= r.mean_probability <= r.upper for r in bins)

@@ -26,6 +26,7 @@ CASES = [
     (R.offline_merchant_profile, off.OFFLINE_MERCHANT_PROFILE_SQL),
     (R.coupon_profile, off.COUPON_PROFILE_SQL),
     (R.user_redemption_profile, off.USER_REDEMPTION_PROFILE_SQL),
+    (R.user_coupon_reuse, off.USER_COUPON_REUSE_SQL),
     (R.redemption_delay_histogram, off.REDEMPTION_DELAY_HISTOGRAM_SQL),
     (R.daily_offline_activity, off.DAILY_OFFLINE_ACTIVITY_SQL),
     (R.discount_term_redemption, off.DISCOUNT_TERM_REDEMPTION_SQL),
