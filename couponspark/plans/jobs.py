@@ -16,7 +16,7 @@ from couponspark.functions.columns import day_text, ratio_half_up
 from couponspark.operators import offline as off
 from couponspark.operators import online as on
 from couponspark.operators import quality
-from couponspark.operators.incremental import LoadStore
+from couponspark.operators.incremental import LoadStore, new_run_id
 from couponspark.operators.models import predict, roc_auc
 from couponspark.operators.ordering import global_rank
 from couponspark.plans import modeling
@@ -102,7 +102,7 @@ def sql_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_redemption_prediction(spark: SparkSession, tables_dir: str, out_path: str) -> float:
     """Fits (or reuses) the forest on the training split, reports validation AUC and
-    writes one headerless predictions file, replacing an earlier one."""
+    writes one headerless predictions file to `out_path`, which must not exist yet."""
     prep = modeling.prepared(spark, tables_dir)
     model = modeling.fitted(spark, tables_dir, "random_forest")
     auc = roc_auc(model, prep.validation)
@@ -145,23 +145,30 @@ def merchant_consumption_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     return store.counts()
 
 
-def refresh_merchant_ranking(store: LoadStore, new_lines: DataFrame, ranking_path: str) -> DataFrame:
-    """Merges only unseen files into the stored counts and rewrites the ranking in rank order."""
-    store.apply_lines(new_lines)
+RANKING_SCHEMA = "rank int, merchant_id bigint, pos_ratio double, pos_count bigint, total_count bigint"
+
+
+def refresh_merchant_ranking(store: LoadStore, new_lines: DataFrame, rankings_dir: str) -> str:
+    """Merges only unseen files into the stored counts and writes the ranking in rank order.
+
+    Each refresh writes a new folder `<rankings_dir>/refresh=<run>`, named so
+    that later refreshes sort after earlier ones, and returns its path; earlier
+    rankings are kept for comparison.
+    """
+    run = store.apply_lines(new_lines) or new_run_id()
     ranking = global_rank(on.merchant_positive_ratio(store.counts()), on.ratio_order())
-    ranking.orderBy("rank").write.mode("overwrite").option("header", True).csv(ranking_path)
-    return ranking
+    path = f"{rankings_dir.rstrip('/')}/refresh={run}"
+    ranking.orderBy("rank").write.option("header", True).csv(path)
+    return path
 
 
 def incremental_merchant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "merchant-ranking")
     store = LoadStore(spark, f"{root}/store")
     store.initialize_counts(on.merchant_consumption(logs.online_log(spark, tables_dir)))
-    ranking_path = f"{root}/ranking"
-    refresh_merchant_ranking(store, logs.read_table(spark, tables_dir, "online_lines"), ranking_path)
-    return spark.read.schema(
-        "rank int, merchant_id bigint, pos_ratio double, pos_count bigint, total_count bigint"
-    ).option("header", True).csv(ranking_path)
+    ranking_path = refresh_merchant_ranking(store, logs.read_table(spark, tables_dir, "online_lines"),
+                                            f"{root}/rankings")
+    return spark.read.schema(RANKING_SCHEMA).option("header", True).csv(ranking_path)
 
 
 # Quality

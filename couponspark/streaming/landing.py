@@ -10,6 +10,7 @@ from couponspark.operators.models import predict
 from couponspark.operators.features import History, feature_table
 from couponspark.sources import schemas
 from couponspark.sources.logs import normalize_scoring
+from couponspark.streaming.batches import BatchFolders
 
 
 def lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -58,13 +59,14 @@ def start_scoring(stream: DataFrame, model, history: History, out_path: str, che
     """Scores each batch of receipts with a model and history fitted beforehand.
 
     Model and history are built once, outside the stream; each batch joins
-    the cached history and writes its scores into its own batch folder, so
-    a replayed batch replaces its earlier output instead of adding to it.
+    the cached history and commits its scores under its batch id
+    (`BatchFolders`), so a replayed batch is read once, not twice.
     """
+    folders = BatchFolders(stream.sparkSession, out_path)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scored = predict(model, feature_table(batch, history, with_label=False))
-        scored.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        folders.write(scored.select(*SCORED_COLUMNS), batch_id)
 
     writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -72,4 +74,8 @@ def start_scoring(stream: DataFrame, model, history: History, out_path: str, che
 
 
 def scored_rows(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*SCORED_COLUMNS)
+    """Scores of every committed batch."""
+    rows = BatchFolders(spark, out_path).rows()
+    if rows is None:
+        return spark.createDataFrame([], "user_id bigint, coupon_id string, date_received date, probability double")
+    return rows.select(*SCORED_COLUMNS)

@@ -1,13 +1,13 @@
 """Streaming jobs over online records landing as Parquet files.
 
 Counting streams keep no aggregation state in Spark. Each micro-batch
-aggregates its own rows and writes the partial counts into a folder named by
-its batch id, replacing whatever an earlier attempt of the same batch wrote;
-the file source's checkpoint records which files each batch read. After a
-stop and restart a batch is either replayed into the same folder or never
-ran, so no row is counted twice and none is missed. The current result is
-the sum of all batch folders, which grows with the number of batches only,
-never with the number of rows.
+aggregates its own rows and commits the partial counts under its batch id
+(`BatchFolders`); the file source's checkpoint records which files each batch
+read. After a stop and restart a batch is either replayed, and readers still
+take only one committed attempt of it, or it never ran, so no row is counted
+twice and none is missed. The current result is the sum of the latest
+snapshot and the batches after it, which grows with the number of keys and
+batches, never with the number of rows.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from couponspark.functions.columns import FIXED_DEAL, exprs
 from couponspark.sources import schemas
 from couponspark.sources.logs import normalize_online
+from couponspark.streaming.batches import BatchFolders
 
 
 def online_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -60,12 +59,13 @@ def hourly_arrival_partials(batch: DataFrame) -> DataFrame:
 class CountTable:
     """A count table kept as per-batch partial counts under one folder.
 
-    `compact` folds every finished batch into a snapshot beside the table
-    (`<path>.compacted/through=<batch id>`); readers then take the latest
-    snapshot plus the batches after it, so reads stay short on a stream that
-    has run for many batches. The newest batch is never folded in, because a
-    restart may still replay it. Nothing is deleted: older batch folders stay
-    and are simply skipped.
+    Batches are committed through `BatchFolders`. `compact` folds every
+    committed batch but the newest into a snapshot beside the table
+    (`<path>.compacted`, committed the same way); readers then take the
+    latest snapshot plus the batches after it, so reads stay short on a
+    stream that has run for many batches. The newest batch is left out
+    because a restart may still replay it. Nothing is deleted: older batch
+    folders stay and are simply skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], values: list[str]):
@@ -73,48 +73,40 @@ class CountTable:
         self.path = path.rstrip("/")
         self.keys = keys
         self.values = values
+        self.batches = BatchFolders(spark, self.path)
+        self.snapshots = BatchFolders(spark, f"{self.path}.compacted")
 
     def writer(self, partials: Callable[[DataFrame], DataFrame]):
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            partials(batch).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+            self.batches.write(partials(batch), batch_id)
 
         return write_batch
 
-    def _snapshot(self) -> tuple[DataFrame | None, int]:
-        try:
-            snapshots = self.spark.read.parquet(f"{self.path}.compacted")
-        except AnalysisException:
-            return None, -1
-        through = snapshots.agg(F.max("through")).first()[0]
-        if through is None:
-            return None, -1
-        return snapshots.filter(F.col("through") == through).drop("through"), through
-
     def _totals(self, through: int | None = None) -> DataFrame:
-        base, base_through = self._snapshot()
-        batches = self.spark.read.parquet(self.path).filter(F.col("batch_id") > base_through)
-        if through is not None:
-            batches = batches.filter(F.col("batch_id") <= through)
-        stored = batches.drop("batch_id")
-        if base is not None:
-            stored = stored.unionByName(base)
+        base_through = self.snapshots.newest()
+        if base_through is None:
+            base_through = -1
+        stored = self.batches.rows(after=base_through, through=through)
+        if stored is None:
+            raise LookupError(f"no committed batch under {self.path}")
+        stored = stored.drop("batch_id")
+        if base_through >= 0:
+            stored = stored.unionByName(self.snapshots.rows(after=base_through - 1, through=base_through).drop("batch_id"))
         return stored.groupBy(*self.keys).agg(*exprs(**{v: f"CAST(sum({v}) AS BIGINT)" for v in self.values}))
 
     def current(self) -> DataFrame:
-        """Totals over every batch written so far."""
+        """Totals over every batch committed so far."""
         return self._totals()
 
     def compact(self) -> int | None:
-        """Folds all batches but the newest into a new snapshot; returns its last batch id."""
-        try:
-            newest = self.spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
-        except AnalysisException:
-            return None
-        _, base_through = self._snapshot()
+        """Folds all committed batches but the newest into a new snapshot; returns its last batch id."""
+        newest = self.batches.newest()
+        base_through = self.snapshots.newest()
+        base_through = -1 if base_through is None else base_through
         if newest is None or newest - 1 <= base_through:
             return None
         through = newest - 1
-        self._totals(through).write.mode("overwrite").parquet(f"{self.path}.compacted/through={through}")
+        self.snapshots.write(self._totals(through), through)
         return through
 
 

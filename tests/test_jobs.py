@@ -41,10 +41,12 @@ def test_sql_reports_files(spark, scratch, sf0001):
         jobs.run_sql_reports(spark, logs.read_table(spark, sf0001, "offline_log"), merchants, out)
 
 
-def test_predictions_file_is_replaced(spark, scratch, sf0001):
+def test_predictions_file_is_single_and_never_replaced(spark, scratch, sf0001):
     out = os.path.join(scratch, "predictions")
     jobs.run_redemption_prediction(spark, sf0001, out)
-    jobs.run_redemption_prediction(spark, sf0001, out)
+    # A second run into the same folder is refused and leaves the first file as it was.
+    with pytest.raises(Exception):
+        jobs.run_redemption_prediction(spark, sf0001, out)
     assert len(_parts(out)) == 1
     back = spark.read.schema("user_id bigint, coupon_id string, date_received string, probability double").csv(out)
     assert back.count() == logs.read_table(spark, sf0001, "scoring_receipts").count()

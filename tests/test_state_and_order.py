@@ -245,5 +245,25 @@ def test_compacted_count_table_keeps_the_same_totals(spark, scratch, sf0001):
         if i < len(parts) - 1:
             # A second compaction with no new batch has nothing to fold.
             assert table.compact() is None
-    assert os.path.isdir(os.path.join(scratch, "result.compacted", f"through={through}"))
+    assert table.snapshots.newest() == through
     assert sorted(map(tuple, table.current().collect())) == want
+
+
+def test_batch_folders_read_one_committed_attempt_per_batch(spark, scratch):
+    from couponspark.streaming.batches import BatchFolders
+
+    folders = BatchFolders(spark, os.path.join(scratch, "out"))
+    assert folders.rows() is None and folders.newest() is None
+    first = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
+    second = spark.createDataFrame([(3, "z")], "k long, v string")
+    folders.write(first, 0)
+    # A restart replays batch 0: both attempts are committed, one is read.
+    folders.write(first, 0)
+    folders.write(second, 1)
+    # An attempt that stopped before its commit row is never read.
+    second.write.parquet(os.path.join(scratch, "out", "batch_id=2", "attempt=aunfinished"))
+    assert folders.newest() == 1
+    got = sorted((r.batch_id, r.k, r.v) for r in folders.rows().collect())
+    assert got == [(0, 1, "x"), (0, 2, "y"), (1, 3, "z")]
+    assert sorted((r.batch_id, r.k) for r in folders.rows(after=0).collect()) == [(1, 3)]
+    assert sorted((r.batch_id, r.k) for r in folders.rows(through=0).collect()) == [(0, 1), (0, 2)]
