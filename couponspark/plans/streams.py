@@ -51,9 +51,13 @@ def hourly_arrival_stream(spark: SparkSession, landing_dir: str, out_dir: str, f
 
 
 def daily_redemption_stream(spark: SparkSession, landing_dir: str, out_dir: str, allowance_days: int = 7,
-                            available_now: bool = True) -> DataFrame:
-    """Per use day, online redemptions reported once the day closes on arrival time."""
-    daily = so.daily_redemptions_with_watermark(so.online_stream(spark, landing_dir, 1), allowance_days)
+                            files_per_batch: int = 4, available_now: bool = True) -> DataFrame:
+    """Per use day, online redemptions reported once the day closes on arrival time.
+
+    The watermark moves once per micro-batch, so `files_per_batch` sets how
+    finely the clock advances as well as how much each batch reads.
+    """
+    daily = so.daily_redemptions_with_watermark(so.online_stream(spark, landing_dir, files_per_batch), allowance_days)
     query = so.start_appending(daily, f"{out_dir}/result", f"{out_dir}/checkpoint", available_now)
     if available_now:
         so.run_to_end(query)

@@ -215,7 +215,7 @@ def test_watermarked_days_follow_the_rule(spark, scratch):
         [[(None if d is None else day_ms(d), ms(a)) for d, a in rows] for rows in files],
         3_600_000, 7 * 86_400_000,
     )
-    daily = streams.daily_redemption_stream(spark, landing, os.path.join(scratch, "job"))
+    daily = streams.daily_redemption_stream(spark, landing, os.path.join(scratch, "job"), files_per_batch=1)
     got = {
         day_ms(r.event_day.strftime("%Y%m%d")): (r.redemptions, ms(r.closed_at.replace(tzinfo=dt.timezone.utc)))
         for r in daily.collect()
