@@ -83,7 +83,9 @@ class LoadStore:
         if not self._exists(name):
             return None
         table = self.spark.read.parquet(self._path(name))
-        return table.join(F.broadcast(self.committed_runs()), "run", "left_semi")
+        # One row per committed run: small, but it grows with the store's age, so the
+        # planner decides on broadcasting it from its measured size.
+        return table.join(self.committed_runs(), "run", "left_semi")
 
     # merchant counts
     def _bucket(self):
