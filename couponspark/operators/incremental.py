@@ -6,8 +6,9 @@ Two stored tables live under one folder:
   writes count only once its ledger rows exist, so a run that stops half way
   leaves nothing visible and the next run redoes it.
 * `counts`: per-merchant class counts, hash-bucketed by merchant. A run
-  rewrites only the buckets its new records touch, into a folder of its own;
-  readers take, per bucket, the latest committed run that wrote it.
+  rewrites only the buckets its new records touch, into a folder of its own,
+  and lists them in `manifest`; readers take, per bucket, the latest
+  committed run that wrote it.
 
 Good records and quarantined lines of each run are kept beside them, under
 `records` and `quarantine`, committed by the same ledger rows.
@@ -92,18 +93,34 @@ class LoadStore:
         return F.pmod(F.xxhash64("merchant_id"), F.lit(self.buckets)).cast("int")
 
     def counts(self) -> DataFrame:
-        """The current per-merchant counts."""
-        stored = self._committed("counts")
-        if stored is None:
-            return self.spark.createDataFrame([], "merchant_id bigint, neg_count bigint, norm_count bigint, pos_count bigint")
-        # One row per bucket: bounded by the bucket count.
-        latest = stored.select("bucket", "run").distinct().groupBy("bucket").agg(F.max("run").alias("run"))
-        return stored.join(F.broadcast(latest), ["bucket", "run"], "left_semi").select(*COUNT_COLUMNS)
+        """The current per-merchant counts.
+
+        Each run records the buckets it wrote in a small manifest, committed
+        with the run. The latest committed run of each bucket comes from the
+        manifests (at most `buckets` rows), and only those bucket folders are
+        opened, however many runs the store has seen.
+        """
+        return self._latest().select(*COUNT_COLUMNS)
+
+    def _latest(self) -> DataFrame:
+        """The latest committed folder of every bucket, with `bucket` read from the folder names."""
+        manifest = self._committed("manifest")
+        if manifest is None:
+            return self.spark.createDataFrame(
+                [], "merchant_id bigint, neg_count bigint, norm_count bigint, pos_count bigint, bucket int")
+        latest = manifest.groupBy("bucket").agg(F.max("run").alias("run")).collect()
+        root = self._path("counts")
+        paths = [f"{root}/run={r.run}/bucket={r.bucket}" for r in latest]
+        return self.spark.read.option("basePath", root).parquet(*paths).select(*COUNT_COLUMNS, "bucket")
 
     def _write_counts(self, run: str, rows: DataFrame) -> None:
+        folder = f"{self._path('counts')}/run={run}"
         (rows.withColumn("bucket", self._bucket()).select(*COUNT_COLUMNS, "bucket")
          .repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self._path('counts')}/run={run}"))
+         .write.partitionBy("bucket").parquet(folder))
+        # The written bucket folders, read from the listing of this run alone.
+        written = self.spark.read.parquet(folder).select("bucket").distinct()
+        written.write.parquet(f"{self._path('manifest')}/run={run}")
 
     def initialize_counts(self, counts: DataFrame) -> str:
         """Stores a full count table as the first committed state."""
@@ -144,7 +161,8 @@ class LoadStore:
     def _merge_counts(self, run: str, delta: DataFrame) -> None:
         delta = delta.withColumn("bucket", self._bucket())
         touched = delta.select("bucket").distinct()
-        base = self.counts().withColumn("bucket", self._bucket()).join(F.broadcast(touched), "bucket", "left_semi")
+        # `bucket` is a folder name here, so the join with the touched buckets prunes folders at run time.
+        base = self._latest().join(F.broadcast(touched), "bucket", "left_semi")
         merged = (
             base.unionByName(delta)
             .groupBy("merchant_id")
