@@ -102,13 +102,18 @@ class LoadStore:
         """
         return self._latest().select(*COUNT_COLUMNS)
 
-    def _latest(self) -> DataFrame:
-        """The latest committed folder of every bucket, with `bucket` read from the folder names."""
+    def _latest(self, only: list[int] | None = None) -> DataFrame:
+        """The latest committed folder of every bucket (or of the buckets in `only`), with `bucket`."""
+        empty = self.spark.createDataFrame(
+            [], "merchant_id bigint, neg_count bigint, norm_count bigint, pos_count bigint, bucket int")
         manifest = self._committed("manifest")
         if manifest is None:
-            return self.spark.createDataFrame(
-                [], "merchant_id bigint, neg_count bigint, norm_count bigint, pos_count bigint, bucket int")
+            return empty
+        if only is not None:
+            manifest = manifest.filter(F.col("bucket").isin(only))
         latest = manifest.groupBy("bucket").agg(F.max("run").alias("run")).collect()
+        if not latest:
+            return empty
         root = self._path("counts")
         paths = [f"{root}/run={r.run}/bucket={r.bucket}" for r in latest]
         return self.spark.read.option("basePath", root).parquet(*paths).select(*COUNT_COLUMNS, "bucket")
@@ -160,9 +165,9 @@ class LoadStore:
 
     def _merge_counts(self, run: str, delta: DataFrame) -> None:
         delta = delta.withColumn("bucket", self._bucket())
-        touched = delta.select("bucket").distinct()
-        # `bucket` is a folder name here, so the join with the touched buckets prunes folders at run time.
-        base = self._latest().join(F.broadcast(touched), "bucket", "left_semi")
+        # At most `buckets` values; only those buckets' folders are opened and rewritten.
+        touched = [r.bucket for r in delta.select("bucket").distinct().collect()]
+        base = self._latest(touched)
         merged = (
             base.unionByName(delta)
             .groupBy("merchant_id")

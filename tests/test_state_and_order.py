@@ -267,3 +267,24 @@ def test_batch_folders_read_one_committed_attempt_per_batch(spark, scratch):
     assert got == [(0, 1, "x"), (0, 2, "y"), (1, 3, "z")]
     assert sorted((r.batch_id, r.k) for r in folders.rows(after=0).collect()) == [(1, 3)]
     assert sorted((r.batch_id, r.k) for r in folders.rows(through=0).collect()) == [(0, 1), (0, 2)]
+
+
+def test_merge_rewrites_only_the_touched_buckets(spark, scratch, odd):
+    from couponspark.sources.landing import classify_lines, parse_good
+
+    root = os.path.join(scratch, "store")
+    store = LoadStore(spark, root, buckets=8)
+    store.initialize_counts(on.merchant_consumption(logs.online_log(spark, odd)))
+    lines = logs.read_table(spark, odd, "online_lines")
+    first = sorted(r.file_name for r in lines.select("file_name").distinct().collect())[0]
+    # A small delivery built for the test: the header and first two lines of one file, renamed.
+    delivered = lines.filter((F.col("file_name") == first) & (F.col("line_no") <= 3)).withColumn(
+        "file_name", F.lit("incoming/online_small_test.csv"))
+    run = store.apply_lines(delivered)
+    written = {r.bucket for r in spark.read.parquet(os.path.join(root, "manifest", f"run={run}")).collect()}
+    merchants = parse_good(classify_lines(delivered)).select("merchant_id").distinct()
+    want = {r.b for r in merchants.selectExpr("CAST(pmod(xxhash64(merchant_id), 8) AS INT) AS b").collect()}
+    assert written == want and len(written) < 8
+    everything = logs.online_log(spark, odd).select("merchant_id", "coupon_id", "date_used").unionByName(
+        parse_good(classify_lines(delivered)).select("merchant_id", "coupon_id", "date_used"))
+    assert sorted(map(tuple, store.counts().collect())) == sorted(map(tuple, on.merchant_consumption(everything).collect()))
