@@ -10,6 +10,7 @@ log is combined inside each task before the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from couponspark.functions import sql_text as q
@@ -87,6 +88,25 @@ def merchant_ranking(ratios: DataFrame) -> DataFrame:
     return global_rank(ratios, ratio_order())
 
 
+def rank_history(rankings: DataFrame) -> DataFrame:
+    """Each merchant's rank per refresh beside its rank at the previous refresh.
+
+    `rankings` holds one ranking per refresh (columns refresh, merchant_id,
+    rank, pos_ratio), with refresh ids that sort in refresh order.
+    `rank_change` is positive when the merchant moved up; both are null at
+    the merchant's first refresh. The window is per merchant, so each group
+    holds one row per refresh whatever the merchant's share of the log.
+    """
+    by_merchant = Window.partitionBy("merchant_id").orderBy("refresh")
+    previous = F.lag("rank").over(by_merchant)
+    return rankings.select(
+        "refresh", "merchant_id", "rank",
+        previous.alias("previous_rank"),
+        (previous - F.col("rank")).alias("rank_change"),
+        "pos_ratio",
+    )
+
+
 def monthly_top_coupons(online: DataFrame, k: int = 5) -> DataFrame:
     """Per month of use, the k most used coupons (ties by coupon id as text)."""
     per_month = (

@@ -171,6 +171,45 @@ def incremental_merchant_report(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.schema(RANKING_SCHEMA).option("header", True).csv(ranking_path)
 
 
+# Delivery dates are taken from file names such as incoming/online_20160703_0000012.csv;
+# lines whose file name carries no date are merged in a last refresh marked "undated".
+DELIVERY_DATE = r"coalesce(nullif(regexp_extract(file_name, '_([0-9]{8})_[^/]*$', 1), ''), 'undated')"
+
+
+def read_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame:
+    """Every ranking written under `rankings_dir`, with its `refresh` id."""
+    return (spark.read.schema(RANKING_SCHEMA + ", refresh string").option("header", True)
+            .csv(rankings_dir))
+
+
+def merchant_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks every merchant after each delivery date and shows how it moved.
+
+    The first ranking comes from the online log alone (`delivered_through`
+    null); then the delivered files of each date, oldest first, are merged
+    into the stored counts and the merchants ranked again. Each refresh is one
+    store run, as a daily delivery job would make it. Dates come from the
+    distinct file names, so the driver holds one value per delivery day, and
+    the refresh-to-date map joined at the end has that many rows.
+    """
+    root = new_run_dir(spark, "merchant-history")
+    rankings_dir = f"{root}/rankings"
+    store = LoadStore(spark, f"{root}/store")
+    store.initialize_counts(on.merchant_consumption(logs.online_log(spark, tables_dir)))
+    lines = logs.read_table(spark, tables_dir, "online_lines").withColumn("_delivered", F.expr(DELIVERY_DATE))
+    first = refresh_merchant_ranking(store, lines.limit(0).drop("_delivered"), rankings_dir)
+    refreshes = [(first.rsplit("refresh=", 1)[1], None)]
+    dates = sorted(r._delivered for r in lines.select("_delivered").distinct().collect())
+    for date in dates:
+        batch = lines.filter(F.col("_delivered") == date).drop("_delivered")
+        path = refresh_merchant_ranking(store, batch, rankings_dir)
+        refreshes.append((path.rsplit("refresh=", 1)[1], date))
+    delivered = spark.createDataFrame(refreshes, "refresh string, delivered_through string")
+    history = on.rank_history(read_rankings(spark, rankings_dir))
+    return history.join(F.broadcast(delivered), "refresh").select(
+        "refresh", "delivered_through", "merchant_id", "rank", "previous_rank", "rank_change", "pos_ratio")
+
+
 # Quality
 
 

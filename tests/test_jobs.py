@@ -71,3 +71,34 @@ def test_quarantine_split_keeps_every_row(spark, scratch, odd):
     assert held.filter("reason IS NULL").count() == 0
     with pytest.raises(Exception):
         jobs.run_offline_quarantine(raw, out)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_merchant_report_history(spark, request, which):
+    from couponspark.operators import incremental as inc
+    from couponspark.operators import online as on
+    from tests.oracle import assert_same, duck
+
+    tables = request.getfixturevalue(which)
+    history = jobs.merchant_report_history(spark, tables).cache()
+    con = duck(tables)
+    refreshes = [r.refresh for r in history.select("refresh").distinct().orderBy("refresh").collect()]
+    dates = [r[0] for r in con.sql(
+        "SELECT DISTINCT regexp_extract(file_name, '_([0-9]{8})_[^/]*$', 1) FROM online_lines").fetchall()]
+    assert len(refreshes) == len(set(dates)) + 1
+    ranked = "rank, merchant_id, pos_ratio"
+    # The first ranking sees the online log alone; the last has every delivered file merged.
+    first = history.filter(history.refresh == refreshes[0])
+    assert first.filter("delivered_through IS NOT NULL").isEmpty()
+    assert_same(first.selectExpr(*ranked.split(", ")), con, f"SELECT {ranked} FROM ({on.MERCHANT_RANKING_SQL})")
+    last = history.filter(history.refresh == refreshes[-1])
+    assert_same(last.selectExpr(*ranked.split(", ")), con,
+                f"SELECT {ranked} FROM ({inc.INCREMENTAL_MERCHANT_REPORT_SQL})")
+    # previous_rank is the merchant's rank at the latest earlier refresh that ranked it.
+    rows = history.toPandas().sort_values(["merchant_id", "refresh"])
+    expected = rows.groupby("merchant_id")["rank"].shift(1)
+    assert (rows["previous_rank"].isna() == expected.isna()).all()
+    both = expected.notna()
+    assert (rows.loc[both, "previous_rank"] == expected[both]).all()
+    assert (rows.loc[both, "rank_change"] == expected[both] - rows.loc[both, "rank"]).all()
+    history.unpersist()
