@@ -34,6 +34,9 @@ RULES = {
 # Documents of fewer words are judged by no rule.
 LEAST_WORDS = 5
 EM_STEPS = 100
+# Rules are set so that they rarely object to good text: at this rate, believed as firmly as so many times all documents.
+# Otherwise one rule's objections to a fault that only it can see would be outvoted.
+RARE_OBJECTION = (0.001, 20)
 # Buckets of word shapes; the last one is for words that repeat the one before.
 FEATURES = 256
 MEASURES = ["n_words", "n_chars", "n_echoes", "n_symbols", "n_capitals", "n_ends"]
@@ -87,7 +90,7 @@ def estimate_accuracies(patterns: dict[tuple[int, ...], float]) -> dict[tuple[in
         share = min(1 - 1e-6, max(1e-6, sum(n * good[p] for p, n in patterns.items()) / total))
         rates = []  # per rule: how often it votes good on good, and on bad documents
         for k in range(len(next(iter(patterns)))):
-            tally = [1.0, 2.0, 1.0, 2.0]
+            tally = [RARE_OBJECTION[1] * total * (1 - RARE_OBJECTION[0]), RARE_OBJECTION[1] * total, 1.0, 2.0]
             for p, n in patterns.items():
                 if p[k]:
                     tally[0] += n * good[p] * (p[k] > 0)
