@@ -10,9 +10,9 @@ pairs that remain are confirmed on their full sets.
 Documents with equal sets are one node from the start. In a bucket of the
 band index, every node is first compared with the bucket's best connected
 node only. Whatever a bucket holds in different components after that is
-compared in full, so no pair of candidates is left out, while a large group
-of near copies costs a number of comparisons that grows with its size and not
-with its square.
+compared sketch by sketch, so no pair of candidates is left out, while a large
+group of near copies costs a number of comparisons that grows with its size
+and not with its square.
 """
 
 from __future__ import annotations
@@ -33,8 +33,12 @@ SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 30, 4
 MANTISSA_BITS = 10
-# Estimates this far below the limit are more than five standard deviations off.
-ESTIMATE_MARGIN = 0.2
+# Two registers are equal by chance this often.
+CHANCE = 1.0 / (1 << MANTISSA_BITS)
+# Estimates this far below the limit are more than four standard deviations off.
+LEAST_ESTIMATE = PERCENT / 100 - 0.16
+BLOCK = 1000
+_TILE = 64
 _MULTIPLIERS = np.random.default_rng(20).integers(1 << 20, 1 << 31, BANDS * ROWS, dtype=np.uint32) * 2 + 1
 _CHUNK = 4096
 
@@ -86,24 +90,116 @@ def estimated_similarity(a: str, b: str) -> Column:
     """Share of equal registers of two band arrays, less the share that collides by chance."""
     equal = " + ".join(f"CAST(shiftright(x ^ y, {16 * k}) & 65535 = 0 AS INT)" for k in range(ROWS))
     share = F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> {equal}), 0, (n, m) -> n + m) / {BANDS * ROWS}D")
-    chance = 1.0 / (1 << MANTISSA_BITS)
-    return (share - chance) / (1 - chance)
+    return (share - CHANCE) / (1 - CHANCE)
+
+
+def _group_pairs(components: np.ndarray, sides: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of one group that differ in component and whose sketches are close."""
+    names, where, sizes = np.unique(components, return_inverse=True, return_counts=True)
+    outside = np.flatnonzero(where != sizes.argmax())
+    found = []
+    for at in range(0, len(outside), _TILE):
+        rows = outside[at : at + _TILE]
+        share = (keys[rows, None, :] == keys[None, :, :]).mean(axis=2, dtype=np.float32)
+        far = (components[rows, None] == components) | ((sides[rows, None] == sides) if sides.any() else False)
+        x, y = np.nonzero((share - CHANCE >= LEAST_ESTIMATE * (1 - CHANCE)) & ~far)
+        found.append((rows[x], y))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (outside, outside)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """The rows of complete groups, and the place of each group in them; a group's rows follow each other."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        groups = held.column("group").to_numpy()
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])).tolist()
+        if len(starts) > 1:  # the last group may go on in the next batch
+            yield held.slice(0, starts[-1]), list(map(slice, starts[:-1], starts[1:]))
+            held = held.slice(starts[-1])
+    if held is not None and len(held):
+        yield held, [slice(0, len(held))]
+
+
+def _pairs_by_group(table: pa.Table, groups: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in `table` of the close pairs of each group."""
+    components, sides = (table.column(c).to_numpy() for c in ("component", "side"))
+    keys = np.ascontiguousarray(table.column("bands").combine_chunks().flatten().to_numpy()).view(np.uint16).reshape(len(table), -1)
+    for g in groups:
+        if (components[g] != components[g.start]).any():
+            x, y = _group_pairs(components[g], sides[g], keys[g])
+            yield x + g.start, y + g.start
+
+
+def _close_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that are close to another component's row of their group."""
+    for table, groups in _whole_groups(batches):
+        close = np.zeros(len(table), bool)
+        for x, y in _pairs_by_group(table, groups):
+            close[x] = close[y] = True
+        yield from table.filter(pa.array(close)).to_batches()
+
+
+def _links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join components: for each node, at most one to every other component of its group."""
+    for table, groups in _whole_groups(batches):
+        nodes, components = table.column("node").to_numpy(), table.column("component").to_numpy()
+        sets = list(list_slices(table.column("shingles").combine_chunks()))
+        links, joined = [], set()
+        for xs, ys in _pairs_by_group(table, groups):
+            for x, y in zip(xs.tolist(), ys.tolist(), strict=True):
+                if (x, components[y]) not in joined:
+                    common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                    if 100 * common >= PERCENT * (len(sets[x]) + len(sets[y]) - common):
+                        joined.add((x, components[y]))
+                        links.append((nodes[x], nodes[y]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _unresolved_links(index: DataFrame, groups: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes that share a bucket but no component yet.
+
+    Large buckets are cut into blocks, and each two blocks meet in a group of their own, so that groups
+    stay small. Within a group sketches are compared first; only nodes that are close to another component
+    bring their full sets, and only links leave the comparison.
+    """
+    placed = index.join(groups, "node", "left").select("band", "key", "node", "size", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = placed.join(split.select("band", "key"), ["band", "key"], "left_semi")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    placed = placed.select("*", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    side = F.when(low == high, 0).when(F.col("block") == low, 1).otherwise(2)
+    placed = placed.select(F.xxhash64("band", "key", low, high).alias("group"), "node", "component", side.alias("side"))
+    placed = placed.join(nodes.select("node", "bands"), "node").repartition("group").sortWithinPartitions("group")
+    close = stored(placed.mapInArrow(_close_members, placed.schema), "close-members")
+    close = close.join(_sets(close.select("node").distinct(), nodes, documents), "node").repartition("group").sortWithinPartitions("group")
+    return close.mapInArrow(_links_in_groups, "a bigint, b bigint").distinct()
+
+
+def _close_to_hub(to_hub: DataFrame, nodes: DataFrame) -> DataFrame:
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("bands").alias(f"{name}_bands"))
+    return to_hub.join(side("a"), "a").join(side("b"), "b").where(estimated_similarity("a_bands", "b_bands") >= LEAST_ESTIMATE).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets are similar enough."""
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("bands").alias(f"{name}_bands"))
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(estimated_similarity("a_bands", "b_bands") >= PERCENT / 100 - ESTIMATE_MARGIN)
-    close = stored(close.select("a", "b"), "similar-pairs")
-    needed = close.select(F.col("a").alias("node")).union(close.select(F.col("b").alias("node"))).distinct()
+def _sets(needed: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The full shingle sets of the given nodes: node, shingles."""
     needed = nodes.join(needed, "node", "left_semi").select("node", "source.*")
     texts = documents.select(F.coalesce("doc_id", F.lit(-1)).alias("source_id"), F.xxhash64("text").alias("source_hash"), "text")
     hashes = texts.join(needed, ["source_id", "source_hash"]).select("node", word_hashes(ascii_lower(F.col("text"))).alias("hashes"))
-    sets = stored(hashes.mapInArrow(_set_batches, "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "shingle-sets")
+    return stored(hashes.mapInArrow(_set_batches, "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets are similar enough."""
+    pairs = stored(pairs, "close-pairs")
+    sets = _sets(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct(), nodes, documents)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     similar = 100 * common >= PERCENT * (F.size("a_set") + F.size("b_set") - common)
-    return close.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
 
 
 def find_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -132,23 +228,10 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     hubs = index.join(reach, "node").groupBy("band", "key").agg(F.max(F.struct("reach", "node")).getField("node").alias("hub"))
     to_hub = index.join(hubs, ["band", "key"]).where("node != hub")
     to_hub = to_hub.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = stored(_confirmed(to_hub, nodes, documents), "links")
+    links = stored(_confirmed(_close_to_hub(to_hub, nodes), nodes, documents), "links")
     groups = connected_components(links, "a", "b")
-
-    # Buckets that still hold several components: compare all that lies outside the hub's own with the rest.
-    placed = index.join(groups, "node", "left").select("band", "key", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = stored(placed.join(split.select("band", "key"), ["band", "key"]), "split-buckets")
-    main = placed.groupBy("band", "key", "component").count().groupBy("band", "key").agg(
-        F.max(F.struct("count", "component")).getField("component").alias("main")
-    )
-    outside = placed.join(main, ["band", "key"]).where("component != main").select(
-        "band", "key", F.col("node").alias("other"), F.col("component").alias("other_component"), "main"
-    )
-    crossing = placed.join(outside, ["band", "key"]).where("component != other_component AND (component = main OR node < other)")
-    crossing = crossing.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    crossing = crossing.join(to_hub, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(crossing, nodes, documents))
+    # What a bucket still holds in different components is compared with each other.
+    links = links.union(_unresolved_links(index, groups, nodes, documents))
     groups = connected_components(stored(links, "links"), "a", "b")
 
     grouped = nodes.join(groups, "node", "left").select("set_a", "set_b", "low_id", F.coalesce("component", "node").alias("component"))
