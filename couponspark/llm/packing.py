@@ -29,7 +29,6 @@ SALTS = 64
 PARTNERS = 24
 STEPS = 400
 WHITE = re.compile(r"[ \t\n\r]+")
-WORD_END = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \t\n\r]|$)")
 CACHED_WORDS = 1_000_000
 MARK = "|"
 
@@ -42,39 +41,54 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-class WordIds(dict):
+class WordIds:
     """The token ids, as little-endian bytes, of every word met so far; white space never joins or changes tokens."""
 
     def __init__(self, vocabulary: str) -> None:
-        super().__init__()
+        self.ids: dict[str, bytes] = {}
         self.tokenizer = _tokenizer(vocabulary)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.stops = {c: np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in ".,"}
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Tokenises new words in one text, set apart by a mark that none of them holds."""
-        plain = [w for w in words if MARK not in w and "<|" not in w]
-        for word in set(words).difference(plain):
-            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        # A full stop or comma after a letter is a token of its own.
+        ended = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        plain = [w for w in words.difference(ended).union({w[:-1] for w in ended}.difference(self.ids)) if MARK not in w and "<|" not in w]
+        for word in words.difference(plain, ended):
+            self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join([*plain, MARK])], add_special_tokens=False)[0].ids, "<u4")
         data, start = ids.tobytes(), 0
         for word, end in zip(plain, (np.flatnonzero(ids == self.mark) * 4).tolist(), strict=False):
-            self[word] = data[start:end]
+            self.ids[word] = data[start:end]
             start = end + 4
+        for word in ended:
+            stem = self.ids.get(word[:-1])
+            if stem is None:
+                self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                self.ids[word] = stem + self.stops[word[-1]]
 
     def of_text(self, text: str) -> bytes:
-        # Case never counts, and neither does a space put before the full stop or comma that ends a word.
-        words = WHITE.split(WORD_END.sub(r" \1", text if "\u03a3" in text else text.lower()))
-        unseen = [w for w in dict.fromkeys(words) if w not in self]
-        if len(self) + len(unseen) > CACHED_WORDS:
-            self.clear()
-            unseen = list(dict.fromkeys(words))
+        # str.split also splits at four control characters that the tokenizer takes for text.
+        words = WHITE.split(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
+        unseen = set(words).difference(self.ids)
+        if len(self.ids) + len(unseen) > CACHED_WORDS:
+            self.ids.clear()
+            unseen = set(words)
         if unseen:
             self._learn(unseen)
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.ids.__getitem__, words))
+
+
+@cache
+def _known_words(vocabulary: str) -> WordIds:
+    """Kept by the worker process for its next tasks."""
+    return WordIds(vocabulary)
 
 
 def _cut(batches: Iterator[pd.DataFrame], vocabulary: str) -> Iterator[pd.DataFrame]:
-    known = WordIds(vocabulary)
+    known = _known_words(vocabulary)
     width = 4 * SEQUENCE
     for docs in batches:
         out = []
