@@ -10,7 +10,7 @@ never change and validation labels never leak into features.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +33,8 @@ RATE_COLUMNS = ("user_verify_rate", "merchant_verify_rate", "um_verify_rate")
 SPLIT_SEED = "42"
 TRAIN_BUCKETS = 80
 
-# A history table with at most this many rows is broadcast to the join; a larger one is
-# shuffle-joined, with adaptive execution splitting skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
+# Receipts are dealt to training tasks by these columns.
+RECEIPT_KEY = ("user_id", "coupon_id", "date_received")
 
 
 def split_key(seed: str = SPLIT_SEED) -> str:
@@ -81,18 +80,11 @@ def split_receipts(offline: DataFrame, method: str = "hash", train_share: float
 
 @dataclass
 class History:
-    """Redemption history of one training set, one table per key, with counted sizes."""
+    """Redemption history of one training set, one table per key."""
 
     users: DataFrame
     merchants: DataFrame
     pairs: DataFrame
-    sizes: dict[str, int] = field(default_factory=dict)
-
-    def size(self, name: str) -> int:
-        """Row count of one table, counted once (the tables are cached)."""
-        if name not in self.sizes:
-            self.sizes[name] = getattr(self, name).count()
-        return self.sizes[name]
 
     def release(self) -> None:
         for t in (self.users, self.merchants, self.pairs):
@@ -122,24 +114,11 @@ def fit_history(train: DataFrame) -> History:
     )
 
 
-def join_sized(df: DataFrame, side: DataFrame, keys: list[str], how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS, side_rows: int | None = None) -> DataFrame:
-    """Joins `side` (unique on `keys`) to `df`, broadcasting it only when its counted size allows.
-
-    Above the bound the join shuffles both sides on the keys; adaptive
-    execution then splits a skewed key's partition of `df` into several tasks.
-    """
-    rows = side.count() if side_rows is None else side_rows
-    if rows <= max_rows:
-        side = F.broadcast(side)
-    return df.join(side, keys, how)
-
-
 def attach_history(df: DataFrame, history: History) -> DataFrame:
     """Adds history columns by left joins; unseen keys get rate 0.0 and NULL counts."""
-    out = join_sized(df, history.users, ["user_id"], side_rows=history.size("users"))
-    out = join_sized(out, history.merchants, ["merchant_id"], side_rows=history.size("merchants"))
-    out = join_sized(out, history.pairs, ["user_id", "merchant_id"], side_rows=history.size("pairs"))
+    out = df.join(history.users, ["user_id"], "left")
+    out = out.join(history.merchants, ["merchant_id"], "left")
+    out = out.join(history.pairs, ["user_id", "merchant_id"], "left")
     return out.fillna(0.0, subset=list(RATE_COLUMNS))
 
 
@@ -220,9 +199,9 @@ def cold_start_coverage(scoring: DataFrame, history: History) -> DataFrame:
     users = history.users.selectExpr("user_id", "true AS _u")
     merchants = history.merchants.selectExpr("merchant_id", "true AS _m")
     pairs = history.pairs.selectExpr("user_id", "merchant_id", "true AS _p")
-    flagged = join_sized(scoring.select("user_id", "merchant_id"), users, ["user_id"], side_rows=history.size("users"))
-    flagged = join_sized(flagged, merchants, ["merchant_id"], side_rows=history.size("merchants"))
-    flagged = join_sized(flagged, pairs, ["user_id", "merchant_id"], side_rows=history.size("pairs"))
+    flagged = scoring.select("user_id", "merchant_id").join(users, ["user_id"], "left")
+    flagged = flagged.join(merchants, ["merchant_id"], "left")
+    flagged = flagged.join(pairs, ["user_id", "merchant_id"], "left")
     return flagged.agg(
         *exprs(
             scoring_rows="count(1)",

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from couponspark.functions import sql_text as q
 from couponspark.operators.online import merchant_consumption
+from couponspark.session import path_state
 from couponspark.sources.landing import GOOD_RECORDS_SQL, LINE_KINDS_SQL, bad_lines, classify_lines, parse_good
 
 COUNT_COLUMNS = ("merchant_id", "neg_count", "norm_count", "pos_count")
@@ -55,18 +56,16 @@ class LoadStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        # A store keeps the bucket count it was made with: `buckets` only counts for a new one.
+        made = self.spark.read.parquet(self._path("settings")).first() if self._exists("settings") else None
+        self.buckets = made.buckets if made else buckets
 
     # paths
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _exists(self, name: str) -> bool:
-        sc = self.spark.sparkContext
-        jvm = sc._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return path_state(self.spark, self._path(name)) is not None
 
     # ledger
     def ledger(self) -> DataFrame:
@@ -75,7 +74,8 @@ class LoadStore:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._path("ledger"))
 
     def _commit(self, run: str, files: DataFrame) -> None:
-        files.select(F.lit(run).alias("run"), "file_name").write.mode("append").parquet(self._path("ledger"))
+        # One file, so that a run's rows appear all at once or not at all.
+        files.select(F.lit(run).alias("run"), "file_name").repartition(1).write.mode("append").parquet(self._path("ledger"))
 
     def committed_runs(self) -> DataFrame:
         return self.ledger().select("run").distinct()
@@ -119,13 +119,20 @@ class LoadStore:
         return self.spark.read.option("basePath", root).parquet(*paths).select(*COUNT_COLUMNS, "bucket")
 
     def _write_counts(self, run: str, rows: DataFrame) -> None:
+        rows = rows.persist()
+        # At most `buckets` values. A run without records, or an empty log, touches none.
+        touched = [(r.bucket,) for r in rows.select(self._bucket().alias("bucket")).distinct().collect()]
+        if not touched:
+            rows.unpersist()
+            return
+        if not self._exists("settings"):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.parquet(self._path("settings"))
         folder = f"{self._path('counts')}/run={run}"
         (rows.withColumn("bucket", self._bucket()).select(*COUNT_COLUMNS, "bucket")
          .repartition("bucket")
          .write.partitionBy("bucket").parquet(folder))
-        # The written bucket folders, read from the listing of this run alone.
-        written = self.spark.read.parquet(folder).select("bucket").distinct()
-        written.write.parquet(f"{self._path('manifest')}/run={run}")
+        self.spark.createDataFrame(touched, "bucket int").coalesce(1).write.parquet(f"{self._path('manifest')}/run={run}")
+        rows.unpersist()
 
     def initialize_counts(self, counts: DataFrame) -> str:
         """Stores a full count table as the first committed state."""
@@ -164,7 +171,7 @@ class LoadStore:
         return run
 
     def _merge_counts(self, run: str, delta: DataFrame) -> None:
-        delta = delta.withColumn("bucket", self._bucket())
+        delta = delta.withColumn("bucket", self._bucket()).persist()
         # At most `buckets` values; only those buckets' folders are opened and rewritten.
         touched = [r.bucket for r in delta.select("bucket").distinct().collect()]
         base = self._latest(touched)
@@ -174,6 +181,7 @@ class LoadStore:
             .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS[1:]])
         )
         self._write_counts(run, merged)
+        delta.unpersist()
 
     def records(self) -> DataFrame | None:
         """Good records of every committed run."""

@@ -27,11 +27,6 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return ranked.select(rank_col, *[c for c in df.columns])
 
 
-def preview(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
-    """The first k rows of a total order: a repeatable sample of any report for display."""
-    return df.orderBy(*order).limit(k)
-
-
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first k rows of each group. Spark applies the limit before the shuffle

@@ -20,7 +20,7 @@ from couponspark.operators.incremental import LoadStore, new_run_id
 from couponspark.operators.models import predict, roc_auc
 from couponspark.operators.ordering import global_rank
 from couponspark.plans import modeling
-from couponspark.session import new_run_dir
+from couponspark.session import new_run_dir, path_state
 from couponspark.sources import csv_files, logs
 from couponspark.sources.landing import landing_file_summary as summarize_files
 from couponspark.sources.views import sql_over_views
@@ -37,14 +37,20 @@ WHERE neg_count + norm_count + pos_count > 0
 """
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    if path_state(spark, path) is not None:
+        raise FileExistsError(f"output folder {path} already exists")
+
+
 # Online statistics job
 
 
 def run_online_statistics(online_raw: DataFrame, out_dir: str) -> tuple[str, str]:
     """Coupon use counts and merchant counts as two sorted, headerless single files.
 
-    Returns the two output folders. Refuses to write into existing folders.
+    Returns the two output folders. Refuses an output folder that exists, before computing anything.
     """
+    refuse_existing(online_raw.sparkSession, out_dir)
     online = logs.normalize_online(online_raw)
     coupons_path, merchants_path = f"{out_dir}/coupon_use_count", f"{out_dir}/online_consumption_table"
     csv_files.write_ordered_csv(
@@ -69,8 +75,10 @@ def run_sql_reports(spark: SparkSession, offline_raw: DataFrame, merchant_counts
     """Writes the coupon time distribution and the full merchant ranking, both with a header.
 
     The merchant counts come back from the online job's headerless file with
-    a fixed four-column schema; the ratio is computed in SQL over a view.
+    a fixed four-column schema; the ratio is computed in SQL over a view. Refuses an output
+    folder that exists, before computing anything.
     """
+    refuse_existing(spark, out_dir)
     distribution = off.coupon_time_distribution(logs.normalize_offline(offline_raw))
     csv_files.write_report_csv(distribution, f"{out_dir}/coupon_time_distribution")
 
@@ -91,7 +99,7 @@ def run_sql_reports(spark: SparkSession, offline_raw: DataFrame, merchant_counts
 def sql_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "sql-reports")
     _, merchants_path = run_online_statistics(logs.read_table(spark, tables_dir, "online_log"), f"{out}/online")
-    ranking_path = run_sql_reports(spark, logs.read_table(spark, tables_dir, "offline_log"), merchants_path, out)
+    ranking_path = run_sql_reports(spark, logs.read_table(spark, tables_dir, "offline_log"), merchants_path, f"{out}/reports")
     return spark.read.schema(
         "rank int, merchant_id bigint, pos_ratio double, pos_count bigint, total_count bigint"
     ).option("header", True).csv(ranking_path)
@@ -102,7 +110,7 @@ def sql_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_redemption_prediction(spark: SparkSession, tables_dir: str, out_path: str) -> float:
     """Fits (or reuses) the forest on the training split, reports validation AUC and
-    writes one headerless predictions file to `out_path`, which must not exist yet."""
+    writes both under `out_path`, in place of an earlier run's."""
     prep = modeling.prepared(spark, tables_dir)
     model = modeling.fitted(spark, tables_dir, "random_forest")
     auc = roc_auc(model, prep.validation)
@@ -111,6 +119,7 @@ def run_redemption_prediction(spark: SparkSession, tables_dir: str, out_path: st
     csv_files.write_predictions(
         scored.select("user_id", "coupon_id", day_text("date_received").alias("date_received"), "probability"),
         out_path,
+        auc,
     )
     return auc
 
@@ -118,9 +127,7 @@ def run_redemption_prediction(spark: SparkSession, tables_dir: str, out_path: st
 def redemption_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "predictions")
     run_redemption_prediction(spark, tables_dir, out)
-    return spark.read.schema(
-        "user_id bigint, coupon_id string, date_received string, probability double"
-    ).csv(out)
+    return csv_files.read_predictions(spark, out)
 
 
 # Delivered files

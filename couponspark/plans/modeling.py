@@ -19,7 +19,7 @@ from couponspark.operators import features as fe
 from couponspark.operators import models as md
 from couponspark.operators.tuning import cross_validate_forest
 from couponspark.sources import logs
-from couponspark.session import cut_lineage, spread
+from couponspark.session import cut_lineage, path_state, training_layout
 
 log = logging.getLogger(__name__)
 
@@ -35,20 +35,24 @@ class Prepared:
         self.train_rows = split.filter("split = 'train'")
         self.validation_rows = split.filter("split = 'validation'")
         self.history = fe.fit_history(self.train_rows)
-        self.train = cut_lineage(spread(fe.feature_table(self.train_rows, self.history)))
-        self.validation = cut_lineage(spread(fe.feature_table(self.validation_rows, self.history)))
+        self.train = cut_lineage(training_layout(fe.feature_table(self.train_rows, self.history), *fe.RECEIPT_KEY))
+        self.validation = cut_lineage(training_layout(fe.feature_table(self.validation_rows, self.history), *fe.RECEIPT_KEY))
         self.validation_count = self.validation.count()
         self.models: dict[str, PipelineModel] = {}
 
 
-_PREPARED: dict[tuple[str, str], Prepared] = {}
+_PREPARED: dict[tuple[str, str], tuple[tuple[int, int, int] | None, Prepared]] = {}
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
+    """The prepared tables of a folder, made again when its offline log has changed."""
     key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _PREPARED:
-        _PREPARED[key] = Prepared(spark, tables_dir)
-    return _PREPARED[key]
+    state = path_state(spark, logs.table_path(tables_dir, "offline_log"))
+    if key not in _PREPARED or _PREPARED[key][0] != state:
+        if key in _PREPARED:
+            _PREPARED[key][1].history.release()
+        _PREPARED[key] = state, Prepared(spark, tables_dir)
+    return _PREPARED[key][1]
 
 
 def fitted(spark: SparkSession, tables_dir: str, name: str) -> PipelineModel:

@@ -70,14 +70,24 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartitions `df` round-robin when it has fewer partitions than the cluster has cores.
+# Tasks that train together; fixed, so that a model does not depend on the cluster or the input's files.
+TRAINING_PARTITIONS = 32
 
-    Iterative jobs such as tree training run one task per partition; a
-    table read from one small file would otherwise train on one core. Large
-    inputs already have enough partitions and pass unchanged.
+
+def training_layout(df: DataFrame, *keys: str) -> DataFrame:
+    """Deals rows by `keys` into `TRAINING_PARTITIONS` partitions and sorts each by every column.
+
+    Tree learners sample rows by partition and place, so the same rows always give the same model.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*df.columns)
+
+
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Modification time, bytes and number of files of a path on any file system; None where it does not exist."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return None
+    summary = fs.getContentSummary(target)
+    return fs.getFileStatus(target).getModificationTime(), summary.getLength(), summary.getFileCount()

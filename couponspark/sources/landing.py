@@ -38,7 +38,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     unique = lines.dropDuplicates(["file_name", "line_no"])
     text = strip_carriage_return_sql("line")
-    fields = f"transform(split({text}, ',', -1), f -> trim(regexp_replace(trim(f), '^\"(.*)\"$', '$1')))"
+    # A field in double quotes may hold commas and doubled quotes; an opening quote without an end is text.
+    found = f"""regexp_extract_all(concat(',', {text}), ',( *"[^"]*+(?:""[^"]*+)*+" *(?=,|$)|[^,]*)', 1)"""
+    unquoted = """CASE WHEN f RLIKE '^".*"$' AND length(f) > 1 THEN trim(replace(substr(f, 2, length(f) - 2), '""', '"')) ELSE f END"""
+    fields = f"transform(transform({found}, f -> trim(f)), f -> {unquoted})"
     with_fields = unique.selectExpr("*", f"{text} AS _text", f"{fields} AS fields")
     ids_ok = " AND ".join([
         _integer_sql("fields[0]", "BIGINT"), _integer_sql("fields[1]", "BIGINT"), _integer_sql("fields[2]", "INT"),

@@ -26,10 +26,10 @@ def test_online_statistics_files(spark, scratch, sf0001):
 
 
 def test_sql_reports_files(spark, scratch, sf0001):
-    out = os.path.join(scratch, "reports")
-    _, merchants = jobs.run_online_statistics(logs.read_table(spark, sf0001, "online_log"), os.path.join(out, "online"))
-    ranking = jobs.run_sql_reports(spark, logs.read_table(spark, sf0001, "offline_log"), merchants, out)
-    with open(_parts(os.path.join(out, "coupon_time_distribution"))[0]) as f:
+    out, reports = os.path.join(scratch, "statistics"), os.path.join(scratch, "reports")
+    _, merchants = jobs.run_online_statistics(logs.read_table(spark, sf0001, "online_log"), out)
+    ranking = jobs.run_sql_reports(spark, logs.read_table(spark, sf0001, "offline_log"), merchants, reports)
+    with open(_parts(os.path.join(reports, "coupon_time_distribution"))[0]) as f:
         assert f.readline().strip() == "coupon_id,early_prob,mid_prob,late_prob"
     lines = []
     for part in _parts(ranking):
@@ -38,21 +38,28 @@ def test_sql_reports_files(spark, scratch, sf0001):
     ranks = [int(line.split(",")[0]) for line in lines]
     assert ranks == list(range(1, len(ranks) + 1))
     with pytest.raises(Exception):
-        jobs.run_sql_reports(spark, logs.read_table(spark, sf0001, "offline_log"), merchants, out)
+        jobs.run_sql_reports(spark, logs.read_table(spark, sf0001, "offline_log"), merchants, reports)
 
 
-def test_predictions_file_is_single_and_never_replaced(spark, scratch, sf0001):
+def test_later_predictions_replace_earlier_ones(spark, scratch, sf0001):
     out = os.path.join(scratch, "predictions")
     jobs.run_redemption_prediction(spark, sf0001, out)
-    # A second run into the same folder is refused and leaves the first file as it was.
-    with pytest.raises(Exception):
-        jobs.run_redemption_prediction(spark, sf0001, out)
-    assert len(_parts(out)) == 1
-    back = spark.read.schema("user_id bigint, coupon_id string, date_received string, probability double").csv(out)
+    auc = jobs.run_redemption_prediction(spark, sf0001, out)
+    runs = sorted(os.listdir(out))
+    assert len(runs) == 2 and all(len(_parts(os.path.join(out, r, "predictions"))) == 1 for r in runs)
+    assert csv_files.read_validation_auc(spark, out) == pytest.approx(auc)
+    back = csv_files.read_predictions(spark, out)
     assert back.count() == logs.read_table(spark, sf0001, "scoring_receipts").count()
     assert back.filter("length(date_received) != 8 OR probability < 0 OR probability > 1").count() == 0
 
 
+def test_text_keeps_its_spaces(spark, scratch):
+    path = os.path.join(scratch, "padded")
+    csv_files.write_ordered_csv(spark.createDataFrame([(" 12 ", 1), ("12", 2)], "coupon_id string, n int"), path, ["coupon_id"])
+    with open(_parts(path)[0]) as f:
+        assert sorted(f.read().splitlines()) == [" 12 ,1", "12,2"]
+
+
 def test_csv_sources_type_like_the_tables(spark, scratch, sf0001):
     raw = logs.read_table(spark, sf0001, "offline_log").drop("ingested_at")
     path = os.path.join(scratch, "offline.csv")
