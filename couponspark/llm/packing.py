@@ -53,7 +53,7 @@ class WordIds:
     def _learn(self, words: set[str]) -> None:
         """Tokenises new words in one text, set apart by a mark that none of them holds."""
         # A full stop or comma after a letter is a token of its own.
-        ended = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        ended = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].lower().isalpha()}
         plain = [w for w in words.difference(ended).union({w[:-1] for w in ended}.difference(self.ids)) if MARK not in w and "<|" not in w]
         for word in words.difference(plain, ended):
             self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
