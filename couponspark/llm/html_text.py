@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from couponspark.llm.storage import corpus_table, stored
+from couponspark.llm.storage import corpus_table, slices, stored
 
 MIN_PAGES = 5
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -151,7 +151,7 @@ def parse_page(html: str | None) -> dict:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pages in batches:
+    for pages in slices(batches):
         parsed = pd.DataFrame([parse_page(h) for h in pages["html"]], columns=["blocks", "containers", "parents", "subtrees", "title"])
         yield pd.concat([pages[["page_id", "url"]].reset_index(drop=True), parsed], axis=1)
 

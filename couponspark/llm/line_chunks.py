@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from couponspark.llm.storage import corpus_table, stored
+from couponspark.llm.storage import corpus_table, slices, stored
 
 LEAST_LINES = 2
 MEAN_LINES = 3
@@ -45,7 +45,7 @@ def _counts(chunk: str) -> bool:
 
 
 def _hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for docs in batches:
+    for docs in slices(batches):
         yield pd.DataFrame(
             [
                 (ref_id, ref_hash, place, xxh64_intdigest(chunk.encode("utf-8", "replace")) - (1 << 63))
@@ -58,7 +58,7 @@ def _hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _text_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for docs in batches:
+    for docs in slices(batches):
         rows = []
         for ref_id, ref_hash, text, places in zip(docs["ref_id"], docs["ref_hash"], docs["text"], docs["places"], strict=True):
             chunks = line_chunks(text)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from couponspark.llm.storage import corpus_table, stored
+from couponspark.llm.storage import corpus_table, slices, stored
 
 SEQUENCE = 2048
 END_ID = 0
@@ -29,7 +29,7 @@ SALTS = 64
 PARTNERS = 24
 STEPS = 400
 WHITE = re.compile(r"[ \t\n\r]+")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 MARK = "|"
 
 
@@ -90,7 +90,7 @@ def _known_words(vocabulary: str) -> WordIds:
 def _cut(batches: Iterator[pd.DataFrame], vocabulary: str) -> Iterator[pd.DataFrame]:
     known = _known_words(vocabulary)
     width = 4 * SEQUENCE
-    for docs in batches:
+    for docs in slices(batches):
         out = []
         for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
             ids = known.of_text(text or "") + END_ID.to_bytes(4, "little")

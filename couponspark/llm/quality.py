@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponspark.llm.storage import corpus_table, stored
+from couponspark.llm.storage import corpus_table, slices, stored
 
 # Each rule: a share of the text, up to which it speaks for the document, and from which it speaks against it.
 RULES = {
@@ -42,7 +42,7 @@ FEATURES = 256
 MEASURES = ["n_words", "n_chars", "n_echoes", "n_symbols", "n_capitals", "n_ends"]
 SMALL, CAPITALS, DIGITS = re.compile(r"[^\W\d_A-Z]+"), re.compile(r"[A-Z]+"), re.compile(r"\d+")
 SYMBOLS = frozenset("#$%&*|<>{}\\^~=+_@!")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 TRAINING_ROWS = 20_000
 KEPT_FROM = 0.5
 
@@ -66,7 +66,7 @@ class WordKinds(dict):
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     kinds = WordKinds()
-    for docs in batches:
+    for docs in slices(batches):
         rows = []
         for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
             words = (text or "").split()

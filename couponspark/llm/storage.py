@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from couponspark.session import new_run_dir
 from couponspark.sources.logs import table_path
 
+# Texts can be long: few at a time keep Python workers small.
+BATCH_SETTING, TEXTS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -18,6 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps do not repeat the work, survive lost executors, and Spark
     knows the table's real size when it plans joins with it.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, TEXTS_PER_BATCH)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in smaller frames, so that what is made from them stays small too."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows].reset_index(drop=True)

@@ -22,10 +22,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponspark.llm.storage import corpus_table, stored
+from couponspark.llm.storage import corpus_table, slices, stored
 
 WORD = re.compile(r"\w+")
 SPARK_WORD = r"[\p{L}\p{N}_]+"
+# The dictionaries are learned from about so many labelled documents, picked by a hash; calibration uses all.
+TRAINING_DOCUMENTS = 20_000
 TOXIC_WORDS, ORDINARY_WORDS = 4096, 2048
 # Likelihood-ratio statistic from which a word counts as a mark of toxic text: chance gives one word in 100,000.
 SIGNIFICANCE = 20.0
@@ -34,7 +36,7 @@ LIFT = 5
 GAINS = range(3, 13)
 MOST_WINDOWS = 8
 TOXIC_FROM = 0.7
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def spelled(word: str) -> bytes:
@@ -100,12 +102,13 @@ def marking_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
     counts = stored(counts.select("word", "o", statistic.alias("statistic"), marks.alias("marks")), "word-counts")
     toxic = counts.where("marks").orderBy(F.desc("statistic"), "word").limit(TOXIC_WORDS)
     ordinary = counts.where("NOT marks").orderBy(F.desc("o"), "word").limit(ORDINARY_WORDS)
+    # Two lists of bounded length.
     return [r.word for r in toxic.select("word").collect()], [r.word for r in ordinary.select("word").collect()]
 
 
 def _count_windows(batches: Iterator[pd.DataFrame], toxic: list[str], ordinary: list[str]) -> Iterator[pd.DataFrame]:
     gains = WindowGains(toxic, ordinary)
-    for docs in batches:
+    for docs in slices(batches):
         counted = []
         for text in docs["text"]:
             high = [g for g in map(gains.__getitem__, WORD.findall((text or "").lower())) if g >= GAINS[0]]
@@ -151,7 +154,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, may_train: str = "tr
     """
     known = labels.where(f"toxic IN (0, 1) AND doc_id IS NOT NULL AND ({may_train})").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = documents.select("doc_id", "text")
-    toxic, ordinary = marking_words(texts.join(known, "doc_id"))
+    known = stored(known, "toxicity-labels")
+    share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    toxic, ordinary = marking_words(texts.join(sample, "doc_id"))
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, windows array<int>"
     counted = stored(texts.mapInPandas(lambda batches: _count_windows(batches, toxic, ordinary), schema), "toxic-windows")
 
