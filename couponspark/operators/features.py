@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponspark.functions import sql_text as q
-from couponspark.functions.columns import exprs, weekend_sql
+from couponspark.functions.columns import LABEL_HORIZON_DAYS, exprs, weekend_sql
 from couponspark.functions.discount import discount_columns
 from couponspark.operators.offline import receipts
 from couponspark.session import keep
@@ -85,9 +85,10 @@ class History:
     users: DataFrame
     merchants: DataFrame
     pairs: DataFrame
+    counts: DataFrame
 
     def release(self) -> None:
-        for t in (self.users, self.merchants, self.pairs):
+        for t in (self.users, self.merchants, self.counts):
             t.unpersist()
 
 
@@ -106,12 +107,48 @@ def user_merchant_history(train: DataFrame) -> DataFrame:
 
 
 def fit_history(train: DataFrame) -> History:
-    """The three history tables of `train`, cached because every split reads them."""
+    """The three history tables of `train`, cached because every split reads them.
+
+    `train` is read once, into counts per user and merchant; users and merchants are summed from those.
+    """
+    counts = keep(train.groupBy("user_id", "merchant_id").agg(*exprs(n="count(1)", used="sum(label)")))
+    rate = "sum(used) / sum(n)"
     return History(
-        users=keep(user_history(train)),
-        merchants=keep(merchant_history(train)),
-        pairs=keep(user_merchant_history(train)),
+        users=keep(counts.groupBy("user_id").agg(*exprs(user_receive_count="sum(n)", user_verify_rate=rate))),
+        merchants=keep(counts.groupBy("merchant_id").agg(*exprs(merchant_issue_count="sum(n)", merchant_verify_rate=rate))),
+        pairs=counts.selectExpr("user_id", "merchant_id", "used / n AS um_verify_rate"),
+        counts=counts,
+    )
+
+
+# Days after which the 15-day outcome of a receipt is known.
+OUTCOME_KNOWN_DAYS = LABEL_HORIZON_DAYS + 1
+
+
+def past_history(labelled: DataFrame) -> DataFrame:
+    """Each labelled receipt with the history of its user, merchant and pair as known on its own day.
+
+    Only receipts at least `OUTCOME_KNOWN_DAYS` older count, so a receipt's own outcome is never in it.
+    Receipts are counted per pair and day once; users and merchants are summed from those counts, and
+    running totals are taken over one row per key and day, which the calendar bounds for any busy key.
+    A receipt without a day has an empty history and is in no other's.
+    """
+    daily = labelled.filter("date_received IS NOT NULL").groupBy("user_id", "merchant_id", "date_received").agg(
+        *exprs(n="count(1)", used="sum(label)")
     )
+    out = labelled.select("user_id", "merchant_id", "coupon_id", "date_received", "label")
+    for name, keys in (("user", ["user_id"]), ("merchant", ["merchant_id"]), ("pair", ["user_id", "merchant_id"])):
+        days = daily if name == "pair" else daily.groupBy(*keys, "date_received").agg(*exprs(n="sum(n)", used="sum(used)"))
+        past = (
+            f"OVER (PARTITION BY {', '.join(keys)} ORDER BY unix_date(date_received) "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {OUTCOME_KNOWN_DAYS} PRECEDING)"
+        )
+        known = days.selectExpr(
+            *keys, "date_received", f"sum(n) {past} AS {name}_past_receipts", f"sum(used) {past} / sum(n) {past} AS {name}_past_rate"
+        )
+        out = out.join(known, [*keys, "date_received"], "left")
+    counts = [f"{name}_past_{what}" for name in ("user", "merchant", "pair") for what in ("receipts", "rate")]
+    return out.select("user_id", "merchant_id", "coupon_id", "date_received", "label", *counts).fillna(0, subset=counts)
 
 
 def attach_history(df: DataFrame, history: History) -> DataFrame:
@@ -223,6 +260,17 @@ USER_HISTORY_SQL = f"{_BASE}, {q.HISTORY} SELECT * FROM users"
 MERCHANT_HISTORY_SQL = f"{_BASE}, {q.HISTORY} SELECT * FROM merchants"
 USER_MERCHANT_HISTORY_SQL = f"{_BASE}, {q.HISTORY} SELECT * FROM pairs"
 
+def _past_sql(name: str, same: str) -> str:
+    earlier = f"FROM receipts p WHERE {same} AND p.date_received <= r.date_received - 16"
+    return f"(SELECT count(*) {earlier}) AS {name}_past_receipts, coalesce((SELECT avg(p.label) {earlier}), 0.0) AS {name}_past_rate"
+
+
+PAST_HISTORY_SQL = f"""WITH {q.OFFLINE}, {q.RECEIPTS}
+SELECT user_id, merchant_id, coupon_id, date_received, label, {_past_sql('user', 'p.user_id = r.user_id')},
+       {_past_sql('merchant', 'p.merchant_id = r.merchant_id')},
+       {_past_sql('pair', 'p.user_id = r.user_id AND p.merchant_id = r.merchant_id')}
+FROM receipts r"""
+
 TRAINING_FEATURE_TABLE_SQL = f"""{_BASE}, {q.HISTORY}, picked AS (SELECT * FROM split WHERE split = 'train')
 {q.feature_select('picked')}"""
 

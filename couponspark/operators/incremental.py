@@ -11,7 +11,8 @@ Two stored tables live under one folder:
   committed run that wrote it.
 
 Good records and quarantined lines of each run are kept beside them, under
-`records` and `quarantine`, committed by the same ledger rows.
+`records` and `quarantine`, committed by the same ledger rows. A store that also
+holds the online `log` itself returns it with those records appended.
 """
 
 from __future__ import annotations
@@ -26,10 +27,14 @@ from pyspark.sql import types as T
 from couponspark.functions import sql_text as q
 from couponspark.operators.online import merchant_consumption
 from couponspark.session import path_state
-from couponspark.sources.landing import GOOD_RECORDS_SQL, LINE_KINDS_SQL, bad_lines, classify_lines, parse_good
+from couponspark.sources.landing import GOOD_RECORDS_SQL, LINE_KINDS_SQL, PARSED_COLUMNS, bad_lines, classify_lines, parse_good
 
 COUNT_COLUMNS = ("merchant_id", "neg_count", "norm_count", "pos_count")
 
+LOG_COLUMNS = (
+    "user_id", "merchant_id", "action", "coupon_id", "discount_rate", "date_received", "date_used", "ingested_at",
+)
+
 # Number of merchant hash buckets; a merge rewrites only the buckets it touches. Size it so
 # one bucket file stays near the block size of the store (16 suits tables of a few GB).
 DEFAULT_BUCKETS = 16
@@ -141,6 +146,20 @@ class LoadStore:
         self._commit(run, self.spark.createDataFrame([(None,)], "file_name string"))
         return run
 
+    # online log
+    def initialize_log(self, online: DataFrame) -> None:
+        """Stores the typed online log that later runs append to; a store that has one keeps it."""
+        stored = self._committed("log")
+        if stored is None or stored.isEmpty():
+            run = new_run_id()
+            online.select(*LOG_COLUMNS).write.parquet(f"{self._path('log')}/run={run}")
+            self._commit(run, self.spark.createDataFrame([(None,)], "file_name string"))
+
+    def online_log(self) -> DataFrame:
+        """The stored online log with the good records of every committed run appended."""
+        parts = [t.select(*LOG_COLUMNS) for t in map(self._committed, ("log", "records")) if t is not None]
+        return parts[0].union(parts[1]) if len(parts) == 2 else parts[0]
+
     # delivered files
     def unseen_lines(self, lines: DataFrame) -> DataFrame:
         """Lines of files that no committed run has applied."""
@@ -161,7 +180,8 @@ class LoadStore:
         run = new_run_id()
         classified = classify_lines(new).persist()
         good = parse_good(classified)
-        good.write.mode("overwrite").parquet(f"{self._path('records')}/run={run}")
+        loaded = good.withColumn("ingested_at", F.current_timestamp())
+        loaded.write.mode("overwrite").parquet(f"{self._path('records')}/run={run}")
         bad_lines(classified).write.mode("overwrite").parquet(f"{self._path('quarantine')}/run={run}")
         if update_counts:
             self._merge_counts(run, merchant_consumption(good))
@@ -186,7 +206,7 @@ class LoadStore:
     def records(self) -> DataFrame | None:
         """Good records of every committed run."""
         table = self._committed("records")
-        return None if table is None else table.drop("run")
+        return None if table is None else table.select(*PARSED_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
         """Bad lines of every committed run, with their reason."""

@@ -32,9 +32,9 @@ def consumption_flags(online: DataFrame) -> DataFrame:
     )
 
 
-def merchant_consumption(online: DataFrame) -> DataFrame:
-    """Per merchant: negative, normal and positive record counts (every merchant appears)."""
-    return online.groupBy("merchant_id").agg(
+def merchant_consumption(online: DataFrame, *also_by: str) -> DataFrame:
+    """Per merchant (and the columns `also_by`): negative, normal and positive record counts (every merchant appears)."""
+    return online.groupBy("merchant_id", *also_by).agg(
         *exprs(neg_count=f"count_if({NEG})", norm_count=f"count_if({NORM})", pos_count=f"count_if({POS})")
     )
 
@@ -88,6 +88,26 @@ def merchant_ranking(ratios: DataFrame) -> DataFrame:
     return global_rank(ratios, ratio_order())
 
 
+def rankings_by_refresh(counts: DataFrame, refreshes: int) -> DataFrame:
+    """Every merchant's rank after each refresh, 0 to `refreshes`: refresh, merchant_id, rank, pos_ratio.
+
+    `counts` holds the class counts that each merchant gained at each refresh. The merchants of all
+    refreshes are numbered in one order, refresh first; that number less the rows of earlier refreshes is
+    the rank, so no refresh has to be sorted in one task.
+    """
+    gained = counts.selectExpr("*", f"explode(sequence(CAST(refresh AS INT), {refreshes})) AS through").drop("refresh")
+    totals = gained.groupBy("merchant_id", "through").agg(
+        *exprs(neg_count="sum(neg_count)", norm_count="sum(norm_count)", pos_count="sum(pos_count)")
+    )
+    ratios = active_merchants(totals).selectExpr(
+        "through AS refresh", "merchant_id", f"{half_up_sql('pos_count', 'total_count')} AS pos_ratio"
+    )
+    numbered = global_rank(ratios, [F.col("refresh").asc(), *ratio_order()], "number")
+    # One row per refresh.
+    starts = numbered.groupBy("refresh").agg(*exprs(start="min(number)"))
+    return numbered.join(F.broadcast(starts), "refresh").selectExpr("refresh", "merchant_id", "number - start + 1 AS rank", "pos_ratio")
+
+
 def rank_history(rankings: DataFrame) -> DataFrame:
     """Each merchant's rank per refresh beside its rank at the previous refresh.
 

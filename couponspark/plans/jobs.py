@@ -21,7 +21,8 @@ from couponspark.operators.models import predict, roc_auc
 from couponspark.operators.ordering import global_rank
 from couponspark.plans import modeling
 from couponspark.session import new_run_dir, path_state
-from couponspark.sources import csv_files, logs
+from couponspark.sources import csv_files, logs, month_store
+from couponspark.sources.landing import classify_lines, parse_good
 from couponspark.sources.landing import landing_file_summary as summarize_files
 from couponspark.sources.views import sql_over_views
 
@@ -140,6 +141,25 @@ def ingest_online_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.records()
 
 
+def online_log_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the online log, appends every delivered file's good records and returns the whole log."""
+    store = LoadStore(spark, new_run_dir(spark, "online-log"))
+    store.initialize_log(logs.online_log(spark, tables_dir))
+    store.apply_lines(logs.read_table(spark, tables_dir, "online_lines"), update_counts=False)
+    return store.online_log()
+
+
+def monthly_log_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores both logs typed and by event month; returns rows and late rows per table and month."""
+    store_dir = new_run_dir(spark, "months")
+    month_store.write_months({"online_log": logs.online_log(spark, tables_dir), "offline_log": logs.offline_log(spark, tables_dir)}, store_dir)
+    online, offline = (
+        month_store.month_summary(month_store.read_months(spark, store_dir, name)).selectExpr(f"'{name}' AS table_name", "*")
+        for name in ("online_log", "offline_log")
+    )
+    return online.union(offline)
+
+
 def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_files(logs.read_table(spark, tables_dir, "online_lines"))
 
@@ -183,37 +203,23 @@ def incremental_merchant_report(spark: SparkSession, tables_dir: str) -> DataFra
 DELIVERY_DATE = r"coalesce(nullif(regexp_extract(file_name, '_([0-9]{8})_[^/]*$', 1), ''), 'undated')"
 
 
-def read_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame:
-    """Every ranking written under `rankings_dir`, with its `refresh` id."""
-    return (spark.read.schema(RANKING_SCHEMA + ", refresh string").option("header", True)
-            .csv(rankings_dir))
-
-
 def merchant_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks every merchant after each delivery date and shows how it moved.
 
-    The first ranking comes from the online log alone (`delivered_through`
-    null); then the delivered files of each date, oldest first, are merged
-    into the stored counts and the merchants ranked again. Each refresh is one
-    store run, as a daily delivery job would make it. Dates come from the
-    distinct file names, so the driver holds one value per delivery day, and
-    the refresh-to-date map joined at the end has that many rows.
+    Refresh 0 ranks the online log alone (`delivered_through` null); each later one adds the delivered
+    records of one more date, oldest first. Records are counted once, per merchant and date. The driver
+    holds the distinct delivery dates only, one value per day.
     """
-    root = new_run_dir(spark, "merchant-history")
-    rankings_dir = f"{root}/rankings"
-    store = LoadStore(spark, f"{root}/store")
-    store.initialize_counts(on.merchant_consumption(logs.online_log(spark, tables_dir)))
-    lines = logs.read_table(spark, tables_dir, "online_lines").withColumn("_delivered", F.expr(DELIVERY_DATE))
-    first = refresh_merchant_ranking(store, lines.limit(0).drop("_delivered"), rankings_dir)
-    refreshes = [(first.rsplit("refresh=", 1)[1], None)]
-    dates = sorted(r._delivered for r in lines.select("_delivered").distinct().collect())
-    for date in dates:
-        batch = lines.filter(F.col("_delivered") == date).drop("_delivered")
-        path = refresh_merchant_ranking(store, batch, rankings_dir)
-        refreshes.append((path.rsplit("refresh=", 1)[1], date))
-    delivered = spark.createDataFrame(refreshes, "refresh string, delivered_through string")
-    history = on.rank_history(read_rankings(spark, rankings_dir))
-    return history.join(F.broadcast(delivered), "refresh").select(
+    lines = logs.read_table(spark, tables_dir, "online_lines")
+    dates = sorted(r.day for r in lines.selectExpr(f"{DELIVERY_DATE} AS day").distinct().collect())
+    delivered = spark.createDataFrame(list(enumerate([None, *dates])), "refresh int, delivered_through string")
+
+    columns = ["merchant_id", "coupon_id", "date_used"]
+    good = parse_good(classify_lines(lines)).selectExpr(*columns, f"{DELIVERY_DATE} AS delivered_through")
+    good = good.join(F.broadcast(delivered), "delivered_through").select(*columns, "refresh")
+    records = logs.online_log(spark, tables_dir).selectExpr(*columns, "0 AS refresh").union(good)
+    rankings = on.rankings_by_refresh(on.merchant_consumption(records, "refresh"), len(dates))
+    return on.rank_history(rankings).join(F.broadcast(delivered), "refresh").select(
         "refresh", "delivered_through", "merchant_id", "rank", "previous_rank", "rank_change", "pos_ratio")
 
 

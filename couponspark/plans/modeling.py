@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from couponspark.operators import drift, targeting
 from couponspark.operators import features as fe
 from couponspark.operators import models as md
+from couponspark.operators.offline import labelled_receipts
 from couponspark.operators.tuning import cross_validate_forest
 from couponspark.sources import logs
 from couponspark.session import cut_lineage, path_state, training_layout
@@ -136,6 +138,22 @@ def scoring_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.feature_table(logs.scoring_receipts(spark, tables_dir), prep.history, with_label=False)
 
 
+def past_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled receipt with its user's, merchant's and pair's history as known on its day."""
+    return fe.past_history(labelled_receipts(logs.offline_log(spark, tables_dir)))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the ten features differ between the training receipts and those to score."""
+    return drift.feature_drift(prepared(spark, tables_dir).train, scoring_feature_table(spark, tables_dir))
+
+
+def coupon_targeting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every known customer, the five coupons on offer that they are most likely to redeem."""
+    candidates = targeting.coupon_candidates(logs.offline_log(spark, tables_dir), logs.read_table(spark, tables_dir, "scoring_receipts"))
+    return targeting.best_offers(candidates, fitted(spark, tables_dir, "random_forest"), prepared(spark, tables_dir).history)
+
+
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten training features packed as one array per receipt, NULL as NaN."""
     return fe.feature_array(prepared(spark, tables_dir).train).select("features", "label")

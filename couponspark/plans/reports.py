@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from couponspark.operators import customers
 from couponspark.operators import offline as off
 from couponspark.operators import online as on
 from couponspark.sources import logs
@@ -154,6 +155,16 @@ def cross_channel_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return off.cross_channel_users(logs.online_log(spark, tables_dir), logs.offline_log(spark, tables_dir))
 
 
+def coupon_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offline merchant: customers won with a coupon and others, and how many came back."""
+    return customers.coupon_customer_retention(logs.offline_log(spark, tables_dir))
+
+
+def online_to_offline_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and class of online record: users, and those who bought in a shop within 15 days."""
+    return customers.online_to_offline_conversion(logs.online_log(spark, tables_dir), logs.offline_log(spark, tables_dir))
+
+
 def labelled_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every offline coupon receipt with its 15-day redemption label."""
     return off.labelled_receipts(logs.offline_log(spark, tables_dir))
