@@ -11,9 +11,9 @@ phrase differ are their windows compared one by one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,6 @@ ROUNDS = 2
 REACH = 2**ROUNDS - 1
 PHRASE = 10
 SEARCH = WINDOW - REACH - PHRASE + 1
-_SPLIT = re.compile(r"[\x20\x09-\x0D]+")
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _STRETCH = "phrase bigint, stretch bigint, first int, last int"
 
@@ -54,12 +53,23 @@ def symbol_names(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The place of the smallest of every `width` consecutive values, the first one where several are equal."""
+    where, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        right = values[step:] < values[:-step]
+        values = np.where(right, values[step:], values[:-step])
+        where = np.where(right, where[step:], where[:-step])
+        reach += step
+    return where
+
+
 def anchored_stretches(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Phrase, name of the stretch, first and last window start for every anchor; each window has one anchor."""
     names = symbol_names(hashes)
     last = len(hashes) - WINDOW
-    seen = np.lib.stride_tricks.sliding_window_view(names[REACH : REACH + last + SEARCH], SEARCH)
-    anchors = np.arange(last + 1) + REACH + seen.argmin(axis=1)
+    anchors = REACH + first_smallest(names[REACH : REACH + last + SEARCH], SEARCH)
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     ends = np.append(first[1:], last + 1) - 1
     phrases = sequence_hashes(hashes, PHRASE)[anchors[first]]
@@ -85,16 +95,19 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _window_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of every single window of the listed stretches."""
-    for docs in batches:
-        out = []
-        for hashes, stretches in zip(docs["hashes"], docs["stretches"], strict=True):
-            windows = sequence_hashes(np.asarray(hashes).view(np.uint64), WINDOW).view(np.int64)
-            for s in stretches:
-                at = np.arange(s["first"], s["last"] + 1)
-                out.append(pd.DataFrame({"phrase": s["phrase"], "stretch": s["stretch"], "window": windows[at], "place": at - s["first"]}))
-        yield pd.concat(out) if out else pd.DataFrame({"phrase": [], "stretch": [], "window": [], "place": []})
+    for batch in batches:
+        listed = batch.column("stretches")
+        phrase, stretch, first, last = (listed.values.field(c).to_numpy() for c in ("phrase", "stretch", "first", "last"))
+        offsets = listed.offsets.to_numpy()
+        for row, hashes in enumerate(list_slices(batch.column("hashes"))):
+            own = slice(offsets[row], offsets[row + 1])
+            n = last[own] - first[own] + 1
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            windows = sequence_hashes(hashes, WINDOW)[np.repeat(first[own], n) + place].view(np.int64)
+            columns = np.repeat(phrase[own], n), np.repeat(stretch[own], n), windows, place.astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "stretch", "window", "place"])
 
 
 def removed_words(n_words: int, starts: Iterator[tuple[int, int]]) -> np.ndarray:
@@ -111,8 +124,8 @@ def _kept_sha256(text: pd.Series, n_words: pd.Series, ranges: pd.Series) -> pd.S
     out = []
     for t, n, r in zip(text, n_words, ranges, strict=True):
         gone = removed_words(n, ((x["first"], x["last"]) for x in r))
-        kept = [w for w, g in zip(filter(None, _SPLIT.split(t)), gone, strict=True) if not g]
-        out.append(sha256(" ".join(kept).encode()).hexdigest())
+        # Bytes are split at ASCII white space only, which is what sets words apart.
+        out.append(sha256(b" ".join(compress(t.encode().split(), (~gone).tolist()))).hexdigest())
     return pd.Series(out, dtype="object")
 
 
@@ -124,10 +137,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     has no words; a text shorter than a window loses none. Every input row gives one row and counts as an
     occurrence, repeated rows included.
     """
-    text_words = words(F.col("text"))
-    prepared = documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.size(text_words).cast("bigint").alias("n_words"),
-        F.sha2(F.array_join(text_words, " "), 256).alias("all_sha256"), word_hashes(F.col("text")).alias("hashes"),
+    # Words are a column of their own so that each text is split once.
+    split = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
+    prepared = split.select(
+        "doc_id", "text_hash", F.size("words").cast("bigint").alias("n_words"), F.sha2(F.array_join("words", " "), 256).alias("all_sha256"),
+        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     schema = f"doc_id bigint, text_hash bigint, n_words bigint, all_sha256 string, stretches array<struct<{_STRETCH}>>"
     parsed = stored(prepared.mapInArrow(_stretch_batches, schema).select("*", F.monotonically_increasing_id().alias("row_id")), "stretches")
@@ -147,7 +161,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     source = parsed.select("row_id", F.coalesce("doc_id", F.lit(-1)).alias("source_id"), "text_hash")
     texts = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("source_id"), F.xxhash64("text").alias("text_hash"), "text")
     examples = texts.join(source.join(examples, "row_id"), ["source_id", "text_hash"])
-    windows = examples.select(word_hashes(F.col("text")).alias("hashes"), "stretches").mapInPandas(
+    windows = examples.select(word_hashes(F.col("text")).alias("hashes"), "stretches").mapInArrow(
         _window_batches, "phrase bigint, stretch bigint, window bigint, place int"
     )
     windows = stored(windows, "windows")
