@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -29,7 +30,7 @@ SALTS = 64
 PARTNERS = 24
 STEPS = 400
 WHITE = re.compile(r"[ \t\n\r]+")
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 MARK = "|"
 
 
@@ -70,12 +71,16 @@ class WordIds:
                 self.ids[word] = stem + self.stops[word[-1]]
 
     def of_text(self, text: str) -> bytes:
+        # The tokenizer lowers each letter by itself; Python does too, but for a capital sigma that ends a word.
+        if "\u03a3" not in text:
+            text = text.lower()
         # str.split also splits at four control characters that the tokenizer takes for text.
         words = WHITE.split(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
         unseen = set(words).difference(self.ids)
         if len(self.ids) + len(unseen) > CACHED_WORDS:
-            self.ids.clear()
-            unseen = set(words)
+            # Common words are met, and so listed, early: they stay.
+            self.ids = dict(islice(self.ids.items(), CACHED_WORDS // 2))
+            unseen = set(words).difference(self.ids)
         if unseen:
             self._learn(unseen)
         return b"".join(map(self.ids.__getitem__, words))
