@@ -189,6 +189,8 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     held = parsed.select("row_id", "host", "title", F.explode(F.array_distinct("subtrees")).alias("subtree")).where("subtree != 0")
     template = held.groupBy("host", "subtree").agg(F.count_distinct("title").alias("n")).where(F.col("n") >= min_pages)
     per_page = held.join(template, ["host", "subtree"], "left_semi").groupBy("row_id").agg(F.collect_list("subtree").alias("template"))
+    # With its size known, Spark moves the page texts only where many pages hold template.
+    per_page = stored(per_page, "page-templates")
     text = _remaining_text("blocks", "containers", "parents", "subtrees", "template")
     texts = parsed.join(per_page, "row_id", "left").select("page_id", "url", text.alias("text"))
     return texts.select("*", F.char_length("text").cast("long").alias("n_chars"))
