@@ -90,14 +90,15 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     marked = found.join(common, "chunk_hash").select(*_REF, F.struct("place", "chunk_hash", (place == F.col("least")).alias("first")).alias("p"))
     marked = marked.groupBy(*_REF).agg(F.collect_set("p").alias("places"))
 
+    # The tables of repeated chunks grow with the corpus, so both joins with the texts are merge joins at every size.
     schema = "ref_id bigint, ref_hash bigint, place int, chunk_hash bigint, first boolean, chunk string"
-    chunks = stored(texts.join(marked, _REF).mapInPandas(_text_batches, schema), "repeated-chunks")
+    chunks = stored(texts.join(marked.hint("merge"), _REF).mapInPandas(_text_batches, schema), "repeated-chunks")
     kept = chunks.where("first").select("chunk_hash", F.col("chunk").alias("first_chunk")).distinct()
     removed = chunks.where("NOT first").join(kept, "chunk_hash").where("chunk = first_chunk")
     removed = stored(removed.groupBy(*_REF).agg(F.collect_set("place").alias("removed")), "removed-chunks")
 
     own = removed.select(F.col("ref_id").alias("removed_id"), F.col("ref_hash").alias("removed_hash"), F.col("removed").alias("removed_places"))
-    rows = documents.join(own, (ref[0] == F.col("removed_id")) & (ref[1] == F.col("removed_hash")), "left")
+    rows = documents.join(own.hint("merge"), (ref[0] == F.col("removed_id")) & (ref[1] == F.col("removed_hash")), "left")
     cut = F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(_without(F.coalesce("text", F.lit("")), "removed_places"))
     columns = [cut.alias("text") if c == "text" else documents[c] for c in documents.columns]
     return rows.select(*columns, F.coalesce(F.size("removed_places"), F.lit(0)).cast("long").alias("n_removed"))
