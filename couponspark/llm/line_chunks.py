@@ -1,47 +1,44 @@
-"""Removal of repeated groups of lines, by content-defined chunks.
+"""Removal of repeated groups of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk
-ends, so that a passage is cut alike wherever it stands in a document. Chunks
-of several lines that the corpus holds more than once are compared byte for
-byte with their first occurrence, which stays; the others are removed.
+Every two neighbouring lines are a chunk, hashed wherever they stand, so that a
+repeated passage of two lines or more is found whatever surrounds it. Chunks
+that the corpus holds more than once are compared with their first occurrence,
+which stays. What the others cover goes: a longer passage from its first line
+to its last, and the whole text of a copied document.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructType
 from xxhash import xxh64_intdigest
 
 from couponspark.llm.storage import corpus_table, slices, stored
 
-LEAST_LINES = 2
-MEAN_LINES = 3
-# Shorter chunks, such as two one-word lines, recur by chance.
-LEAST_CHARS = 100
+# Shorter passages, such as two one-word lines, recur by chance.
+LEAST_CHARS = 30
+NEXT_LINE = re.compile(r"\n(?=[^\S\n]*\S)")
 _REF = ["ref_id", "ref_hash"]
 
 
 def line_chunks(text: str) -> list[str]:
-    """The text cut into chunks of lines; joined by line feeds they give the text again."""
-    chunks, current, before = [], [], 0
-    for line in text.split("\n"):
-        current.append(line)
-        own = xxh64_intdigest(line.encode("utf-8", "replace"))
-        if len(current) >= LEAST_LINES and (before * 3 + own >> 7) % MEAN_LINES == 0:
-            chunks.append("\n".join(current))
-            current = []
-        before = own
-    if current:
-        chunks.append("\n".join(current))
-    return chunks
+    """The lines of a text, blank ones with the line before them; joined by line feeds they give the text again."""
+    lines = NEXT_LINE.split(text)
+    if len(lines) > 1 and not lines[0].strip():
+        lines[:2] = [f"{lines[0]}\n{lines[1]}"]
+    return lines
 
 
-def _counts(chunk: str) -> bool:
-    return len(chunk) >= LEAST_CHARS and chunk.count("\n") + 1 >= LEAST_LINES
+def _pairs(text: str) -> list[str]:
+    """Every two neighbouring lines, without the blank space around them."""
+    lines = [line.strip() for line in line_chunks(text)]
+    return [f"{a}\n{b}" for a, b in zip(lines, lines[1:])]
 
 
 def _hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,8 +47,7 @@ def _hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             [
                 (ref_id, ref_hash, place, xxh64_intdigest(chunk.encode("utf-8", "replace")) - (1 << 63))
                 for ref_id, ref_hash, text in zip(docs["ref_id"], docs["ref_hash"], docs["text"], strict=True)
-                for place, chunk in enumerate(line_chunks(text))
-                if _counts(chunk)
+                for place, chunk in enumerate(_pairs(text))
             ],
             columns=[*_REF, "place", "chunk_hash"],
         )
@@ -61,47 +57,63 @@ def _text_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in slices(batches):
         rows = []
         for ref_id, ref_hash, text, places in zip(docs["ref_id"], docs["ref_hash"], docs["text"], docs["places"], strict=True):
-            chunks = line_chunks(text)
-            rows += [(ref_id, ref_hash, p["place"], p["chunk_hash"], p["first"], chunks[p["place"]]) for p in places]
-        yield pd.DataFrame(rows, columns=[*_REF, "place", "chunk_hash", "first", "chunk"])
+            chunks = _pairs(text)
+            rows += [(ref_id, ref_hash, p["place"], p["chunk_hash"], p["first"], p["overlaps"], chunks[p["place"]]) for p in places]
+        yield pd.DataFrame(rows, columns=[*_REF, "place", "chunk_hash", "first", "overlaps", "chunk"])
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, removed: pd.Series) -> pd.Series:
-    out = []
-    for t, places in zip(text, removed, strict=True):
-        gone = set(places) if places is not None else None
-        out.append("\n".join(c for k, c in enumerate(line_chunks(t)) if k not in gone) if gone else t)
-    return pd.Series(out, dtype="object")
+def without_lines(text: str, repeated: set[int]) -> tuple[str, int]:
+    """The text without its repeated lines, and how many went; passages too short to tell from chance stay."""
+    kept, n_removed = [], 0
+    for again, run in groupby(enumerate(line_chunks(text)), lambda line: line[0] in repeated):
+        lines = [line for _, line in run]
+        if again and sum(map(len, lines)) >= LEAST_CHARS:
+            n_removed += len(lines)
+        else:
+            kept += lines
+    return "\n".join(kept), n_removed
+
+
+@F.pandas_udf(StructType().add("text", StringType()).add("n_removed", LongType()))
+def _without(text: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    rows = zip(text, repeated, strict=True)
+    return pd.DataFrame([without_lines(t, set(lines)) if lines is not None else (t, 0) for t, lines in rows], columns=["text", "n_removed"])
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """All rows and columns of `documents`, with repeated chunks of lines taken out of text.
+    """All rows and columns of `documents`, with repeated passages of two lines or more taken out of text.
 
-    Adds n_removed, the number of chunks removed. The first occurrence, by doc_id and place, stays. A null or empty
-    text is returned as it is. Rows that repeat both doc_id and text are one document, whose chunks do
-    not count as copies of each other.
+    Adds n_removed, the number of lines removed. The first occurrence of two neighbouring lines, by doc_id
+    and place, is no reason to remove them; for every line that goes, an equal one stays before it. Blank
+    lines count with the line before them. A null or empty text is returned as it is. Rows that repeat
+    both doc_id and text are one document, whose lines do not count as copies of each other.
     """
     ref = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("ref_id"), F.xxhash64("text").alias("ref_hash")]
     texts = documents.where("text IS NOT NULL").select(*ref, "text")
     found = stored(texts.mapInPandas(_hash_batches, "ref_id bigint, ref_hash bigint, place int, chunk_hash bigint"), "line-chunks")
     place = F.struct(*_REF, "place")
     common = found.groupBy("chunk_hash").agg(F.min(place).alias("least"), F.max(place).alias("most")).where("least != most")
-    marked = found.join(common, "chunk_hash").select(*_REF, F.struct("place", "chunk_hash", (place == F.col("least")).alias("first")).alias("p"))
-    marked = marked.groupBy(*_REF).agg(F.collect_set("p").alias("places"))
+    # Stored first, so that Spark can split the rows of a very common chunk between tasks.
+    common = stored(common.select("chunk_hash", "least"), "common-chunks")
+    # In a run of equal lines the second chunk shares a line with the first one, which stays whole.
+    overlaps = F.struct(*_REF, (F.col("place") - 1).alias("place")) == F.col("least")
+    mark = F.struct("place", "chunk_hash", (place == F.col("least")).alias("first"), overlaps.alias("overlaps"))
+    marked = found.join(common, "chunk_hash").select(*_REF, mark.alias("p")).groupBy(*_REF).agg(F.collect_set("p").alias("places"))
 
     # The tables of repeated chunks grow with the corpus, so both joins with the texts are merge joins at every size.
-    schema = "ref_id bigint, ref_hash bigint, place int, chunk_hash bigint, first boolean, chunk string"
+    schema = "ref_id bigint, ref_hash bigint, place int, chunk_hash bigint, first boolean, overlaps boolean, chunk string"
     chunks = stored(texts.join(marked.hint("merge"), _REF).mapInPandas(_text_batches, schema), "repeated-chunks")
     kept = chunks.where("first").select("chunk_hash", F.col("chunk").alias("first_chunk")).distinct()
     removed = chunks.where("NOT first").join(kept, "chunk_hash").where("chunk = first_chunk")
-    removed = stored(removed.groupBy(*_REF).agg(F.collect_set("place").alias("removed")), "removed-chunks")
+    removed = removed.select(*_REF, F.explode(F.expr("IF(overlaps, array(place + 1), array(place, place + 1))")).alias("line"))
+    removed = stored(removed.groupBy(*_REF).agg(F.collect_set("line").alias("lines")), "repeated-lines")
 
-    own = removed.select(F.col("ref_id").alias("removed_id"), F.col("ref_hash").alias("removed_hash"), F.col("removed").alias("removed_places"))
+    own = removed.select(F.col("ref_id").alias("removed_id"), F.col("ref_hash").alias("removed_hash"), F.col("lines").alias("removed_lines"))
     rows = documents.join(own.hint("merge"), (ref[0] == F.col("removed_id")) & (ref[1] == F.col("removed_hash")), "left")
-    cut = F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(_without(F.coalesce("text", F.lit("")), "removed_places"))
-    columns = [cut.alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return rows.select(*columns, F.coalesce(F.size("removed_places"), F.lit(0)).cast("long").alias("n_removed"))
+    cut = _without(F.coalesce("text", F.lit("")), "removed_lines")
+    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(cut["text"])
+    columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns]
+    return rows.select(*columns, cut["n_removed"].alias("n_removed"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

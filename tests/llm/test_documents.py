@@ -137,6 +137,22 @@ def test_line_chunks(spark, odd_ids, none):
     assert line_chunks.remove_repeated_chunks(none.drop("n_removed")).count() == 0
 
 
+def test_short_passages_between_different_lines(spark):
+    line = lambda seed: " ".join(_words(seed, 9))
+    rows, expected = [], {}
+    for n in (2, 3, 5):
+        passage = [line(1000 * n + k) for k in range(n)]
+        for copy in range(3):
+            own = [line(100 * n + 10 * copy + k) for k in range(4)]
+            rows.append((10 * n + copy, "\n".join([*own[:2], *passage, *own[2:]])))
+            expected[10 * n + copy] = ("\n".join(own), n) if copy else (rows[-1][1], 0)
+    refrain = line(7)
+    rows.append((90, "\n".join([refrain] * 5)))
+    expected[90] = (f"{refrain}\n{refrain}", 3)
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == expected
+
+
 def test_packing_round_trip(docs, texts, odd_ids, none):
     from tokenizers import Tokenizer
 
