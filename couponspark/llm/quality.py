@@ -25,21 +25,27 @@ from pyspark.sql import functions as F
 from couponspark.llm.storage import corpus_table, slices, stored
 
 # Each rule: a share of the text, up to which it speaks for the document, and from which it speaks against it.
+# Every kind of fault is seen by two rules or more: one that nobody confirms would be outvoted.
 RULES = {
     "symbols": ("n_symbols / n_chars", 0.01, 0.05),
+    "marked words": ("n_marked / n_words", 0.05, 0.2),
     "capitals": ("n_capitals / n_chars", 0.08, 0.3),
+    "shouted words": ("n_shouted / n_words", 0.1, 0.3),
     "echoes": ("n_echoes / n_words", 0.02, 0.2),
+    "echoes after one word": ("n_second_echoes / n_words", 0.05, 0.2),
+    "echoes after two words": ("n_third_echoes / n_words", 0.05, 0.2),
     "unending": ("1 - least(1, 40 * n_ends / n_words)", 0.3, 0.8),
 }
 # Documents of fewer words are judged by no rule.
 LEAST_WORDS = 5
 EM_STEPS = 100
-# Rules are set so that they rarely object to good text: at this rate, believed as firmly as so many times all documents.
-# Otherwise one rule's objections to a fault that only it can see would be outvoted.
-RARE_OBJECTION = (0.001, 20)
+# What is believed before any document is seen, as approvals among so many documents: few enough for the data to decide.
+GOOD_APPROVED, BAD_APPROVED = (9.9, 10.0), (1.0, 2.0)
 # Buckets of word shapes; the last one is for words that repeat the one before.
 FEATURES = 256
-MEASURES = ["n_words", "n_chars", "n_echoes", "n_symbols", "n_capitals", "n_ends"]
+MEASURES = [
+    "n_words", "n_chars", "n_echoes", "n_second_echoes", "n_third_echoes", "n_symbols", "n_capitals", "n_ends", "n_marked", "n_shouted",
+]
 SMALL, CAPITALS, DIGITS = re.compile(r"[^\W\d_A-Z]+"), re.compile(r"[A-Z]+"), re.compile(r"\d+")
 SYMBOLS = frozenset("#$%&*|<>{}\\^~=+_@!")
 CACHED_WORDS = 200_000
@@ -53,13 +59,14 @@ def shape_of(word: str) -> str:
 
 
 class WordKinds(dict):
-    """For every word met so far: bucket of its shape, symbols, capitals, whether it ends a sentence."""
+    """For every word met so far: bucket of its shape, symbols, capitals, whether it ends a sentence, holds symbols, is all capitals."""
 
-    def __missing__(self, word: str) -> tuple[int, int, int, bool]:
+    def __missing__(self, word: str) -> tuple[int, int, int, bool, bool, bool]:
         if len(self) >= CACHED_WORDS:
             self.clear()
         bucket = crc32(shape_of(word).encode("utf-8", "replace")) % (FEATURES - 1)
-        kind = bucket, sum(c in SYMBOLS for c in word), sum(map(str.isupper, word)), word[-1] in ".!?" and word[-2:] != "!!"
+        symbols, capitals = sum(c in SYMBOLS for c in word), sum(map(str.isupper, word))
+        kind = bucket, symbols, capitals, word[-1] in ".!?" and word[-2:] != "!!", symbols > 0, capitals > 1 and word.isupper()
         self[word] = kind
         return kind
 
@@ -70,19 +77,19 @@ def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
             words = (text or "").split()
-            echoes = sum(map(eq, words, words[1:]))
-            found = np.array([kinds[w] for w in words], np.int64).reshape(-1, 4)
+            echoes = [sum(map(eq, words, words[n:])) for n in (1, 2, 3)]
+            found = np.array([kinds[w] for w in words], np.int64).reshape(-1, 6)
             shapes = np.bincount(found[:, 0], minlength=FEATURES).astype(np.float32)
-            shapes[-1] = echoes
-            rows.append((doc_id, len(words), max(1, len(text or "")), echoes, *found[:, 1:].sum(axis=0).tolist(), shapes / max(1, len(words))))
+            shapes[-1] = echoes[0]
+            rows.append((doc_id, len(words), max(1, len(text or "")), *echoes, *found[:, 1:].sum(axis=0).tolist(), shapes / max(1, len(words))))
         yield pd.DataFrame(rows, columns=["doc_id", *MEASURES, "shapes"])
 
 
 def estimate_accuracies(patterns: dict[tuple[int, ...], float]) -> dict[tuple[int, ...], float]:
     """The likelihood that a document is good for every pattern of votes (1 good, -1 bad, 0 silent), by EM.
 
-    `patterns` says how many documents have each pattern. Starts by believing every objection: a rule sees
-    one kind of fault only, so the others' approval says little about it.
+    `patterns` says how many documents have each pattern. Starts by believing every objection; a rule whose
+    objections the others do not bear out then loses its weight.
     """
     good = {p: 0.1 if min(p) < 0 else 0.9 if max(p) > 0 else 0.5 for p in patterns}
     for _ in range(EM_STEPS if patterns else 0):
@@ -90,7 +97,7 @@ def estimate_accuracies(patterns: dict[tuple[int, ...], float]) -> dict[tuple[in
         share = min(1 - 1e-6, max(1e-6, sum(n * good[p] for p, n in patterns.items()) / total))
         rates = []  # per rule: how often it votes good on good, and on bad documents
         for k in range(len(next(iter(patterns)))):
-            tally = [RARE_OBJECTION[1] * total * (1 - RARE_OBJECTION[0]), RARE_OBJECTION[1] * total, 1.0, 2.0]
+            tally = [*GOOD_APPROVED, *BAD_APPROVED]
             for p, n in patterns.items():
                 if p[k]:
                     tally[0] += n * good[p] * (p[k] > 0)

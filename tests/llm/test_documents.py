@@ -246,3 +246,22 @@ def test_quality_finds_faults_without_labels(spark, odd_ids, none):
     assert got == {k: k % 10 != 0 for k in range(400)}
     assert quality.score_quality(odd_ids).count() == 4
     assert quality.score_quality(none).count() == 0
+
+
+def test_quality_rule_that_is_wrong_on_a_third_of_good_texts(spark):
+    votes = {(1, 1, 1, 1): 6000, (-1, 1, 1, 1): 3000, (-1, -1, -1, 1): 300, (-1, -1, 1, -1): 300, (1, 1, -1, -1): 300}
+    good = quality.estimate_accuracies(votes)
+    assert {v: p > 0.5 for v, p in good.items()} == {v: n >= 3000 for v, n in votes.items()}
+
+    rng, rows = random.Random(10), []
+    for k in range(400):
+        words = _words(k, 60, 3000)
+        if k % 10 == 0:
+            text = " ".join(w + rng.choice(("$$$", "###")) for w in words)
+        elif k % 3 == 0:  # many capitals, as in lists of names
+            text = ". ".join(" ".join(f"{rng.choice('ABCDEFGH')}{rng.choice('aeiou')}" for _ in range(8)) for _ in range(8)) + "."
+        else:
+            text = ". ".join(" ".join(words[i : i + 8]).capitalize() for i in range(0, 60, 8)) + "."
+        rows.append((k, text))
+    got = {r.doc_id: r.kept for r in quality.score_quality(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {k: k % 10 != 0 for k in range(400)}
