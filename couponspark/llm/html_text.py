@@ -3,7 +3,8 @@
 Every element subtree that could be a widget of the site is hashed; Spark
 counts per host on how many differently titled pages each hash occurs, and
 subtrees found on many of them are deleted. Elements that never hold article
-text (menus, footers, adverts, forms, comments) are left out while parsing.
+text (menus, footers, adverts, forms, comments) are left out while parsing,
+but never an article or main part, nor a form around the whole page.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from couponspark.llm.storage import corpus_table, slices, stored
 MIN_PAGES = 5
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 NEVER_TEXT = {
-    "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "menu", "dialog", "form", "button", "select",
+    "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "menu", "dialog", "button", "select",
     "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "map",
 }
 INLINE = {
@@ -35,35 +36,42 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre",
 CLOSED_BY_BLOCK = {"p"}
 SAME_LEVEL = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LIST_LIMITS = {"ul", "ol", "dl", "table"}
-# Words in a class, id or role that name parts of a page other than its article.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|advertising|banner|sponsor|sponsored|promo|cookie|cookies|consent|gdpr|"
+# Classes, ids and roles of parts of a page other than its article, also joined: cookie-banner, but not has-sidebar.
+BOILERPLATE = (
+    r"(?:ad|ads|advert|adverts|advertisement|advertising|banner|sponsor|sponsored|promo|cookie|cookies|consent|gdpr|"
     r"notice|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|footer|masthead|"
-    r"comment|comments|disqus|share|sharing|social|related|recommended|pagination|search|login|contentinfo|complementary)(?=$|[\s_-])"
+    r"comment|comments|disqus|share|sharing|social|related|recommended|pagination|search|login|contentinfo|complementary)"
 )
+BOILERPLATE = re.compile(rf"(?<!\S){BOILERPLATE}(?:[_-]+{BOILERPLATE})*(?!\S)")
+# Why an element's text is left out: only for its name, which an article inside it overrules, or for good.
+BY_NAME, FOR_GOOD = 1, 2
+# An article inside an element that is left out by name may be a reader's comment; others come first.
+DOUBTFUL, CERTAIN = 1, 2
 
 
 class _Page(HTMLParser):
     """Collects text blocks, and the containers that hold them, from one page."""
 
-    def __init__(self) -> None:
+    def __init__(self, by_name: bool) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, bool, bool]] = []  # tag, container, skipped, inside an article
-        self.blocks: list[tuple[str, int, bool]] = []
+        self.by_name = by_name
+        self.stack: list[tuple[str, int, int, int, int]] = []  # tag, container, skipped, inside an article, form
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.forms: list[bool] = []  # whether each holds an article
         self.parents: list[int] = []
         self.text: list[str] = []
         self.title: list[str] = []
 
-    def _top(self) -> tuple[str, int, bool, bool]:
-        return self.stack[-1] if self.stack else ("", -1, False, False)
+    def _top(self) -> tuple[str, int, int, int, int]:
+        return self.stack[-1] if self.stack else ("", -1, 0, 0, -1)
 
     def end_block(self) -> None:
         if self.text:
             words = "".join(self.text).split()
             self.text = []
             if words:
-                _, container, _, article = self._top()
-                self.blocks.append((" ".join(words), container, article))
+                _, container, _, article, form = self._top()
+                self.blocks.append((" ".join(words), container, article, form))
 
     def _close_open(self, tag: str) -> None:
         """Closes elements whose end tag may be left out before `tag`."""
@@ -92,20 +100,30 @@ class _Page(HTMLParser):
         self._close_open(tag)
         if tag in VOID:
             return
-        _, container, skipped, article = self._top()
+        _, container, skipped, article, form = self._top()
         named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()
         hidden = "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "").lower()
         is_main = tag in ("article", "main") or "main" == (named.get("role") or "").lower()
-        off = tag in NEVER_TEXT or hidden or (tag == "header" and not article)
-        off = off or (tag not in ("html", "body") and bool(names.strip()) and bool(BOILERPLATE.search(names)))
+        off = FOR_GOOD if tag in NEVER_TEXT or hidden or (tag == "header" and not article) else 0
+        if is_main:
+            if not article:
+                article = DOUBTFUL if skipped else CERTAIN
+                skipped = 0 if skipped == BY_NAME else skipped
+            if form >= 0 and not skipped:
+                self.forms[form] = True
+        elif not off and self.by_name and tag not in ("html", "body") and names.strip() and BOILERPLATE.search(names):
+            off = BY_NAME
+        if tag == "form" and form < 0:
+            self.forms.append(False)
+            form = len(self.forms) - 1
         if off and not skipped and tag in INLINE:
             self.text.append(" ")
         if not off and not skipped and not is_main and tag not in INLINE and tag not in ("html", "body"):
             if not (article and tag in PARAGRAPHS):
                 self.parents.append(container)
                 container = len(self.parents) - 1
-        self.stack.append((tag, container, skipped or off, article or is_main))
+        self.stack.append((tag, container, max(skipped, off), article, form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash of <div/>
@@ -127,18 +145,33 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
+def _read_page(html: str, by_name: bool) -> tuple[_Page, list[tuple[str, int, int, int]]]:
+    """The parsed page and its text blocks, without those of forms that are only a part of it."""
+    page = _Page(by_name)
+    page.feed(html)
+    page.close()
+    page.end_block()
+    sizes = [0] * len(page.forms)
+    for text, _, _, form in page.blocks:
+        if form >= 0:
+            sizes[form] += len(text)
+    total = sum(len(b[0]) for b in page.blocks)
+    whole = [holds_article or 2 * size > total for holds_article, size in zip(page.forms, sizes, strict=True)]
+    return page, [b for b in page.blocks if b[3] < 0 or whole[b[3]]]
+
+
 def parse_page(html: str | None) -> dict:
     """Text blocks of a page in order, the container of each, and every container's parent and content hash.
 
-    Where the page marks an article or main part, only the blocks inside it are taken.
+    Where the page marks an article or main part, only the blocks inside it are taken. Where the names of
+    its elements would leave nothing, they are ignored.
     """
-    page = _Page()
-    page.feed(html or "")
-    page.close()
-    page.end_block()
-    blocks = [b for b in page.blocks if b[2]] or page.blocks
+    page, blocks = _read_page(html or "", True)
+    if not blocks:
+        page, blocks = _read_page(html or "", False)
+    blocks = [b for b in blocks if b[2] == CERTAIN] or blocks
     sums = [0] * len(page.parents)
-    for text, container, _ in blocks:
+    for text, container, *_ in blocks:
         if container >= 0:
             sums[container] = crc32(text.encode("utf-8", "replace"), sums[container] + 1)
     for k in range(len(sums) - 1, -1, -1):  # a parent comes before its children

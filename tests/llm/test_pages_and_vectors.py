@@ -27,6 +27,23 @@ def test_copies_of_one_page_are_not_template(spark):
     assert {r.text for r in html_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()} == {"Copied text"}
 
 
+def test_articles_inside_oddly_named_elements():
+    text = "<h1>Title</h1><p>The whole article</p>"
+    pages = [
+        f"<main class='content no-sidebar'>{text}</main>",
+        f"<div class='layout has-sidebar'><div>{text}</div></div>",
+        f"<div class='sidebar'><article class='post category-social'>{text}</article></div>",
+        f"<article class='social'>{text}<div class='comments'><article>Reader</article></div></article><div id='comments'><article>Reader</article></div>",
+        f"<form id='page'><div class='cookie-banner'>Cookies</div><main>{text}</main></form>",
+        f"<div>Skip</div><form id='page'><div>{text}</div><button>Go</button></form>",
+        f"<div class='page search'>{text}</div>",
+        f"<div>{text}</div><form>Your name</form><div class='cookie-banner'>Cookies</div>",
+    ]
+    expected = [["Title", "The whole article"]] * len(pages)
+    expected[5] = ["Skip", *expected[5]]
+    assert [html_text.parse_page(p)["blocks"] for p in pages] == expected
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 16)).astype(np.float32) * rng.choice([0.01, 1, 50], (300, 1)).astype(np.float32)
