@@ -153,6 +153,16 @@ def test_short_passages_between_different_lines(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == expected
 
 
+def test_copied_documents_leave_no_remainder(spark):
+    lines = [" ".join(_words(300 + k, 3 + k)) for k in range(9)]
+    texts = ["\n".join(lines), "\n\n".join(lines[:4]) + "\n", "\n".join([*lines[:6], "Yes."]), "One line alone " * 9]
+    rows = [(10 * copy + k, t, len(t)) for copy in range(3) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int")
+    got = {r.doc_id: (r.text, r.n_chars) for r in line_chunks.drop_repeated_lines(spark, docs, "").collect()}
+    # The third text shares its first lines with the first one, and a text of one line is no group of lines.
+    assert got == {0: (texts[0], len(texts[0])), 2: ("Yes.", 4)} | {k: (texts[3], len(texts[3])) for k in (3, 13, 23)}
+
+
 def test_packing_round_trip(docs, texts, odd_ids, none):
     from tokenizers import Tokenizer
 
