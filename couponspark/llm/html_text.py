@@ -1,7 +1,7 @@
 """Main text of web pages, without the template their site repeats.
 
 Every element subtree that could be a widget of the site is hashed; Spark
-counts per host on how many differently titled pages each hash occurs, and
+counts per host on how many pages of different text each hash occurs, and
 subtrees found on many of them are deleted. Elements that never hold article
 text (menus, footers, adverts, forms, comments) are left out while parsing,
 but never an article or main part, nor a form around the whole page.
@@ -24,7 +24,7 @@ from couponspark.llm.storage import corpus_table, slices, stored
 MIN_PAGES = 5
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 NEVER_TEXT = {
-    "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "menu", "dialog", "button", "select",
+    "head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "menu", "dialog", "button", "select",
     "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "map",
 }
 INLINE = {
@@ -60,7 +60,6 @@ class _Page(HTMLParser):
         self.forms: list[bool] = []  # whether each holds an article
         self.parents: list[int] = []
         self.text: list[str] = []
-        self.title: list[str] = []
 
     def _top(self) -> tuple[str, int, int, int, int]:
         return self.stack[-1] if self.stack else ("", -1, 0, 0, -1)
@@ -139,9 +138,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if any(t == "title" for t, *_ in self.stack[-1:]):
-            self.title.append(data)
-        elif not self._top()[2]:
+        if not self._top()[2]:
             self.text.append(data)
 
 
@@ -179,13 +176,13 @@ def parse_page(html: str | None) -> dict:
             sums[page.parents[k]] = crc32(sums[k].to_bytes(8, "little"), sums[page.parents[k]] + 1)
     return {
         "blocks": [b[0] for b in blocks], "containers": [b[1] for b in blocks], "parents": page.parents, "subtrees": sums,
-        "title": crc32(" ".join("".join(page.title).split()).encode("utf-8", "replace")),
+        "content": crc32("\n".join(b[0] for b in blocks).encode("utf-8", "replace")),
     }
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in slices(batches):
-        parsed = pd.DataFrame([parse_page(h) for h in pages["html"]], columns=["blocks", "containers", "parents", "subtrees", "title"])
+        parsed = pd.DataFrame([parse_page(h) for h in pages["html"]], columns=["blocks", "containers", "parents", "subtrees", "content"])
         yield pd.concat([pages[["page_id", "url"]].reset_index(drop=True), parsed], axis=1)
 
 
@@ -206,21 +203,21 @@ def _remaining_text(blocks: pd.Series, containers: pd.Series, parents: pd.Series
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars.
 
-    A subtree is template where at least `min_pages` differently titled pages of its host hold it;
-    copies of one page share a title and so do not make its text a template. Paragraphs inside an
+    A subtree is template where at least `min_pages` pages of its host with different texts hold it;
+    copies of one page count once and so do not make its text a template. Paragraphs inside an
     article are never taken for template. Null or empty html gives an empty text; a null url is a
     host of its own. Every input row gives one row, repeated rows included.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/]*://([^/?#]*)", 1))
     schema = (
         f"page_id {dict(pages.dtypes)['page_id']}, url string, blocks array<string>, containers array<int>, parents array<int>, "
-        "subtrees array<bigint>, title bigint"
+        "subtrees array<bigint>, content bigint"
     )
     parsed = pages.select("page_id", "url", "html").mapInPandas(_parse_batches, schema)
     parsed = stored(parsed.select("*", host.alias("host"), F.monotonically_increasing_id().alias("row_id")), "parsed-pages")
 
-    held = parsed.select("row_id", "host", "title", F.explode(F.array_distinct("subtrees")).alias("subtree")).where("subtree != 0")
-    template = held.groupBy("host", "subtree").agg(F.count_distinct("title").alias("n")).where(F.col("n") >= min_pages)
+    held = parsed.select("row_id", "host", "content", F.explode(F.array_distinct("subtrees")).alias("subtree")).where("subtree != 0")
+    template = held.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= min_pages)
     per_page = held.join(template, ["host", "subtree"], "left_semi").groupBy("row_id").agg(F.collect_list("subtree").alias("template"))
     # With its size known, Spark moves the page texts only where many pages hold template.
     per_page = stored(per_page, "page-templates")

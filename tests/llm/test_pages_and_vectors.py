@@ -27,6 +27,13 @@ def test_copies_of_one_page_are_not_template(spark):
     assert {r.text for r in html_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()} == {"Copied text"}
 
 
+def test_template_of_pages_without_titles_of_their_own(spark):
+    page = "{t}<div class='top'><p>Home</p></div><div><p>Text {k}</p></div><div class='end'><p>Imprint</p></div>"
+    rows = [(k, f"http://{h}.example/{k}", page.format(t=t, k=k), "t", "u") for h, t in (("a", ""), ("b", "<title>Site</title>")) for k in range(6)]
+    got = html_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert len(got) == 12 and all(r.text == f"Text {r.page_id}" for r in got)
+
+
 def test_articles_inside_oddly_named_elements():
     text = "<h1>Title</h1><p>The whole article</p>"
     pages = [
