@@ -12,6 +12,10 @@ from couponspark.functions import sql_text as q
 from couponspark.functions.columns import LABEL_HORIZON_DAYS, exprs
 from couponspark.operators.offline import COUPON, USED
 from couponspark.operators.online import NEG, NORM, POS
+from couponspark.session import cut_lineage
+
+# Fewer common customers than this say nothing about a pair of shops.
+LEAST_COMMON_CUSTOMERS = 10
 
 
 def coupon_customer_retention(offline: DataFrame) -> DataFrame:
@@ -59,6 +63,42 @@ def online_to_offline_conversion(online: DataFrame, offline: DataFrame, days: in
     ))
 
 
+def customer_segments(offline: DataFrame, grades: int = 5) -> DataFrame:
+    """Every shop customer graded by how recently, how often and how much with coupons they buy.
+
+    A grade is the share of customers with a strictly lower value, in `grades` equal steps from 1, so equal
+    values always grade alike. Shares come from counts per distinct value, never from a sort of all customers.
+    """
+    customers = cut_lineage(offline.filter(USED).groupBy("user_id").agg(*exprs(
+        last_purchase="max(date_used)", purchases="count(1)", coupon_share=f"count_if({COUPON}) / count(1)",
+    )))
+    out = customers
+    for value, score in (("last_purchase", "recency_score"), ("purchases", "frequency_score"), ("coupon_share", "coupon_score")):
+        counts = customers.groupBy(value).agg(*exprs(n="count(1)"))
+        below = f"coalesce(sum(n) OVER (ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+        out = out.join(counts.selectExpr(value, f"CAST(1 + {grades} * {below} DIV sum(n) OVER () AS INT) AS {score}"), value)
+    return out.select("user_id", "last_purchase", "purchases", "coupon_share", "recency_score", "frequency_score", "coupon_score")
+
+
+def merchants_with_common_customers(offline: DataFrame, least: int = LEAST_COMMON_CUSTOMERS) -> DataFrame:
+    """Pairs of merchants with at least `least` customers in common, and how far that exceeds chance (lift).
+
+    Customers count once per merchant. Merchants with fewer than `least` customers cannot be in a pair and
+    leave before customers are matched; pairs are counted inside each task before they are shuffled.
+    """
+    customers = cut_lineage(offline.filter(USED).select("user_id", "merchant_id").distinct())
+    everyone = customers.select("user_id").distinct().count()
+    sizes = customers.groupBy("merchant_id").agg(*exprs(customers="count(1)")).filter(f"customers >= {least}")
+    busy = customers.join(sizes, "merchant_id")
+    a = busy.selectExpr("user_id", "merchant_id AS merchant_a", "customers AS customers_a")
+    b = busy.selectExpr("user_id", "merchant_id AS merchant_b", "customers AS customers_b")
+    pairs = a.join(b, "user_id").filter("merchant_a < merchant_b").groupBy("merchant_a", "merchant_b", "customers_a", "customers_b")
+    return pairs.agg(*exprs(common_customers="count(1)")).filter(f"common_customers >= {least}").selectExpr(
+        "merchant_a", "merchant_b", "common_customers", "customers_a", "customers_b",
+        f"CAST(common_customers AS DOUBLE) * {everyone} / (CAST(customers_a AS DOUBLE) * customers_b) AS lift",
+    )
+
+
 # DuckDB statements restating the reports above over the raw log views.
 
 COUPON_CUSTOMER_RETENTION_SQL = f"""WITH {q.OFFLINE},
@@ -83,3 +123,20 @@ SELECT CAST(date_trunc('month', r.day) AS DATE) AS month, online_class, count(DI
        count(DISTINCT p.user_id) AS shop_users, count(DISTINCT CASE WHEN p.coupon_id IS NOT NULL THEN p.user_id END) AS shop_coupon_users
 FROM records r LEFT JOIN purchases p ON p.user_id = r.user_id AND p.date_used - r.day BETWEEN 0 AND 15
 WHERE r.day IS NOT NULL GROUP BY ALL"""
+
+CUSTOMER_SEGMENTS_SQL = f"""WITH {q.OFFLINE},
+customers AS (SELECT user_id, max(date_used) AS last_purchase, count(*) AS purchases, avg(CAST(coupon_id IS NOT NULL AS INTEGER)) AS coupon_share
+  FROM offline WHERE date_used IS NOT NULL GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY coupon_share) - 1) // count(*) OVER () AS INTEGER) AS coupon_score
+FROM customers"""
+
+MERCHANTS_WITH_COMMON_CUSTOMERS_SQL = f"""WITH {q.OFFLINE},
+bought AS (SELECT DISTINCT user_id, merchant_id FROM offline WHERE date_used IS NOT NULL),
+sizes AS (SELECT merchant_id, count(*) AS customers FROM bought GROUP BY merchant_id),
+pairs AS (SELECT a.merchant_id AS merchant_a, b.merchant_id AS merchant_b, count(*) AS common_customers
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.merchant_id < b.merchant_id GROUP BY ALL HAVING count(*) >= 10)
+SELECT merchant_a, merchant_b, common_customers, a.customers AS customers_a, b.customers AS customers_b,
+       common_customers * (SELECT count(DISTINCT user_id) FROM bought) / (a.customers * b.customers) AS lift
+FROM pairs JOIN sizes a ON a.merchant_id = merchant_a JOIN sizes b ON b.merchant_id = merchant_b"""

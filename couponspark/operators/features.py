@@ -125,18 +125,23 @@ def fit_history(train: DataFrame) -> History:
 OUTCOME_KNOWN_DAYS = LABEL_HORIZON_DAYS + 1
 
 
-def past_history(labelled: DataFrame) -> DataFrame:
-    """Each labelled receipt with the history of its user, merchant and pair as known on its own day.
+PAST_COLUMNS = tuple(f"{name}_past_{what}" for name in ("user", "merchant", "pair") for what in ("receipts", "rate"))
+
+
+def with_past_history(rows: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Adds to any receipts the history of their user, merchant and pair in `labelled`, as known on their own day.
 
     Only receipts at least `OUTCOME_KNOWN_DAYS` older count, so a receipt's own outcome is never in it.
     Receipts are counted per pair and day once; users and merchants are summed from those counts, and
     running totals are taken over one row per key and day, which the calendar bounds for any busy key.
     A receipt without a day has an empty history and is in no other's.
     """
-    daily = labelled.filter("date_received IS NOT NULL").groupBy("user_id", "merchant_id", "date_received").agg(
-        *exprs(n="count(1)", used="sum(label)")
-    )
-    out = labelled.select("user_id", "merchant_id", "coupon_id", "date_received", "label")
+    keys = ("user_id", "merchant_id", "date_received")
+    daily = labelled.selectExpr(*keys, "1 AS n", "label AS used")
+    if rows is not labelled:  # days that only `rows` has need a running total too
+        daily = daily.unionByName(rows.selectExpr(*keys, "0 AS n", "0 AS used"))
+    daily = daily.filter("date_received IS NOT NULL").groupBy(*keys).agg(*exprs(n="sum(n)", used="sum(used)"))
+    out = rows
     for name, keys in (("user", ["user_id"]), ("merchant", ["merchant_id"]), ("pair", ["user_id", "merchant_id"])):
         days = daily if name == "pair" else daily.groupBy(*keys, "date_received").agg(*exprs(n="sum(n)", used="sum(used)"))
         past = (
@@ -144,11 +149,20 @@ def past_history(labelled: DataFrame) -> DataFrame:
             f"RANGE BETWEEN UNBOUNDED PRECEDING AND {OUTCOME_KNOWN_DAYS} PRECEDING)"
         )
         known = days.selectExpr(
-            *keys, "date_received", f"sum(n) {past} AS {name}_past_receipts", f"sum(used) {past} / sum(n) {past} AS {name}_past_rate"
+            *keys, "date_received", f"sum(n) {past} AS {name}_past_receipts", f"try_divide(sum(used) {past}, sum(n) {past}) AS {name}_past_rate"
         )
         out = out.join(known, [*keys, "date_received"], "left")
-    counts = [f"{name}_past_{what}" for name in ("user", "merchant", "pair") for what in ("receipts", "rate")]
-    return out.select("user_id", "merchant_id", "coupon_id", "date_received", "label", *counts).fillna(0, subset=counts)
+    return out.select(*rows.columns, *PAST_COLUMNS).fillna(0, subset=list(PAST_COLUMNS))
+
+
+def past_history(labelled: DataFrame) -> DataFrame:
+    """Each labelled receipt with its history as known on its own day."""
+    return with_past_history(labelled, labelled).select("user_id", "merchant_id", "coupon_id", "date_received", "label", *PAST_COLUMNS)
+
+
+def with_past_rates(rows: DataFrame) -> DataFrame:
+    """Puts the history known on each receipt's own day in place of the three model rates."""
+    return rows.drop(*RATE_COLUMNS).withColumnsRenamed(dict(zip(("user_past_rate", "merchant_past_rate", "pair_past_rate"), RATE_COLUMNS, strict=True)))
 
 
 def attach_history(df: DataFrame, history: History) -> DataFrame:
@@ -179,10 +193,13 @@ FEATURE_TABLE_TAIL = (
 )
 
 
-def feature_table(rows: DataFrame, history: History, with_label: bool = True) -> DataFrame:
-    """Any set of receipts with the ten features, using `history` from the training split."""
+def feature_table(rows: DataFrame, history: History, with_label: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Any set of receipts with the ten features, using `history` from the training split.
+
+    `carry` names further columns of `rows` to keep.
+    """
     featured = attach_history(with_row_features(rows), history)
-    lead = list(FEATURE_TABLE_KEYS) + (["label"] if with_label else [])
+    lead = [*FEATURE_TABLE_KEYS, *(["label"] if with_label else []), *carry]
     return featured.select(*lead, *FEATURE_TABLE_TAIL)
 
 

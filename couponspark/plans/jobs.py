@@ -12,10 +12,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponspark.functions.columns import day_text, ratio_half_up
+from couponspark.functions.columns import ratio_half_up
 from couponspark.operators import offline as off
 from couponspark.operators import online as on
 from couponspark.operators import quality
+from couponspark.operators.features import feature_table
 from couponspark.operators.incremental import LoadStore, new_run_id
 from couponspark.operators.models import predict, roc_auc
 from couponspark.operators.ordering import global_rank
@@ -116,9 +117,10 @@ def run_redemption_prediction(spark: SparkSession, tables_dir: str, out_path: st
     model = modeling.fitted(spark, tables_dir, "random_forest")
     auc = roc_auc(model, prep.validation)
     log.info("validation AUC: %.4f", auc)
-    scored = predict(model, modeling.scoring_feature_table(spark, tables_dir))
+    receipts = logs.normalize_scoring(logs.read_table(spark, tables_dir, "scoring_receipts"), with_text=True)
+    scored = predict(model, feature_table(receipts, prep.history, with_label=False, carry=(logs.RECEIVED_TEXT,)))
     csv_files.write_predictions(
-        scored.select("user_id", "coupon_id", day_text("date_received").alias("date_received"), "probability"),
+        scored.select("user_id", "coupon_id", F.col(logs.RECEIVED_TEXT).alias("date_received"), "probability"),
         out_path,
         auc,
     )

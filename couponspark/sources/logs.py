@@ -52,9 +52,14 @@ def normalize_offline(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_scoring(raw: DataFrame) -> DataFrame:
-    """Typed scoring receipts."""
+# The receipt day exactly as delivered, for outputs that must repeat it, valid or not.
+RECEIVED_TEXT = "received_text"
+
+
+def normalize_scoring(raw: DataFrame, with_text: bool = False) -> DataFrame:
+    """Typed scoring receipts; `with_text` also keeps the receipt day's text."""
     return raw.selectExpr(
+        *([f"date_received AS {RECEIVED_TEXT}"] if with_text else []),
         "user_id",
         "merchant_id",
         f"{clean_sql('coupon_id')} AS coupon_id",
