@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from couponspark.operators import features as fe
 from couponspark.operators import models as md
+from couponspark.operators import tuning
 from couponspark.plans import modeling as M
 from couponspark.sources import logs
 
@@ -96,3 +97,44 @@ def test_model_calibration_covers_every_validation_receipt(spark, odd):
     positives = report.filter("label = 1").count()
     assert sum(r.observed_rate * r.receipts for r in bins) == pytest.approx(positives)
     assert all(r.lower <= r.mean_probability <= r.upper for r in bins)
+
+
+def test_class_weights_change_what_is_predicted(spark):
+    # Made-up rows: a third of those with a = 1 are positive, hardly any others; only 1 in 11 rows is.
+    rows = [(float(i % 4 == 0), 0.0, int(i % 12 == 0 or i % 100 == 7)) for i in range(2400)]
+    df = fe.with_class_weights(spark.createDataFrame(rows, "a double, b double, label int"))
+    predicted = {}
+    for weight in (None, "weight"):
+        model = md.fit(md.random_forest(20, weight_col=weight), df, features=("a", "b"))
+        predicted[weight] = {(r.a, int(r.prediction)) for r in model.transform(df).select("a", "prediction").distinct().collect()}
+    assert predicted == {None: {(0.0, 0), (1.0, 0)}, "weight": {(0.0, 0), (1.0, 1)}}
+
+
+def test_boosting_learns_what_one_split_cannot(spark):
+    # Made-up rows: positive when exactly one of two values is high, unevenly often so that trees find a first split.
+    rows = [(float(a), float(b), int(a != b)) for i in range(400) for a, b in [((i % 5) > 1, (i % 7) > 2)]]
+    df = spark.createDataFrame(rows, "a double, b double, label int")
+    stump = md.fit(md.decision_tree(max_depth=1), df, features=("a", "b"))
+    assert md.roc_auc_of(stump.transform(df)) < 0.8
+    boosted = md.fit(md.boosted_trees(max_iter=5), df, features=("a", "b"))
+    assert md.roc_auc_of(boosted.transform(df)) == pytest.approx(1.0)
+
+
+def test_search_keeps_held_out_labels_out_of_their_history(spark, sf0001, monkeypatch):
+    prep = M.prepared(spark, sf0001)
+    histories, tables = [], []
+    fit_history, feature_table = fe.fit_history, fe.feature_table
+    key = lambda df: {tuple(r) for r in df.select(*fe.RECEIPT_KEY).collect()}
+    monkeypatch.setattr(fe, "fit_history", lambda rows: histories.append(key(rows)) or fit_history(rows))
+    monkeypatch.setattr(fe, "feature_table", lambda rows, history: tables.append((len(histories) - 1, key(rows))) or feature_table(rows, history))
+    grid = ((3, 2), (5, 3))
+    result = tuning.cross_validate_forest(prep.train_rows, prep.validation_rows, grid)
+    rows = result.grid.collect()
+    assert [(r.num_trees, r.max_depth) for r in rows] == list(grid)
+    assert [(r.num_trees, r.max_depth) for r in rows if r.chosen] == [result.chosen]
+    assert max(rows, key=lambda r: r.mean_auc).chosen and 0 <= result.validation_auc <= 1
+    everything = key(prep.train_rows)
+    for fold in range(3):
+        fitted, held = (rows for at, rows in tables if at == fold)
+        assert fitted == histories[fold] and not held & histories[fold] and held | fitted == everything
+    assert histories[3] == everything
