@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import islice
+from unicodedata import is_normalized, normalize
 from zlib import crc32
 
 import numpy as np
@@ -53,8 +54,8 @@ class WordIds:
 
     def _learn(self, words: set[str]) -> None:
         """Tokenises new words in one text, set apart by a mark that none of them holds."""
-        # A full stop or comma after a letter is a token of its own.
-        ended = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].lower().isalpha()}
+        # A full stop or comma after a letter is a token of its own, but not after a mark, which some letters end in once normalised.
+        ended = {w for w in words if w[-1:] in (".", ",") and normalize("NFC", w[-2:-1].lower())[-1:].isalpha()}
         plain = [w for w in words.difference(ended).union({w[:-1] for w in ended}.difference(self.ids)) if MARK not in w and "<|" not in w]
         for word in words.difference(plain, ended):
             self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -71,9 +72,11 @@ class WordIds:
                 self.ids[word] = stem + self.stops[word[-1]]
 
     def of_text(self, text: str) -> bytes:
-        # The tokenizer lowers each letter by itself; Python does too, but for a capital sigma that ends a word.
-        if "\u03a3" not in text:
-            text = text.lower()
+        # The tokenizer composes letters with their marks, then lowers each by itself. Python lowers alike but for a
+        # capital sigma that ends a word, and some marks join a small letter only; such texts are looked up as they are.
+        lower = text.lower()
+        if text.isascii() or ("\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)):
+            text = lower
         # str.split also splits at four control characters that the tokenizer takes for text.
         words = WHITE.split(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
         unseen = set(words).difference(self.ids)

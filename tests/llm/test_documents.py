@@ -129,12 +129,12 @@ def test_line_chunks(spark, odd_ids, none):
     passage = "\n".join(" ".join(_words(s, 12)) for s in range(20, 60))
     rows = [(1, f"start\n{passage}\nend"), (2, f"other\nlines\nhere\n{passage}"), (3, None), (4, ""), (5, "short\nlines"), (6, "short\nlines")]
     docs = spark.createDataFrame([(*r, "n", "w", 1, "h", "r", 2, "v") for r in rows], SCHEMA)
-    got = {r[0]: r.text for r in line_chunks.remove_repeated_chunks(docs.drop("n_removed")).collect()}
+    got = {r[0]: r.text for r in line_chunks.remove_repeated_chunks(docs).collect()}
     assert all(got[k] == t for k, t in rows if k != 2)
     assert got[2].startswith("other\nlines\nhere") and len(got[2]) < len(passage) / 2
     assert all("\n".join(line_chunks.line_chunks(t)) == t for _, t in rows if t is not None)
-    assert line_chunks.remove_repeated_chunks(odd_ids.drop("n_removed")).count() == 4
-    assert line_chunks.remove_repeated_chunks(none.drop("n_removed")).count() == 0
+    assert line_chunks.remove_repeated_chunks(odd_ids).count() == 4
+    assert line_chunks.remove_repeated_chunks(none).count() == 0
 
 
 def test_short_passages_between_different_lines(spark):
@@ -153,6 +153,46 @@ def test_short_passages_between_different_lines(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == expected
 
 
+def _without_repeated_lines(texts):
+    """The same result by comparing every two neighbouring lines of all texts with each other."""
+    pairs = {}
+    lines = [line_chunks.line_chunks(t) for t in texts]
+    strip = [[x.strip() for x in held] for held in lines]
+    order = sorted(range(len(texts)))
+    for d in order:
+        for i in range(len(lines[d]) - 1):
+            pairs.setdefault((strip[d][i], strip[d][i + 1]), (d, i))
+    out = []
+    for d in order:
+        gone = set()
+        for i in range(len(lines[d]) - 1):
+            first = pairs[strip[d][i], strip[d][i + 1]]
+            if first != (d, i):
+                gone |= {i + 1} if first == (d, i - 1) else {i, i + 1}
+        out.append(line_chunks.without_lines(texts[d], gone))
+    return out
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    pool = [" ".join(_words(500 + k, rng.randrange(1, 9))) for k in range(60)]
+    passages = [[rng.choice(pool) for _ in range(n)] for n in (2, 3, 6, 15, 40, 90)]
+    texts = []
+    for k in range(120):
+        own = [" ".join(_words(9000 + 50 * k + i, 6)) for i in range(rng.randrange(12))]
+        at = rng.randrange(len(own) + 1)
+        texts.append("\n".join([*own[:at], *rng.choice(passages), *rng.choice(([], ["", "  "], own[at:]))]))
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5))
+    assert [(r.text, r.n_removed) for r in got.orderBy("doc_id").collect()] == _without_repeated_lines(texts)
+    chunks = [line_chunks.chunk_hashes(t.split("\n")) for t in texts]
+    assert sum((n > 2).any() for _, n, _ in chunks) > 60  # longer chunks take part
+
+
+def test_line_stage_keeps_the_given_columns(spark, odd_ids):
+    got = line_chunks.drop_repeated_lines(spark, odd_ids, "")
+    assert got.columns == odd_ids.columns and {r.n_removed for r in got.collect()} == {"r"}
+
+
 def test_copied_documents_leave_no_remainder(spark):
     lines = [" ".join(_words(300 + k, 3 + k)) for k in range(9)]
     texts = ["\n".join(lines), "\n\n".join(lines[:4]) + "\n", "\n".join([*lines[:6], "Yes."]), "One line alone " * 9]
@@ -208,6 +248,19 @@ def test_word_ids_equal_whole_texts():
         assert ids.of_text(text) == np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_word_ids_after_every_letter():
+    """A full stop or comma after any letter of Unicode, and random text of mixed letters, marks and signs."""
+    ids = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha()]
+    common = [c for c in letters if not "\u3400" < c < "\ud7a4" and c < "\U00017000"]
+    rng, odd = random.Random(12), ".,'|\u0301\u093c\u0307 12-"
+    texts = [f"a{c}{stop} {c}{stop}" for c in letters for stop in ".,"]
+    texts += ["".join(rng.choice(common if rng.random() < 0.6 else odd) for _ in range(60)) for _ in range(3000)]
+    whole = ids.tokenizer.encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, w in zip(texts, whole, strict=True) if ids.of_text(t) != np.array(w.ids, "<u4").tobytes()]
+    assert not wrong, (len(wrong), wrong[:20])
+
+
 def test_shards(spark, docs, texts, odd_ids, none):
     for table, n in ((docs, len(texts)), (odd_ids, 4)):
         rows = sharding.assign_shards(table, 3).collect()
