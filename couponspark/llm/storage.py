@@ -11,7 +11,10 @@ from couponspark.session import new_run_dir
 from couponspark.sources.logs import table_path
 
 # Texts can be long: few at a time keep Python workers small.
-BATCH_SETTING, TEXTS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
+}
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,12 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     knows the table's real size when it plans joins with it.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
-    usual = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, TEXTS_PER_BATCH)
+    usual = {name: spark.conf.get(name) for name in BATCH_SETTINGS}
+    for name, value in BATCH_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(BATCH_SETTING, usual)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
