@@ -36,13 +36,21 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre",
 CLOSED_BY_BLOCK = {"p"}
 SAME_LEVEL = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LIST_LIMITS = {"ul", "ol", "dl", "table"}
-# Classes, ids and roles of parts of a page other than its article, also joined: cookie-banner, but not has-sidebar.
-BOILERPLATE = (
+# Classes, ids and roles of parts of a page other than its article, also joined: cookie-banner or site-footer, but not has-sidebar.
+_PART = (
     r"(?:ad|ads|advert|adverts|advertisement|advertising|banner|sponsor|sponsored|promo|cookie|cookies|consent|gdpr|"
-    r"notice|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|footer|masthead|"
-    r"comment|comments|disqus|share|sharing|social|related|recommended|pagination|search|login|contentinfo|complementary)"
+    r"notice|notices|alert|popup|modal|newsletter|subscribe|signup|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|footer|"
+    r"masthead|disqus|share|sharing|social|related|recommended|pagination|search|login|contentinfo|complementary)"
 )
-BOILERPLATE = re.compile(rf"(?<!\S){BOILERPLATE}(?:[_-]+{BOILERPLATE})*(?!\S)")
+_PLACE = r"(?:site|page|post|article|entry|top|bottom|left|right|primary|secondary)"
+_KIND = r"(?:area|bar|block|box|buttons|container|form|icons|item|items|links|list|message|posts|section|slot|text|widget|widgets|wrap|wrapper)"
+# Anything called after comments belongs to readers: comment-list, comments-area.
+BOILERPLATE = re.compile(rf"(?<!\S)(?:comments?(?:[_-]\S*)?|(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_KIND}))*)(?!\S)")
+COMMENTS = re.compile(r"(?<!\S)comments?(?:[_-]\S*)?(?!\S)")
+# The article itself is often called so, beside names for what it also holds: post share.
+ARTICLE = re.compile(r"(?<!\S)(?:post|article|entry|hentry|story)(?!\S)")
+# An element with such a heading can be the article, whatever its name; so can a form around the page.
+HEADINGS = {"h1", "h2"}
 # Why an element's text is left out: only for its name, which an article inside it overrules, or for good.
 BY_NAME, FOR_GOOD = 1, 2
 # An article inside an element that is left out by name may be a reader's comment; others come first.
@@ -57,7 +65,8 @@ class _Page(HTMLParser):
         self.by_name = by_name
         self.stack: list[tuple[str, int, int, int, int]] = []  # tag, container, skipped, inside an article, form
         self.blocks: list[tuple[str, int, int, int]] = []
-        self.forms: list[bool] = []  # whether each holds an article
+        self.forms: list[bool] = []  # whether each is only the frame of an article
+        self.has_heading = False
         self.parents: list[int] = []
         self.text: list[str] = []
 
@@ -112,10 +121,14 @@ class _Page(HTMLParser):
             if form >= 0 and not skipped:
                 self.forms[form] = True
         elif not off and self.by_name and tag not in ("html", "body") and names.strip() and BOILERPLATE.search(names):
-            off = BY_NAME
-        if tag == "form" and form < 0:
+            off = 0 if ARTICLE.search(names) and not COMMENTS.search(names) else BY_NAME
+        if tag == "form" and (form < 0 or article):
             self.forms.append(False)
             form = len(self.forms) - 1
+        if tag in HEADINGS and not skipped:
+            self.has_heading = True
+            if form >= 0 and not article:
+                self.forms[form] = True
         if off and not skipped and tag in INLINE:
             self.text.append(" ")
         if not off and not skipped and not is_main and tag not in INLINE and tag not in ("html", "body"):
@@ -143,29 +156,25 @@ class _Page(HTMLParser):
 
 
 def _read_page(html: str, by_name: bool) -> tuple[_Page, list[tuple[str, int, int, int]]]:
-    """The parsed page and its text blocks, without those of forms that are only a part of it."""
+    """The parsed page and its text blocks, without those of forms that do not frame an article."""
     page = _Page(by_name)
     page.feed(html)
     page.close()
     page.end_block()
-    sizes = [0] * len(page.forms)
-    for text, _, _, form in page.blocks:
-        if form >= 0:
-            sizes[form] += len(text)
-    total = sum(len(b[0]) for b in page.blocks)
-    whole = [holds_article or 2 * size > total for holds_article, size in zip(page.forms, sizes, strict=True)]
-    return page, [b for b in page.blocks if b[3] < 0 or whole[b[3]]]
+    return page, [b for b in page.blocks if b[3] < 0 or page.forms[b[3]]]
 
 
 def parse_page(html: str | None) -> dict:
     """Text blocks of a page in order, the container of each, and every container's parent and content hash.
 
     Where the page marks an article or main part, only the blocks inside it are taken. Where the names of
-    its elements would leave nothing, they are ignored.
+    its elements would leave nothing, they are ignored if the page has a heading; one that holds only a
+    notice has no text.
     """
     page, blocks = _read_page(html or "", True)
     if not blocks:
         page, blocks = _read_page(html or "", False)
+        blocks = blocks if page.has_heading else []
     blocks = [b for b in blocks if b[2] == CERTAIN] or blocks
     sums = [0] * len(page.parents)
     for text, container, *_ in blocks:

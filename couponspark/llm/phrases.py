@@ -214,18 +214,19 @@ def _word_ids(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame, Data
     within = F.row_number().over(Window.partitionBy("lang", "bucket").orderBy("word"))
     common = stored(common.select("lang", "word", "f", ((within - 1) * ID_BUCKETS + F.col("bucket") + 1).alias("id")), "common-words")
 
-    places = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(common.select("lang", "word", "id"), ["lang", "word"])
-    lists = places.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    # Uncommon words keep their place with the id 0, so that a block's list grows with its words only.
+    places = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(common.select("lang", "word", "id"), ["lang", "word"], "left")
+    known = F.struct("place", F.coalesce("id", F.lit(0)).cast("int").alias("id"))
+    lists = places.groupBy("block").agg(F.collect_list(known).alias("known"))
     lists = lists.select("block", "known.place", "known.id")
 
     def renamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for row in batch.itertuples():
-                tokens = np.frombuffer(row.tokens, "<i4")
-                ids = np.zeros(int(tokens.max()) + 1, "<u4")
+                ids = np.empty(len(row.place), "<u4")
                 ids[row.place] = row.id
-                rows.append((row.lang, ids[tokens].tobytes()))
+                rows.append((row.lang, ids[np.frombuffer(row.tokens, "<i4")].tobytes()))
             yield pd.DataFrame(rows, columns=["lang", "ids"])
 
     coded = blocks.select("block", "lang", "tokens").join(lists, "block").drop("block")

@@ -46,9 +46,19 @@ def test_articles_inside_oddly_named_elements():
         f"<div class='page search'>{text}</div>",
         f"<div>{text}</div><form>Your name</form><div class='cookie-banner'>Cookies</div>",
     ]
+    pages += [
+        f"<article>{text}<form><p>Your name</p><h2>Write to us</h2><input></form></article>",
+        f"<main>{text}</main><form><p>Your name</p></form>",
+        f"<div>{text}</div><ol class='comment-list'><li>Reader</li></ol><section id='comments-area'><p>Reader</p></section>",
+        f"<div>{text}<div class='comment post'>Reader</div></div>",
+        f"<p class='cookie-banner'>Cookies</p><div class='post share'>{text}</div>",
+        f"<div class='site-notice'>Closed today</div><div>{text}</div><div class='share-buttons'>Share</div>",
+    ]
     expected = [["Title", "The whole article"]] * len(pages)
     expected[5] = ["Skip", *expected[5]]
     assert [html_text.parse_page(p)["blocks"] for p in pages] == expected
+    for empty in ("<div class='cookie-banner'><p>We use cookies.</p></div>", "<form><p>Your name</p></form>", "<nav>Menu</nav>"):
+        assert html_text.parse_page(empty)["blocks"] == []
 
 
 def test_nearest_neighbours(spark):
