@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponspark.llm.letters import ascii_lower
-from couponspark.llm.storage import corpus_table, stored
+from couponspark.llm.storage import corpus_table, rows_by_key, stored
 
 WINDOW = 10
 GRAM = 5
@@ -118,20 +118,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     items = F.array_sort(F.array_distinct(F.flatten("item_lists")))
     hit_words = F.expr("array_distinct(flatten(transform(hits, h -> sequence(h.start, h.end - 1))))")
-    per_doc = per_doc.select("doc_id", "n_words", "hits", F.size(hit_words).cast("long").alias("n_hit"), items.alias("items"))
+    per_doc = per_doc.select("doc_id", "text_hash", "n_words", "hits", F.size(hit_words).cast("long").alias("n_hit"), items.alias("items"))
     return per_doc.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "hits",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "hits", "text_hash",
     )
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document of the corpus."""
     found = find_contamination(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
-    return found.drop("hits")
+    return found.drop("hits", "text_hash")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: the documents that hold no benchmark passage."""
     found = find_contamination(docs, corpus_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rows_by_key(docs, found.where("contaminated"), "left_anti")

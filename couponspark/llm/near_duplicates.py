@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from couponspark.llm.components import connected_components
 from couponspark.llm.letters import ascii_lower
-from couponspark.llm.storage import corpus_table, stored
+from couponspark.llm.storage import corpus_table, rows_by_key, stored
 from couponspark.llm.word_hashes import list_slices, mix, sequence_hashes, word_hashes
 
 SHINGLE = 5
@@ -161,18 +161,31 @@ def _links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _unresolved_links(index: DataFrame, groups: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that share a bucket but no component yet.
 
-    Large buckets are cut into blocks, and each two blocks meet in a group of their own, so that groups
-    stay small. Within a group sketches are compared first; only nodes that are close to another component
-    bring their full sets, and only links leave the comparison.
+    In a bucket, only members outside its largest component need to be compared, with each other and with that
+    component. Both kinds are cut into blocks, and each two blocks that are compared meet in a group of their
+    own, so that groups stay small; a member of the largest component is copied once per block of others only.
+    Within a group sketches are compared first; only nodes that are close to another component bring their
+    full sets, and only links leave the comparison.
     """
-    placed = index.join(groups, "node", "left").select("band", "key", "node", "size", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = placed.join(split.select("band", "key"), ["band", "key"], "left_semi")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = placed.select("*", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    side = F.when(low == high, 0).when(F.col("block") == low, 1).otherwise(2)
-    placed = placed.select(F.xxhash64("band", "key", low, high).alias("group"), "node", "component", side.alias("side"))
+    bucket = ["band", "key"]
+    placed = index.join(groups, "node", "left").select(*bucket, "node", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy(*bucket, "component").count().groupBy(*bucket).agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest")
+    )
+    sizes = sizes.where("size > largest.count").selectExpr(
+        *bucket, "largest.component AS largest", f"CAST(ceil(largest.count / {BLOCK}) AS INT) AS inner_blocks",
+        f"CAST(ceil((size - largest.count) / {BLOCK}) AS INT) AS outer_blocks",
+    )
+    placed = placed.join(sizes, bucket).withColumn("inner", F.col("component") == F.col("largest"))
+    blocks = F.when(F.col("inner"), F.col("inner_blocks")).otherwise(F.col("outer_blocks"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    # Meetings as (kind, first block, second block, side): 0 among the others, 1 of others with the largest component.
+    among = "transform(sequence(0, outer_blocks - 1), x -> struct(0 AS kind, least(x, block) AS a, greatest(x, block) AS b, CASE WHEN x = block THEN 0 WHEN block < x THEN 1 ELSE 2 END AS side))"
+    outward = "transform(sequence(0, inner_blocks - 1), x -> struct(1 AS kind, block AS a, x AS b, 1 AS side))"
+    inward = "transform(sequence(0, outer_blocks - 1), x -> struct(1 AS kind, x AS a, block AS b, 2 AS side))"
+    placed = placed.selectExpr(*bucket, "node", "component", f"explode(IF(inner, {inward}, concat({among}, {outward}))) AS meeting")
+    group = F.xxhash64(*bucket, "meeting.kind", "meeting.a", "meeting.b").alias("group")
+    placed = placed.select(group, "node", "component", F.col("meeting.side").alias("side"))
     placed = placed.join(nodes.select("node", "bands"), "node").repartition("group").sortWithinPartitions("group")
     close = stored(placed.mapInArrow(_close_members, placed.schema), "close-members")
     close = close.join(_sets(close.select("node").distinct(), nodes, documents), "node").repartition("group").sortWithinPartitions("group")
@@ -203,7 +216,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> Data
 
 
 def find_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Groups of documents linked by similar shingle sets: doc_id, n_shingles, component_id, kept.
+    """Groups of documents linked by similar shingle sets: doc_id, text_hash, n_shingles, component_id, kept.
 
     component_id is the smallest doc_id that can be reached over links, kept whether it is the row's own.
     Takes doc_id and text; other columns are ignored. A null or blank text has no shingles and is
@@ -238,16 +251,24 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     lowest = grouped.groupBy("component").agg(F.min("low_id").alias("component_id"))
     grouped = grouped.join(lowest, "component").select("set_a", "set_b", "component_id")
     return sketches.join(grouped, ["set_a", "set_b"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     ).select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents."""
-    return find_near_duplicates(corpus_table(spark, tables_dir, "documents"))
+    return find_near_duplicates(corpus_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: one document of each near-duplicate group, and all others."""
-    dropped = find_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Pipeline stage: one document of each near-duplicate group, and all others.
+
+    Of rows that repeat both doc_id and text one stays; documents without an id stay where their group has none.
+    """
+    found = stored(find_near_duplicates(docs), "near-duplicates")
+    kept = rows_by_key(docs, found.where("NOT kept"), "left_anti")
+    again = found.where("kept").groupBy("doc_id", "text_hash").count().where("count > 1")
+    if again.isEmpty():
+        return kept
+    once, repeated = rows_by_key(kept, again, "left_anti"), rows_by_key(kept, again, "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from couponspark.session import new_run_dir
 from couponspark.sources.logs import table_path
@@ -39,6 +40,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> list[Column]:
+    """What tells a document's rows apart where ids are missing or repeated: its id and a hash of its text."""
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+
+
+def rows_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of `docs` whose key is among `keys` (`left_semi`) or is not (`left_anti`); a null id is a value like any other."""
+    keys = keys.select(F.col("doc_id").alias("_key_id"), F.col("text_hash").alias("_key_hash")).distinct()
+    return docs.join(keys, F.expr("doc_id <=> _key_id AND xxhash64(text) = _key_hash"), how)
+
+
 def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
     """The rows of all batches in smaller frames, so that what is made from them stays small too."""
     for batch in batches:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponspark.llm.storage import corpus_table, slices, stored
+from couponspark.llm.storage import corpus_table, row_key, rows_by_key, slices, stored
 
 WORD = re.compile(r"\w+")
 SPARK_WORD = r"[\p{L}\p{N}_]+"
@@ -113,7 +113,7 @@ def _count_windows(batches: Iterator[pd.DataFrame], toxic: list[str], ordinary:
         for text in docs["text"]:
             high = [g for g in map(gains.__getitem__, WORD.findall((text or "").lower())) if g >= GAINS[0]]
             counted.append([min(MOST_WINDOWS, sum(g >= least for g in high)) for least in GAINS])
-        yield pd.DataFrame({"doc_id": docs["doc_id"], "windows": counted})
+        yield docs[["doc_id", "text_hash"]].assign(windows=counted)
 
 
 def calibrate(counts: list[tuple[int, int, float, float]]) -> tuple[int, list[float]]:
@@ -145,7 +145,7 @@ def calibrate(counts: list[tuple[int, int, float, float]]) -> tuple[int, list[fl
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, may_train: str = "true") -> DataFrame:
-    """A toxicity score for every document: doc_id, score (0 to 1), predicted (1 from `TOXIC_FROM`).
+    """A toxicity score for every document: doc_id, text_hash, score (0 to 1), predicted (1 from `TOXIC_FROM`).
 
     Learns from the rows of `labels` (doc_id, toxic) for which the SQL condition `may_train` holds; only
     the text counts for a score. Null and empty texts get the score of texts without toxic windows.
@@ -158,14 +158,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, may_train: str = "tr
     share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     toxic, ordinary = marking_words(texts.join(sample, "doc_id"))
-    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, windows array<int>"
-    counted = stored(texts.mapInPandas(lambda batches: _count_windows(batches, toxic, ordinary), schema), "toxic-windows")
+    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, text_hash bigint, windows array<int>"
+    counted = stored(documents.select(*row_key(), "text").mapInPandas(lambda batches: _count_windows(batches, toxic, ordinary), schema), "toxic-windows")
 
     labelled = counted.join(known, "doc_id").select("toxic", F.posexplode("windows").alias("gain", "n"))
     table = labelled.groupBy("gain", "n").agg(F.sum("toxic").cast("double"), F.sum(1 - F.col("toxic")).cast("double"))
     gain, shares = calibrate([tuple(r) for r in table.collect()])  # at most one row per gain and number of windows
     score = F.expr(f"element_at(array({', '.join(f'{s!r}D' for s in shares)}), windows[{gain}] + 1)")
-    return counted.select("doc_id", score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
+    return counted.select("doc_id", "text_hash", score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
@@ -181,4 +181,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: the documents that are not predicted to be toxic."""
     scores = score_toxicity(docs, corpus_table(spark, tables_dir, "labels"), f"NOT ({HELD_OUT})")
-    return docs.join(scores.where("predicted = 1").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return rows_by_key(docs, scores.where("predicted = 1"), "left_anti")
