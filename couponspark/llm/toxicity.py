@@ -1,22 +1,25 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are built from the labelled documents: one of the
-words that mark toxic text, one of the words of ordinary text. A window of the
-text is toxic where the first dictionary compresses it clearly better. How
-many bytes better, and how likely a document with so many toxic windows is
-toxic, is calibrated on the labelled documents.
-
-A window is one word, spelled so that every letter stands for the whole
-beginning of the word up to it. A match with a dictionary then means a common
-beginning, and even a short word is long enough to be worth a match.
+Two zstandard dictionaries are trained, one on passages of toxic documents and
+one on passages of ordinary documents. Every text is cut into windows of a few
+words, and each window is compressed with both: the more bytes the toxic
+dictionary saves, the more the window is like toxic text. How much a saving says
+about a document, and how likely a document with such windows is toxic, is
+calibrated on the labelled documents.
+
+Words are spelled so that every letter stands for the whole beginning of the
+word up to it. A match with a dictionary then means a common beginning, and even
+a short word is long enough to be worth a match.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import log
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +28,17 @@ from pyspark.sql import functions as F
 from couponspark.llm.storage import corpus_table, row_key, rows_by_key, slices, stored
 
 WORD = re.compile(r"\w+")
-SPARK_WORD = r"[\p{L}\p{N}_]+"
-# The dictionaries are learned from about so many labelled documents, picked by a hash; calibration uses all.
-TRAINING_DOCUMENTS = 20_000
-TOXIC_WORDS, ORDINARY_WORDS = 4096, 2048
-# Likelihood-ratio statistic from which a word counts as a mark of toxic text: chance gives one word in 100,000.
-SIGNIFICANCE = 20.0
-# It must also be this many times as common among toxic documents, or long texts would make usual words marks.
-LIFT = 5
-GAINS = range(3, 13)
-MOST_WINDOWS = 8
+# The dictionaries are trained on half of the labelled documents, and on no more than about so many of them and so many
+# passages of each kind, picked by a hash. Calibration uses the whole other half, which the dictionaries do not know.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 20_000, 60_000
+PASSAGE_WORDS, PASSAGE_LETTERS = 16, 400
+# Ordinary text is more varied: a larger dictionary knows its less common words too.
+TOXIC_BYTES, ORDINARY_BYTES = 4096, 16384
+WINDOW_WORDS = 3
+# Bytes that the toxic dictionary saves in a window: from "none" (-1 and less) to 18 and more.
+LEAST_GAIN, MOST_GAIN = -1, 18
+# Documents are put into steps of half a unit of log odds, up to 50 either way.
+STEPS = 201
 TOXIC_FROM = 0.7
 CACHED_WORDS = 200_000
 
@@ -48,123 +52,122 @@ def spelled(word: str) -> bytes:
     return b"".join(out)
 
 
-class WindowGains(dict):
-    """For every word met so far, by how many bytes the toxic dictionary compresses it better."""
+class Spelling(dict):
+    """The spelling of every word met so far."""
 
-    def __init__(self, toxic: list[str], ordinary: list[str]) -> None:
-        super().__init__()
-        self.toxic, self.ordinary = self._compressor(toxic), self._compressor(ordinary)
-
-    @staticmethod
-    def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
-        content = b"".join(spelled(w) for w in reversed(words)).ljust(8, b"\0")  # the first words end up nearest
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        # Thorough matching in small tables, and no headers, which would be alike for both.
-        settings = zstandard.ZstdCompressionParameters(
-            window_log=18, hash_log=15, chain_log=15, search_log=6, min_match=6, strategy=zstandard.STRATEGY_BTOPT,
-            write_content_size=False, write_dict_id=False, write_checksum=False,
-        )
-        dictionary.precompute_compress(compression_params=settings)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        window = spelled(word)
-        gain = self[word] = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
-        return gain
+        found = self[word] = spelled(word)
+        return found
 
+    def groups(self, text: str | None, size: int) -> list[bytes]:
+        """All words of the text in groups of `size`; the last one may have fewer."""
+        words = [self[w] for w in WORD.findall((text or "").lower())]
+        return [b"".join(words[i : i + size]) for i in range(0, len(words), size)]
 
-def marking_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
-    """The words for the two dictionaries from (text, toxic), by the number of documents that hold them.
 
-    Toxic documents that hold a word count once for each word that comes before it, so that copies of
-    one document do not make all its words marks.
-    """
-    split = labelled.select("toxic", F.regexp_extract_all(F.lower("text"), F.lit(SPARK_WORD), F.lit(0)).alias("words"))
-    counts = split.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("documents"), F.sum(1 - F.col("toxic")).cast("double").alias("o")
-    )
-    pairs = F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))
-    settings = split.where("toxic = 1").select(F.explode(F.array_distinct(pairs)).alias("pair")).select("pair.word", "pair.before")
-    settings = settings.where("word IS NOT NULL").groupBy("word").agg(F.count_distinct("before").alias("settings"))
-    counts = counts.where("documents + o > 1").join(settings, "word", "left").select(
-        "word", F.least("documents", F.coalesce("settings", F.lit(0))).cast("double").alias("t"), "o"
+def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The different passages of documents, spelled. Those with very long words are left out of the training."""
+    spelling = Spelling()
+    for docs in slices(batches):
+        found = {(toxic, p) for toxic, text in zip(docs["toxic"], docs["text"], strict=True) for p in spelling.groups(text, PASSAGE_WORDS)}
+        yield pd.DataFrame([f for f in found if len(f[1]) <= 3 * PASSAGE_LETTERS], columns=["toxic", "passage"])
+
+
+def train_dictionary(passages: list[bytes], size: int) -> bytes:
+    """What passages have in common most often, in `size` bytes; few passages are taken as they are."""
+    if len(passages) < 100 or sum(map(len, passages)) <= size:
+        return b"".join(passages)[-size:]
+    return zstandard.train_dictionary(size, passages, k=24, d=8, steps=1, f=20, accel=1).as_bytes()
+
+
+def learn_dictionaries(labelled: DataFrame) -> dict[int, bytes]:
+    """The dictionaries of ordinary (0) and toxic (1) text from (text, toxic)."""
+    passages = stored(labelled.select("toxic", "text").mapInPandas(_passages, "toxic int, passage binary").distinct(), "passages")
+    order = F.xxhash64("passage")
+    counts = {r.toxic: r["count"] for r in passages.groupBy("toxic").count().collect()}
+    share = F.expr(f"CASE toxic WHEN 1 THEN {TRAINING_PASSAGES / max(1, counts.get(1, 0))}D ELSE {TRAINING_PASSAGES / max(1, counts.get(0, 0))}D END")
+    picked = passages.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000).withColumn("place", order)
+
+    def train(rows: pd.DataFrame) -> pd.DataFrame:
+        toxic = int(rows["toxic"].iloc[0])
+        content = train_dictionary(rows.sort_values(["place", "passage"])["passage"].tolist(), TOXIC_BYTES if toxic else ORDINARY_BYTES)
+        return pd.DataFrame({"toxic": [toxic], "content": [content]})
+
+    return {r.toxic: bytes(r.content) for r in picked.groupBy("toxic").applyInPandas(train, "toxic int, content binary").collect()}
+
+
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """Compresses short windows with a dictionary: thorough matching, and no headers, which would be alike for all."""
+    dictionary = zstandard.ZstdCompressionDict(content.ljust(8, b"\0"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    settings = zstandard.ZstdCompressionParameters(
+        window_log=18, hash_log=15, chain_log=15, search_log=6, min_match=6, strategy=zstandard.STRATEGY_BTOPT,
+        write_content_size=False, write_dict_id=False, write_checksum=False,
     )
-    totals = labelled.agg(F.sum("toxic").cast("double"), F.sum(1 - F.col("toxic")).cast("double")).first()
-    n_toxic, n_ordinary = (x or 0.0 for x in totals)
-    if not n_toxic or not n_ordinary:
-        return [], []
-    share = f"((t + o) / {n_toxic + n_ordinary})"
-    term = lambda x, n: f"CASE WHEN {x} > 0 THEN {x} * ln({x} / ({n} * {share})) ELSE 0 END"
-    statistic = F.expr(f"2 * ({term('t', n_toxic)} + {term('o', n_ordinary)})")
-    marks = F.expr(f"t / {n_toxic} > {LIFT} * o / {n_ordinary}") & (statistic >= SIGNIFICANCE)
-    counts = stored(counts.select("word", "o", statistic.alias("statistic"), marks.alias("marks")), "word-counts")
-    toxic = counts.where("marks").orderBy(F.desc("statistic"), "word").limit(TOXIC_WORDS)
-    ordinary = counts.where("NOT marks").orderBy(F.desc("o"), "word").limit(ORDINARY_WORDS)
-    # Two lists of bounded length.
-    return [r.word for r in toxic.select("word").collect()], [r.word for r in ordinary.select("word").collect()]
-
-
-def _count_windows(batches: Iterator[pd.DataFrame], toxic: list[str], ordinary: list[str]) -> Iterator[pd.DataFrame]:
-    gains = WindowGains(toxic, ordinary)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
+def _compare_windows(batches: Iterator[pd.DataFrame], contents: dict[int, bytes]) -> Iterator[pd.DataFrame]:
+    """For every document, its number of windows by the bytes that the toxic dictionary saves."""
+    spelling, toxic, ordinary = Spelling(), compressor(contents.get(1, b"")), compressor(contents.get(0, b""))
     for docs in slices(batches):
         counted = []
         for text in docs["text"]:
-            high = [g for g in map(gains.__getitem__, WORD.findall((text or "").lower())) if g >= GAINS[0]]
-            counted.append([min(MOST_WINDOWS, sum(g >= least for g in high)) for least in GAINS])
+            gains = [len(ordinary.compress(w)) - len(toxic.compress(w)) for w in spelling.groups(text, WINDOW_WORDS)]
+            places = np.clip(np.array(gains, np.int64), LEAST_GAIN, MOST_GAIN) - LEAST_GAIN
+            counted.append(np.bincount(places, minlength=MOST_GAIN - LEAST_GAIN + 1))
         yield docs[["doc_id", "text_hash"]].assign(windows=counted)
 
 
-def calibrate(counts: list[tuple[int, int, float, float]]) -> tuple[int, list[float]]:
-    """Chooses the gain that separates best, and the share of toxic documents for each number of windows.
+def gain_weights(windows: dict[tuple[int, int], float]) -> list[float]:
+    """The log odds that each gain gives for toxic text, from the windows of (place of the gain, toxic) documents."""
+    places = range(MOST_GAIN - LEAST_GAIN + 1)
+    totals = [sum(windows.get((p, kind), 0) + 1 for p in places) for kind in (0, 1)]
+    return [log((windows.get((p, 1), 0) + 1) / totals[1]) - log((windows.get((p, 0), 0) + 1) / totals[0]) for p in places]
 
-    `counts` has (index of the gain, number of windows, toxic, ordinary documents). Shares never fall
-    as windows increase, and are smoothed by one document of the average kind.
-    """
-    best: tuple[float, int, list[float]] | None = None
-    for k in range(len(GAINS)):
-        toxic, ordinary = [0.0] * (MOST_WINDOWS + 1), [0.0] * (MOST_WINDOWS + 1)
-        for gain, n, t, o in counts:
-            if gain == k:
-                toxic[n] += t
-                ordinary[n] += o
-        total = sum(toxic) + sum(ordinary)
-        base = sum(toxic) / total if total else 0.0
-        groups: list[list[float]] = []  # toxic, all, width
-        for t, o in zip(toxic, ordinary, strict=True):
-            groups.append([t + base, t + o + 1, 1])
-            while len(groups) > 1 and groups[-2][0] * groups[-1][1] > groups[-1][0] * groups[-2][1]:
-                last = groups.pop()
-                groups[-1] = [a + b for a, b in zip(groups[-1], last, strict=True)]
-        shares = [t / n for t, n, width in groups for _ in range(int(width))]
-        wrong = sum(t * (1 - s) ** 2 + o * s**2 for t, o, s in zip(toxic, ordinary, shares, strict=True))
-        if best is None or wrong < best[0]:
-            best = wrong, k, shares
-    return best[1], best[2]
+
+def toxic_shares(documents: dict[int, tuple[float, float]]) -> list[float]:
+    """The share of toxic documents for each step of the log odds, never falling, from (toxic, ordinary) documents per step."""
+    total = sum(t + o for t, o in documents.values())
+    base = sum(t for t, _ in documents.values()) / total if total else 0.0
+    groups: list[list[float]] = []  # toxic, all, width
+    for step in range(STEPS):
+        t, o = documents.get(step, (0.0, 0.0))
+        groups.append([t + base / STEPS, t + o + 1 / STEPS, 1])  # one more document of the average kind, spread over all steps
+        while len(groups) > 1 and groups[-2][0] * groups[-1][1] >= groups[-1][0] * groups[-2][1]:
+            last = groups.pop()
+            groups[-1] = [a + b for a, b in zip(groups[-1], last, strict=True)]
+    return [t / n for t, n, width in groups for _ in range(int(width))]
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, may_train: str = "true") -> DataFrame:
     """A toxicity score for every document: doc_id, text_hash, score (0 to 1), predicted (1 from `TOXIC_FROM`).
 
     Learns from the rows of `labels` (doc_id, toxic) for which the SQL condition `may_train` holds; only
-    the text counts for a score. Null and empty texts get the score of texts without toxic windows.
-    Labels that are null or lack a document are not used; without labels of both kinds every document
-    gets the same score. Every input row gives one row, repeated rows included.
+    the text counts for a score, all of it. Null and empty texts get the score of texts that are as much like
+    toxic as like ordinary ones. Labels that are null or lack a document are not used; without toxic labels
+    every document gets the score 0. Every input row gives one row, repeated rows included.
     """
-    known = labels.where(f"toxic IN (0, 1) AND doc_id IS NOT NULL AND ({may_train})").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where(f"toxic IN (0, 1) AND doc_id IS NOT NULL AND ({may_train})").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = documents.select("doc_id", "text")
     known = stored(known, "toxicity-labels")
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    toxic, ordinary = marking_words(texts.join(sample, "doc_id"))
-    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, text_hash bigint, windows array<int>"
-    counted = stored(documents.select(*row_key(), "text").mapInPandas(lambda batches: _count_windows(batches, toxic, ordinary), schema), "toxic-windows")
-
-    labelled = counted.join(known, "doc_id").select("toxic", F.posexplode("windows").alias("gain", "n"))
-    table = labelled.groupBy("gain", "n").agg(F.sum("toxic").cast("double"), F.sum(1 - F.col("toxic")).cast("double"))
-    gain, shares = calibrate([tuple(r) for r in table.collect()])  # at most one row per gain and number of windows
-    score = F.expr(f"element_at(array({', '.join(f'{s!r}D' for s in shares)}), windows[{gain}] + 1)")
+    share = min(0.5, TRAINING_DOCUMENTS / max(1, known.count()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    sample = known.where(place < int(share * 1_000_000))
+    contents = learn_dictionaries(texts.join(sample, "doc_id"))
+    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, text_hash bigint, windows array<long>"
+    counted = stored(documents.select(*row_key(), "text").mapInPandas(lambda batches: _compare_windows(batches, contents), schema), "toxic-windows")
+
+    labelled = counted.join(known.where(place >= 500_000), "doc_id")
+    windows = labelled.select("toxic", F.posexplode("windows").alias("place", "n")).groupBy("place", "toxic").agg(F.sum("n"))
+    weights = gain_weights({(r[0], r[1]): float(r[2]) for r in windows.collect()})  # one row per gain and kind
+    odds = " + ".join(f"windows[{place}] * {weight!r}D" for place, weight in enumerate(weights))
+    step = F.expr(f"CAST(least({STEPS - 1}, greatest(0, round(2 * ({odds})) + {STEPS // 2})) AS INT)")
+    table = labelled.groupBy(step.alias("step")).agg(F.sum("toxic").cast("double"), F.sum(1 - F.col("toxic")).cast("double"))
+    shares = toxic_shares({r[0]: (r[1], r[2]) for r in table.collect()})  # at most STEPS rows
+    score = F.element_at(F.expr(f"array({', '.join(f'{s!r}D' for s in shares)})"), step + 1)
     return counted.select("doc_id", "text_hash", score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
