@@ -117,8 +117,8 @@ def estimate_accuracies(patterns: dict[tuple[int, ...], float]) -> dict[tuple[in
 def score_quality(documents: DataFrame) -> DataFrame:
     """Text quality of every document: doc_id, votes, posterior (from the rules alone), score (0 to 1), kept.
 
-    Takes doc_id and text; other columns are ignored. Null, empty and very short texts get no votes and are
-    judged by the scorer alone. The scorer is trained on about `TRAINING_ROWS` documents, picked by a hash;
+    Takes doc_id and text; other columns are ignored. Very short texts get no votes and are
+    judged by the scorer alone; null texts and those without words have the score 0 and are not kept. The scorer is trained on about `TRAINING_ROWS` documents, picked by a hash;
     votes and their reliability are counted over all. Every input row gives one row.
     """
     votes = [
@@ -127,7 +127,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
     ]
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, {', '.join(f'{m} bigint' for m in MEASURES)}, shapes array<float>"
     measured = documents.select("doc_id", "text").mapInPandas(_measure_batches, schema)
-    measured = stored(measured.select("doc_id", F.expr(f"array({', '.join(votes)})").alias("votes"), "shapes"), "votes")
+    measured = stored(measured.select("doc_id", F.expr(f"array({', '.join(votes)})").alias("votes"), "shapes", F.expr("n_words > 0").alias("has_words")), "votes")
     patterns = {tuple(r[0]): float(r[1]) for r in measured.groupBy("votes").count().collect()}  # at most 3 for each rule, multiplied
     spark = documents.sparkSession
     posterior = spark.createDataFrame([(list(p), g) for p, g in estimate_accuracies(patterns).items()], "votes array<int>, posterior double")
@@ -141,9 +141,10 @@ def score_quality(documents: DataFrame) -> DataFrame:
     bad = sample.select("features", F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight"))
     both = stored(good.union(bad).where("weight > 0.001"), "quality-training")
     if both.select("label").distinct().count() < 2:
-        return labelled.select("doc_id", "votes", "posterior", F.col("posterior").alias("score"), (F.col("posterior") >= KEPT_FROM).alias("kept"))
+        score = F.when(F.col("has_words"), F.col("posterior")).otherwise(0.0)
+        return labelled.select("doc_id", "votes", "posterior", score.alias("score"), (score >= KEPT_FROM).alias("kept"))
     model = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=60).fit(both)
-    score = vector_to_array("probability")[1]
+    score = F.when(F.col("has_words"), vector_to_array("probability")[1]).otherwise(0.0)
     return model.transform(rows).select("doc_id", "votes", "posterior", score.alias("score"), (score >= KEPT_FROM).alias("kept"))
 
 

@@ -304,9 +304,10 @@ def test_quality_finds_faults_without_labels(spark, odd_ids, none):
         sentences = ". ".join(" ".join(words[i : i + 8]).capitalize() for i in range(0, 60, 8)) + "."
         faults = (" ".join(w + rng.choice(("$$$", "###")) for w in words), " ".join(w for w in words[:4] for _ in range(20)))
         rows.append((k, faults[k // 10 % 2] if k % 10 == 0 else sentences))
+    rows += [(400, None), (401, ""), (402, " \n ")]
     docs = spark.createDataFrame([(*r, "n", "w", 1, "h", "r", 2, "v") for r in rows], SCHEMA)
     got = {r.doc_id: r.kept for r in quality.score_quality(docs).collect()}
-    assert got == {k: k % 10 != 0 for k in range(400)}
+    assert got == {k: k % 10 != 0 and k < 400 for k in range(403)}
     assert quality.score_quality(odd_ids).count() == 4
     assert quality.score_quality(none).count() == 0
 
