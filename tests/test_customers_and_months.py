@@ -3,13 +3,16 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from couponspark.operators import customers as cu
 from couponspark.operators import drift
 from couponspark.operators import features as fe
 from couponspark.operators import incremental as inc
 from couponspark.operators import online as on
+from couponspark.operators import targeting
 from couponspark.operators.incremental import LoadStore
+from couponspark.operators.models import predict
 from couponspark.plans import jobs, modeling, reports
 from couponspark.sources import logs, month_store
 from tests.oracle import assert_same, duck
@@ -86,3 +89,19 @@ def test_every_customer_gets_their_best_offers(spark, sf0001):
     got = got.sort_values(["user_id", "rank"])
     assert (got.groupby("user_id")["probability"].diff().dropna() <= 0).all()
     assert (got.groupby("user_id").cumcount() + 1 == got["rank"]).all()
+
+
+def test_best_offers_equal_scoring_every_candidate(spark, sf0001):
+    model, history = modeling.fitted(spark, sf0001, "random_forest"), modeling.prepared(spark, sf0001).history
+    offline, scoring = logs.offline_log(spark, sf0001), logs.read_table(spark, sf0001, "scoring_receipts")
+    customers, terms = targeting.coupon_candidates(offline, scoring)
+    assert terms.count() == scoring.select("merchant_id", "discount_rate").distinct().count()
+    offers = scoring.selectExpr("merchant_id", "coupon_id", "discount_rate").distinct()
+    day = terms.first().date_received
+    every = customers.join(offers, "merchant_id").withColumn("date_received", F.lit(day))
+    scored = predict(model, fe.attach_history(fe.with_row_features(every), history)).toPandas()
+    scored = scored.sort_values(["user_id", "probability", "merchant_id", "coupon_id", "discount_rate"], ascending=[True, False, True, True, True])
+    columns = ["user_id", "merchant_id", "coupon_id", "discount_rate", "probability"]
+    want = scored.groupby("user_id").head(5)[columns].values.tolist()
+    got = targeting.best_offers(customers, terms, model, history).toPandas().sort_values(["user_id", "rank"])
+    assert got[columns].values.tolist() == want
