@@ -16,3 +16,9 @@ def test_same_forest_for_any_partitioning(spark, sf0001):
         train = cut_lineage(training_layout(table.repartition(parts), *fe.RECEIPT_KEY))
         aucs.append(md.roc_auc(md.fit(md.random_forest(), train), train))
     assert aucs[0] == pytest.approx(aucs[1], abs=1e-12)
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark):
+    rows = spark.range(10)
+    assert training_layout(rows, "id").rdd.getNumPartitions() == 32
+    assert training_layout(rows, "id", rows=25_000_000).rdd.getNumPartitions() == 100
