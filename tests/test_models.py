@@ -138,3 +138,23 @@ def test_search_keeps_held_out_labels_out_of_their_history(spark, sf0001, monkey
         fitted, held = (rows for at, rows in tables if at == fold)
         assert fitted == histories[fold] and not held & histories[fold] and held | fitted == everything
     assert histories[3] == everything
+
+
+def test_alike_receipts_share_training_rows_by_weight(spark, odd):
+    prep = M.prepared(spark, odd)
+    receipts = prep.train.count()
+    packed = md.forest_rows(prep.train, plain_rows=receipts // 20)
+    assert packed.rows.count() < receipts
+    labels = lambda rows, n: {r.label: r.n for r in rows.groupBy("label").agg(F.expr(f"{n} AS n")).collect()}
+    assert labels(packed.rows, "round(sum(weight), 6)") == labels(prep.train, "count(1)")
+    assert packed.rows.agg({"weight": "max"}).first()[0] <= 21
+    plain = md.roc_auc(md.fit(md.random_forest(30), prep.train), prep.train)
+    assert md.roc_auc(md.fit_forest(md.random_forest(30), packed), prep.train) == pytest.approx(plain, abs=0.03)
+
+
+def test_bins_keep_each_of_few_values_apart(spark):
+    # Made-up values: three in one column, a thousand in the other, half of its rows 0.
+    rows = spark.range(2000).selectExpr("CAST(id % 3 AS DOUBLE) AS few", "CAST(greatest(id - 1000, 0) AS DOUBLE) AS many")
+    few, many = md.bin_splits(rows, ["few", "many"])
+    assert [sum(x >= s for s in few) for x in (0.0, 1.0, 2.0)] == [1, 2, 3]
+    assert len(many) - 1 <= md.MAX_BINS and sum(0.0 >= s for s in many) == 1 < sum(100.0 >= s for s in many)
