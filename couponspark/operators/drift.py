@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from couponspark.functions.columns import exprs
 from couponspark.operators.features import FEATURES, SCORING_FEATURE_TABLE_SQL, TRAINING_FEATURE_TABLE_SQL
+from couponspark.session import cut_lineage
 
 # Values that differ less are the same value.
 VALUE_PLACES = 9
@@ -15,15 +16,17 @@ def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
     """Per model feature: means, shares of missing values, and the greatest gap between the two distributions.
 
     `max_gap` is the greatest difference, over all values, between the shares of rows up to that value.
-    Rows are counted per distinct value first; running shares are taken over those counts only.
+    Rows are counted per distinct value first; only those values are rounded and summed, and running shares are
+    taken over their counts.
     """
     pairs = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in FEATURES)
     side = lambda rows, learned: rows.selectExpr(f"stack({len(FEATURES)}, {pairs}) AS (feature, value)", f"{learned} AS learned")
     values = side(training, "true").unionByName(side(scoring, "false"))
-    counts = values.groupBy("feature", values.value.isNull().alias("missing"), exprs(v=f"round(value, {VALUE_PLACES})")[0]).agg(*exprs(
-        t="count_if(learned)", s="count_if(NOT learned)",
-        t_sum="sum(CASE WHEN learned THEN value END)", s_sum="sum(CASE WHEN NOT learned THEN value END)",
+    distinct = values.groupBy("feature", "value").agg(*exprs(t="count_if(learned)", s="count_if(NOT learned)"))
+    counts = distinct.groupBy("feature", distinct.value.isNull().alias("missing"), exprs(v=f"round(value, {VALUE_PLACES})")[0]).agg(*exprs(
+        t="sum(t)", s="sum(s)", t_sum="sum(value * t)", s_sum="sum(value * s)",
     ))
+    counts = cut_lineage(counts)  # the gaps and the totals both read them
     share = lambda n: f"try_divide(sum({n}) OVER (PARTITION BY feature ORDER BY v), sum({n}) OVER (PARTITION BY feature))"
     gaps = counts.filter("NOT missing").selectExpr("feature", f"abs({share('t')} - {share('s')}) AS gap")
     gaps = gaps.groupBy("feature").agg(*exprs(max_gap="max(gap)"))

@@ -1,6 +1,7 @@
 """Model jobs: no exact oracle, so check ranges, laws, repeatability and separable data."""
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from couponspark.operators import features as fe
@@ -158,3 +159,17 @@ def test_bins_keep_each_of_few_values_apart(spark):
     few, many = md.bin_splits(rows, ["few", "many"])
     assert [sum(x >= s for s in few) for x in (0.0, 1.0, 2.0)] == [1, 2, 3]
     assert len(many) - 1 <= md.MAX_BINS and sum(0.0 >= s for s in many) == 1 < sum(100.0 >= s for s in many)
+
+
+def test_models_parse_the_log_once(spark, sf0001):
+    prep = M.Prepared(spark, sf0001)
+    for rows in (prep.train_rows, prep.validation_rows):
+        assert "InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString()
+    prep.release()
+    assert prep.receipts.storageLevel == StorageLevel.NONE
+
+
+def test_drift_reads_the_training_rows_without_storing_their_table(spark, sf0001):
+    M.release(spark, sf0001)
+    assert M.feature_drift(spark, sf0001).count() == len(fe.FEATURES)
+    assert "train" not in vars(M.prepared(spark, sf0001))
