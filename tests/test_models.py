@@ -8,6 +8,7 @@ from couponspark.operators import features as fe
 from couponspark.operators import models as md
 from couponspark.operators import tuning
 from couponspark.plans import modeling as M
+from couponspark.session import TRAINING_PARTITIONS
 from couponspark.sources import logs
 
 
@@ -173,3 +174,12 @@ def test_drift_reads_the_training_rows_without_storing_their_table(spark, sf0001
     M.release(spark, sf0001)
     assert M.feature_drift(spark, sf0001).count() == len(fe.FEATURES)
     assert "train" not in vars(M.prepared(spark, sf0001))
+
+
+def test_bins_are_found_by_few_tasks_however_many_hold_the_rows(spark):
+    spark.sparkContext.setJobGroup("bins", "bins of a column")
+    md.bin_splits(spark.range(0, 1000, 1, 100).selectExpr("CAST(id AS DOUBLE) AS x"), ["x"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("bins") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= TRAINING_PARTITIONS
