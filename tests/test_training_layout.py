@@ -2,6 +2,7 @@
 
 import pytest
 
+from couponspark import session
 from couponspark.operators import features as fe
 from couponspark.operators import models as md
 from couponspark.session import cut_lineage, training_layout
@@ -22,3 +23,11 @@ def test_large_tables_are_dealt_to_more_tasks(spark):
     rows = spark.range(10)
     assert training_layout(rows, "id").rdd.getNumPartitions() == 32
     assert training_layout(rows, "id", rows=25_000_000).rdd.getNumPartitions() == 100
+
+
+def test_packed_training_rows_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "TRAINING_TASK_ROWS", 10)
+    # Made-up receipts: 600 kinds of two each, which share a row.
+    table = spark.range(1200).selectExpr("id % 30 AS a", "id DIV 30 % 20 AS b", "0 AS label")
+    packed = md.forest_rows(table, ("a", "b"), plain_rows=600).rows
+    assert packed.count() == 600 and packed.rdd.getNumPartitions() == 60
