@@ -183,3 +183,15 @@ def test_bins_are_found_by_few_tasks_however_many_hold_the_rows(spark):
     tracker = spark.sparkContext.statusTracker()
     stages = [s for j in tracker.getJobIdsForGroup("bins") for s in tracker.getJobInfo(j).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= TRAINING_PARTITIONS
+
+
+def test_forest_of_many_receipts_needs_no_stored_tables(spark, odd, monkeypatch):
+    monkeypatch.setitem(M.ESTIMATORS, "weighted_random_forest", lambda: md.random_forest(10, weight_col="weight"))
+    M.release(spark, odd)
+    prep = M.prepared(spark, odd)
+    monkeypatch.setattr(md, "PLAIN_ROWS", prep.history.receipts() // 2)
+    got = M.weighted_forest_auc(spark, odd).first()
+    assert not {"train", "validation"} & set(vars(prep))
+    assert got.validation_rows == prep.validation.count() and 0.5 < got.auc <= 1
+    assert got.auc == pytest.approx(md.roc_auc(prep.models["weighted_random_forest"], prep.validation))
+    M.release(spark, odd)
