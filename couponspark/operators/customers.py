merchants_with_common_customers: match most customers only for pairs that can qualify

Symptom: Counting common customers per pair of merchants spills to disk on large logs and shuffles many times the log.
Evidence: 2.3 million log rows made 24.6 million pairings, most through a few customers of very many merchants and for pairs far below ten in common. Each task held up to 403 MB of counts; four times the log spilled 1,908 MB.
Fix: The smaller merchant of a pair first leaves aside up to five customers, those with the most merchants. Only pairs that can still reach ten are completed with them, so every count stays exact.
Effect: at 1 GB of input CPU 1546 -> 609 s, shuffle 6.26 -> 1.76 GB, spill 4.92 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 145 -> 11 s, peak JVM execution memory of a task 1913 -> 503 MB; at 6 GB of input CPU 7896 -> 2418 s, shuffle 38.23 -> 10.54 GB, spill 30.80 -> 2.97 GB, read 0.88 -> 0.88 GB, longest task 393 -> 40 s, peak JVM execution memory of a task 3993 -> 1812 MB.

@@ -84,16 +84,38 @@ def merchants_with_common_customers(offline: DataFrame, least: int = LEAST_COMMO
     """Pairs of merchants with at least `least` customers in common, and how far that exceeds chance (lift).
 
     Customers count once per merchant. Merchants with fewer than `least` customers cannot be in a pair and
-    leave before customers are matched; pairs are counted inside each task before they are shuffled.
+    leave before customers are matched. Customers of many merchants link most pairs, and most of those have
+    too few in common. So the smaller merchant of a pair first leaves aside up to `least // 2` customers,
+    those with the most merchants. Only pairs that can still reach `least` are completed, by looking for
+    each customer left aside among those of the larger merchant.
     """
-    customers = cut_lineage(offline.filter(USED).select("user_id", "merchant_id").distinct())
+    aside = least // 2
+    customers = cut_lineage(offline.filter(USED).select("user_id", "merchant_id").distinct().selectExpr(
+        "*", "count(1) OVER (PARTITION BY user_id) AS merchants"
+    ))
     everyone = customers.select("user_id").distinct().count()
-    sizes = customers.groupBy("merchant_id").agg(*exprs(customers="count(1)")).filter(f"customers >= {least}")
-    busy = customers.join(sizes, "merchant_id")
-    a = busy.selectExpr("user_id", "merchant_id AS merchant_a", "customers AS customers_a")
-    b = busy.selectExpr("user_id", "merchant_id AS merchant_b", "customers AS customers_b")
-    pairs = a.join(b, "user_id").filter("merchant_a < merchant_b").groupBy("merchant_a", "merchant_b", "customers_a", "customers_b")
-    return pairs.agg(*exprs(common_customers="count(1)")).filter(f"common_customers >= {least}").selectExpr(
+    # No more than `aside` customers of a merchant have more than `most` merchants.
+    counts = customers.groupBy("merchant_id", "merchants").agg(*exprs(n="count(1)"))
+    counts = counts.selectExpr("*", "sum(n) OVER (PARTITION BY merchant_id ORDER BY merchants DESC) AS so_far")
+    sizes = cut_lineage(counts.groupBy("merchant_id").agg(*exprs(
+        customers="sum(n)", most=f"max(IF(so_far > {aside}, merchants, NULL))",
+    )).filter(f"customers >= {least}"))
+    busy = customers.filter("user_id IS NOT NULL").join(sizes, "merchant_id")
+
+    small = busy.filter("merchants <= most").selectExpr("user_id", "merchant_id AS small", "customers AS small_size")
+    large = busy.selectExpr("user_id", "merchant_id AS large", "customers AS large_size")
+    pairs = small.join(large, "user_id").filter("small_size < large_size OR small_size = large_size AND small < large")
+    pairs = pairs.groupBy("small", "large").agg(*exprs(common="count(1)")).filter(f"common >= {least - aside}")
+
+    left_aside = busy.filter("merchants > most").selectExpr("merchant_id AS small", "user_id")
+    found = customers.selectExpr("user_id", "merchant_id AS large", "1 AS found")
+    pairs = pairs.join(left_aside, "small", "left").join(found, ["user_id", "large"], "left")
+    pairs = pairs.groupBy("small", "large", "common").agg(*exprs(more="count(found)")).selectExpr(
+        "least(small, large) AS merchant_a", "greatest(small, large) AS merchant_b", "common + more AS common_customers"
+    ).filter(f"common_customers >= {least}")
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.selectExpr(f"merchant_id AS merchant_{side}", f"customers AS customers_{side}"), f"merchant_{side}")
+    return pairs.selectExpr(
         "merchant_a", "merchant_b", "common_customers", "customers_a", "customers_b",
         f"CAST(common_customers AS DOUBLE) * {everyone} / (CAST(customers_a AS DOUBLE) * customers_b) AS lift",
     )

@@ -65,3 +65,37 @@ def test_empty_log_gives_empty_reports(spark, sf0001):
     for report in (tl.outstanding_coupons, tl.missed_coupon_uses, tl.redemption_latest_receipt, tl.unused_coupon_curve,
                    tl.merchant_offer_periods, tl.purchases_around_receipt, customers.customer_segments, customers.merchants_with_common_customers):
         assert report(offline).isEmpty()
+
+
+def join_rows(df):
+    """Rows made by each join of a DataFrame that has been collected."""
+    def walk(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if "QueryStage" in name:
+            return walk(node.plan())
+        own = [node.metrics().apply("numOutputRows").value()] if "Join" in name else []
+        return own + [n for i in range(node.children().size()) for n in walk(node.children().apply(i))]
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_customers_of_every_merchant_do_not_pair_all_merchants(spark):
+    # Made-up purchases: users 1 to 5 buy from all 40 merchants, 6 to 10 from merchants 1 and 2, ten more from one merchant each.
+    rows = [(u, m) for m in range(1, 41) for u in (*range(1, 6), *range(100 * m, 100 * m + 10))]
+    rows += [(u, m) for m in (1, 2) for u in range(6, 11)]
+    rows += [(None, 1), (None, 2), (1, None), (6, 1)]  # no user, no merchant, a repeated purchase
+    log = spark.createDataFrame(rows, "user_id long, merchant_id long").selectExpr("*", "DATE'2016-01-01' AS date_used")
+    pairs = customers.merchants_with_common_customers(log)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 10, 21, 21, 10 * 411 / (21 * 21))]
+    assert max(join_rows(pairs)) <= len(rows)
+
+
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_few_common_customers_are_enough(spark, least):
+    # Made-up purchases: user u buys from merchants 1 to u.
+    log = spark.createDataFrame([(u, m) for u in range(1, 6) for m in range(1, u + 1)], "user_id long, merchant_id long")
+    pairs = customers.merchants_with_common_customers(log.selectExpr("*", "DATE'2016-01-01' AS date_used"), least)
+    got = {(r.merchant_a, r.merchant_b): (r.common_customers, r.customers_a, r.customers_b) for r in pairs.collect()}
+    assert got == {(a, b): (6 - b, 6 - a, 6 - b) for b in range(2, 6) for a in range(1, b) if 6 - b >= least}
