@@ -67,16 +67,15 @@ def test_empty_log_gives_empty_reports(spark, sf0001):
         assert report(offline).isEmpty()
 
 
-def join_rows(df):
-    """Rows made by each join of a DataFrame that has been collected."""
+def plan_nodes(df):
+    """Every operator of the plan that a DataFrame took when it was collected."""
     def walk(node):
         name = node.nodeName()
         if name == "AdaptiveSparkPlan":
             return walk(node.executedPlan())
         if "QueryStage" in name:
             return walk(node.plan())
-        own = [node.metrics().apply("numOutputRows").value()] if "Join" in name else []
-        return own + [n for i in range(node.children().size()) for n in walk(node.children().apply(i))]
+        return [node] + [n for i in range(node.children().size()) for n in walk(node.children().apply(i))]
 
     return walk(df._jdf.queryExecution().executedPlan())
 
@@ -89,7 +88,7 @@ def test_customers_of_every_merchant_do_not_pair_all_merchants(spark):
     log = spark.createDataFrame(rows, "user_id long, merchant_id long").selectExpr("*", "DATE'2016-01-01' AS date_used")
     pairs = customers.merchants_with_common_customers(log)
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, 10, 21, 21, 10 * 411 / (21 * 21))]
-    assert max(join_rows(pairs)) <= len(rows)
+    assert max(n.metrics().apply("numOutputRows").value() for n in plan_nodes(pairs) if "Join" in n.nodeName()) <= len(rows)
 
 
 @pytest.mark.parametrize("least", [1, 2, 3])
@@ -99,3 +98,31 @@ def test_few_common_customers_are_enough(spark, least):
     pairs = customers.merchants_with_common_customers(log.selectExpr("*", "DATE'2016-01-01' AS date_used"), least)
     got = {(r.merchant_a, r.merchant_b): (r.common_customers, r.customers_a, r.customers_b) for r in pairs.collect()}
     assert got == {(a, b): (6 - b, 6 - a, 6 - b) for b in range(2, 6) for a in range(1, b) if 6 - b >= least}
+
+
+def test_receipt_context_of_odd_rows(spark):
+    # Made-up receipts: two alike on one day, and rows without a user, a coupon or a day.
+    log = lambda rows: spark.createDataFrame(rows, "user_id long, coupon_id string, date_received string, date_used string").selectExpr(
+        "user_id", "coupon_id", "CAST(date_received AS DATE) AS date_received", "CAST(date_used AS DATE) AS date_used"
+    )
+    received = log([
+        (1, "c", "2016-01-01", None), (1, "c", "2016-01-01", None), (1, "c", "2016-01-05", None), (1, "d", "2016-01-05", None),
+        (1, None, "2016-01-01", None), (1, None, "2016-01-09", None), (1, "c", None, None), (None, "c", "2016-01-01", None), (None, "c", "2016-01-05", None),
+    ]).drop("date_used")
+    offline = log([(1, None, None, "2016-01-03"), (1, None, None, "2016-01-05"), (1, "c", "2016-01-08", "2016-01-06"), (None, None, None, "2016-01-01")])
+    online = log([(1, None, None, "2016-01-01"), (1, None, None, "2016-01-02"), (1, None, None, "2016-01-02"), (None, None, None, "2016-01-01")])
+    got = context.with_receipt_context(received, offline, online)
+    rows = [(r.user_id, r.coupon_id, r.date_received and r.date_received.day, *r[3:]) for r in got.collect()]
+    # same_day_receipts, same_coupon_receipts, days_since_receipt, days_since_purchase, online_purchases
+    assert sorted(rows, key=str) == sorted([
+        (1, "c", 1, 3, 0, None, None, 0), (1, "c", 1, 3, 0, None, None, 0), (1, "c", 5, 2, 2, 4, 2, 3), (1, "d", 5, 2, 0, 4, 2, 3),
+        (1, None, 1, 3, 0, None, None, 0), (1, None, 9, 1, 0, 4, 4, 3), (1, "c", None, 0, 0, None, None, 0),
+        (None, "c", 1, 0, 0, None, None, 0), (None, "c", 5, 0, 0, None, None, 0),
+    ], key=str)
+
+
+def test_receipt_context_needs_few_exchanges(spark, sf0001):
+    got = T.receipt_context_features(spark, sf0001)
+    got.collect()
+    # Receipts by coupon, events by day and by user, and one join.
+    assert sum("Exchange" in n.nodeName() for n in plan_nodes(got)) <= 5
